@@ -1,0 +1,19 @@
+"""Join helpers that keep the broadcast side within a checked size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count a lookup table may have before it is joined by shuffle instead of broadcast.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``broadcast(df)`` when a cheap count proves it small, else ``df`` for a shuffle join.
+
+    The count runs over a lookup-sized input (a catalogue, a rate table); a larger input falls back
+    to the sort-merge or shuffled-hash join that adaptive execution picks.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
