@@ -198,3 +198,156 @@ def approx_deal_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_top_models(spark: SparkSession, folder: str) -> DataFrame:
     return reports.approx_top_models(DealerData(spark, folder).latest_sessions)
+
+
+# ------------------------------------------------------------------------------------- rate history
+
+from kursmart.operators import journeys  # noqa: E402
+from kursmart.operators import modeling  # noqa: E402
+from kursmart.operators import quality  # noqa: E402
+from kursmart.operators import rate_analytics as ra  # noqa: E402
+
+PRICE_AS_OF = "2020-12-31"
+CALENDAR_START = "2020-01-01"
+CALENDAR_END = "2020-12-31"
+
+
+def rate_daily_change(spark: SparkSession, folder: str) -> DataFrame:
+    return ra.rate_daily_change(DealerData(spark, folder).rates_history)
+
+
+def rate_moving_average(spark: SparkSession, folder: str) -> DataFrame:
+    return ra.rate_moving_average(DealerData(spark, folder).rates_history)
+
+
+def rate_monthly_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return ra.rate_monthly_stats(DealerData(spark, folder).rates_history)
+
+
+def rate_jump_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    return ra.rate_jump_alerts(DealerData(spark, folder).rates_history)
+
+
+def rate_pivot_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return ra.rate_pivot_daily(DealerData(spark, folder).rates_history)
+
+
+def rate_calendar_filled(spark: SparkSession, folder: str) -> DataFrame:
+    return ra.rate_calendar_filled(DealerData(spark, folder).rates_history, CALENDAR_START, CALENDAR_END)
+
+
+def rate_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return ra.rate_gaps(DealerData(spark, folder).rates_history)
+
+
+def cross_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return ra.cross_rates(DealerData(spark, folder).rates_history)
+
+
+def rate_asof_join(spark: SparkSession, folder: str) -> DataFrame:
+    data = DealerData(spark, folder)
+    return ra.rate_asof_join(data.latest_sessions, data.raw.car_models, data.rates_history)
+
+
+def rate_table_diff(spark: SparkSession, folder: str) -> DataFrame:
+    data = DealerData(spark, folder)
+    return ra.rate_table_diff(data.raw.currency_rates, data.rates_history)
+
+
+def quote_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return ra.quote_conflicts(DealerData(spark, folder).raw.rate_feed, FEED_CODES)
+
+
+def feed_arrival_latency(spark: SparkSession, folder: str) -> DataFrame:
+    return ra.feed_arrival_latency(DealerData(spark, folder).raw.rate_feed)
+
+
+def duplicate_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    return ra.duplicate_payloads(DealerData(spark, folder).raw.rate_feed)
+
+
+def rates_snapshot_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    return ra.rates_snapshot_dedup(DealerData(spark, folder).raw.rate_feed, FEED_CODES)
+
+
+def model_price_base(spark: SparkSession, folder: str) -> DataFrame:
+    data = DealerData(spark, folder)
+    return ra.model_price_base(data.raw.car_models, data.rates_history, PRICE_AS_OF)
+
+
+# ---------------------------------------------------------------------------------------- quality
+
+
+def primary_key_check(spark: SparkSession, folder: str) -> DataFrame:
+    raw = DealerData(spark, folder).raw
+    return quality.union_all(
+        [
+            quality.primary_key_check(raw.web_sessions, "session_id", "web_sessions"),
+            quality.primary_key_check(raw.deals, "deal_id", "deals"),
+            quality.primary_key_check(raw.deals_legacy, "deal_id", "deals_legacy"),
+        ]
+    )
+
+
+def foreign_key_check(spark: SparkSession, folder: str) -> DataFrame:
+    raw = DealerData(spark, folder).raw
+    return quality.union_all(
+        [
+            quality.foreign_key_check(raw.deals, "session_id", raw.web_sessions, "session_id", "deals.session_id"),
+            quality.foreign_key_check(raw.deals_legacy, "session_id", raw.web_sessions, "session_id", "deals_legacy.session_id"),
+            quality.foreign_key_check(raw.web_sessions, "model_id", raw.car_models, "model_id", "web_sessions.model_id"),
+        ]
+    )
+
+
+def null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    raw = DealerData(spark, folder).raw
+    return quality.union_all(
+        [quality.null_profile(raw.read(name), name) for name in ("web_sessions", "deals", "deals_legacy", "car_models")]
+    )
+
+
+def mart_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    data = DealerData(spark, folder)
+    return quality.mart_reconcile(data.raw.web_sessions, data.mart, data.deals)
+
+
+# --------------------------------------------------------------------------------------- modeling
+
+MEDIUM_ATTRIBUTES = ("medium", "channel_group")
+
+
+def dimension_extract(spark: SparkSession, folder: str) -> DataFrame:
+    return modeling.dimension_extract(DealerData(spark, folder).clean_sessions, MEDIUM_ATTRIBUTES, "medium_id")
+
+
+def normalize_table(spark: SparkSession, folder: str) -> DataFrame:
+    return modeling.normalize_table(DealerData(spark, folder).clean_sessions, MEDIUM_ATTRIBUTES, "medium_id")
+
+
+# --------------------------------------------------------------------------------------- journeys
+
+
+def first_touch_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    return journeys.first_touch_attribution(DealerData(spark, folder).report_mart)
+
+
+def last_non_direct_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    return journeys.last_non_direct_attribution(DealerData(spark, folder).report_mart)
+
+
+def linear_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    return journeys.linear_attribution(DealerData(spark, folder).report_mart)
+
+
+def markov_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    return journeys.markov_attribution(spark, DealerData(spark, folder).report_mart)
+
+
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return journeys.cohort_retention(DealerData(spark, folder).latest_sessions)
+
+
+def time_to_purchase(spark: SparkSession, folder: str) -> DataFrame:
+    data = DealerData(spark, folder)
+    return journeys.time_to_purchase(data.latest_sessions, data.deals)
