@@ -52,17 +52,26 @@ def feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rates_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    raw = DealerData(spark, folder).raw
-    return rate_ops.rates_backfill(raw.currency_rates, raw.rate_feed, BACKFILL_START, BACKFILL_END, FEED_CODES).rates
+    from kursmart.plans import jobs
+    from kursmart.session import work_dir
+
+    out = work_dir(spark, "rates_backfill")
+    return jobs.rates_backfill_job(spark, DealerData(spark, folder), out, BACKFILL_START, BACKFILL_END, FEED_CODES)
 
 
 def rates_daily_update(spark: SparkSession, folder: str) -> DataFrame:
-    raw = DealerData(spark, folder).raw
-    return rate_ops.rates_daily_update(raw.currency_rates, raw.rate_feed, DAILY_RUN_TS, FEED_CODES).rates
+    from kursmart.plans import jobs
+    from kursmart.session import work_dir
+
+    out = work_dir(spark, "rates_daily_update")
+    return jobs.rates_daily_update_job(spark, DealerData(spark, folder), out, DAILY_RUN_TS, FEED_CODES)
 
 
 def rates_history_build(spark: SparkSession, folder: str) -> DataFrame:
-    return DealerData(spark, folder).rates_history
+    from kursmart.plans import jobs
+    from kursmart.session import work_dir
+
+    return jobs.rates_history_job(spark, DealerData(spark, folder), work_dir(spark, "rates_history_build"))
 
 
 def load_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -351,3 +360,42 @@ def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
 def time_to_purchase(spark: SparkSession, folder: str) -> DataFrame:
     data = DealerData(spark, folder)
     return journeys.time_to_purchase(data.latest_sessions, data.deals)
+
+
+# ------------------------------------------------------------------------------- jobs that write
+
+from kursmart.plans import jobs  # noqa: E402
+from kursmart.session import work_dir  # noqa: E402
+from kursmart.sources import jdbc as jdbc_source  # noqa: E402
+
+
+def sessions_clean_load(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.sessions_clean_load_job(spark, DealerData(spark, folder), work_dir(spark, "sessions_clean_load"))
+
+
+def sales_mart_build(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.sales_mart_build_job(spark, DealerData(spark, folder), work_dir(spark, "sales_mart_build"))
+
+
+def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    out = work_dir(spark, "dashboard_refresh")
+    url = jdbc_source.embedded_derby_url(f"{out}/bi")
+    return jobs.dashboard_refresh_job(spark, DealerData(spark, folder), out, url, jdbc_source.DERBY_PROPERTIES)
+
+
+def db_normalize_load(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.db_normalize_load_job(spark, DealerData(spark, folder), work_dir(spark, "db_normalize_load"))
+
+
+def mart_db_export(spark: SparkSession, folder: str) -> DataFrame:
+    out = work_dir(spark, "mart_db_export")
+    url = jdbc_source.embedded_derby_url(out)
+    mart = DealerData(spark, folder).mart
+    return jobs.export_and_read_back(spark, mart, url, "sales_mart", jobs.MART_SCHEMA, jdbc_source.DERBY_PROPERTIES)
+
+
+def rates_db_export(spark: SparkSession, folder: str) -> DataFrame:
+    out = work_dir(spark, "rates_db_export")
+    url = jdbc_source.embedded_derby_url(out)
+    rates = DealerData(spark, folder).rates_history
+    return jobs.export_and_read_back(spark, rates, url, "currency_rates", jobs.RATE_SCHEMA, jdbc_source.DERBY_PROPERTIES)
