@@ -202,3 +202,27 @@ def export_and_read_back(
     """Replaces the database table's content with ``df`` and returns what the database holds."""
     jdbc.jdbc_export(df, url, table, properties)
     return jdbc.jdbc_read(spark, url, table, schema, properties)
+
+
+# ------------------------------------------------------------------------------------ CSV exports
+
+
+def raw_tables_load_job(spark: SparkSession, csv_root: str, out: str, schemas: dict[str, T.StructType]) -> DataFrame:
+    """Loads each ``<csv_root>/<table>`` export with its declared schema into Parquet.
+
+    Typed rows land in ``<out>/<table>/status=typed``; rows that fail their types are quarantined
+    with their raw line in ``<out>/<table>/status=rejected``.
+    Returns one row per table with the rows read and rejected, counted from what was written.
+    """
+    from kursmart.sources.csv_tables import load_csv_table
+
+    results = []
+    for name, schema in schemas.items():
+        good, bad = load_csv_table(spark, f"{csv_root}/{name}", schema, f"{out}/{name}")
+        counts = quality.one_row(
+            good.agg(F.count(F.lit(1)).alias("_g")), bad.agg(F.count(F.lit(1)).alias("n_rejected"))
+        )
+        results.append(
+            counts.select(F.lit(name).alias("table_name"), (F.col("_g") + F.col("n_rejected")).alias("n_rows"), "n_rejected")
+        )
+    return quality.union_all(results)

@@ -42,12 +42,20 @@ WRITE_OPTIONS = {
 }
 
 
-def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
-    """Reads CSV files with ``schema`` (never inferred). Returns (typed rows, rejected raw lines)."""
+def load_csv_table(spark: SparkSession, path: str, schema: T.StructType, out: str) -> tuple[DataFrame, DataFrame]:
+    """Reads CSV files with ``schema`` (never inferred) and writes them once, split by outcome.
+
+    Rows that parse land in ``<out>/status=typed``; rows that fail their types land in
+    ``<out>/status=rejected`` with their raw line. Returns (typed rows, rejected raw lines), both
+    read back from what was written.
+    """
     with_corrupt = T.StructType(list(schema.fields) + [T.StructField("_corrupt_record", T.StringType())])
     raw = spark.read.schema(with_corrupt).options(**CSV_OPTIONS).csv(path)
-    good = raw.filter(F.col("_corrupt_record").isNull()).drop("_corrupt_record")
-    bad = raw.filter(F.col("_corrupt_record").isNotNull()).select(F.col("_corrupt_record").alias("raw_line"))
+    status = F.when(F.col("_corrupt_record").isNull(), F.lit("typed")).otherwise(F.lit("rejected"))
+    raw.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(out)
+    written = spark.read.schema(T.StructType(list(with_corrupt.fields) + [T.StructField("status", T.StringType())])).parquet(out)
+    good = written.filter(F.col("status") == "typed").select(*[f.name for f in schema.fields])
+    bad = written.filter(F.col("status") == "rejected").select(F.col("_corrupt_record").alias("raw_line"))
     return good, bad
 
 
