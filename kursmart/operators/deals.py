@@ -82,3 +82,41 @@ def deals_export_overlap(deals: DataFrame, deals_legacy: DataFrame) -> DataFrame
         "deal_id", "current_date", "legacy_date", "current_quantity", "legacy_quantity",
         same_session.alias("same_session"), agree.alias("agree"),
     )
+
+
+# ------------------------------------------------------------------------- SQL restatements (DuckDB)
+
+_LEGACY_QUANTITY_SQL = """
+CASE WHEN regexp_full_match(replace(regexp_replace(qty, '^\\s+|\\s+$', '', 'g'), ',', '.'), '[+-]?[0-9]+([.][0-9]+)?')
+      AND CAST(replace(regexp_replace(qty, '^\\s+|\\s+$', '', 'g'), ',', '.') AS DECIMAL(38,10))
+          = floor(CAST(replace(regexp_replace(qty, '^\\s+|\\s+$', '', 'g'), ',', '.') AS DECIMAL(38,10)))
+     THEN CAST(CAST(replace(regexp_replace(qty, '^\\s+|\\s+$', '', 'g'), ',', '.') AS DECIMAL(38,10)) AS INTEGER) END
+"""
+
+_LEGACY_DATE_SQL = """
+CAST(COALESCE(try_strptime(deal_date, '%d.%m.%Y'), try_strptime(deal_date, '%Y-%m-%d')) AS DATE)
+"""
+
+DEALS_UNION_SQL = f"""
+WITH cur AS (
+  SELECT DISTINCT deal_id, session_id, deal_ts, CAST(deal_ts AS DATE) AS deal_date, quantity, 'current' AS source_system
+  FROM deals
+), leg AS (
+  SELECT DISTINCT deal_id, session_id, CAST(NULL AS TIMESTAMP) AS deal_ts, {_LEGACY_DATE_SQL} AS deal_date,
+         {_LEGACY_QUANTITY_SQL} AS quantity, 'legacy' AS source_system
+  FROM deals_legacy
+)
+SELECT * FROM cur
+UNION ALL
+SELECT * FROM leg WHERE deal_id NOT IN (SELECT deal_id FROM cur)
+"""
+
+DEALS_EXPORT_OVERLAP_SQL = f"""
+WITH cur AS (SELECT DISTINCT deal_id, session_id, CAST(deal_ts AS DATE) AS d, quantity AS q FROM deals),
+leg AS (SELECT DISTINCT deal_id, session_id, {_LEGACY_DATE_SQL} AS d, {_LEGACY_QUANTITY_SQL} AS q FROM deals_legacy)
+SELECT c.deal_id, c.d AS "current_date", l.d AS legacy_date, c.q AS current_quantity, l.q AS legacy_quantity,
+       c.session_id IS NOT DISTINCT FROM l.session_id AS same_session,
+       (c.session_id IS NOT DISTINCT FROM l.session_id AND c.d IS NOT DISTINCT FROM l.d
+        AND c.q IS NOT DISTINCT FROM l.q) AS agree
+FROM cur c JOIN leg l ON c.deal_id = l.deal_id
+"""

@@ -132,3 +132,24 @@ def mart_metrics(sessions_with_units: DataFrame, car_models: DataFrame, rates: D
         revenue_in_currency(F.col("units"), F.col("price")).alias("revenue_currency"),
         revenue_base(F.col("units"), F.col("price"), F.col("rate_value"), F.col("nominal")).alias("revenue_base"),
     )
+
+
+# ------------------------------------------------------------------------- SQL restatements (DuckDB)
+
+def _deals_union_sql() -> str:
+    from kursmart.operators.deals import DEALS_UNION_SQL
+
+    return DEALS_UNION_SQL
+
+
+SESSION_SALES_JOIN_SQL = f"""
+WITH s AS (
+  SELECT session_id, session_date FROM web_sessions
+  QUALIFY row_number() OVER (PARTITION BY session_id ORDER BY loaded_at DESC) = 1
+), d AS ({_deals_union_sql()}),
+t AS (SELECT session_id, count(*) AS n_deals, sum(COALESCE(quantity, 0)) AS units FROM d
+      WHERE session_id IS NOT NULL GROUP BY session_id)
+SELECT s.session_id, s.session_date, CAST(COALESCE(t.n_deals, 0) AS BIGINT) AS n_deals,
+       CAST(COALESCE(t.units, 0) AS BIGINT) AS units, COALESCE(t.units, 0) > 0 AS converted
+FROM s LEFT JOIN t ON s.session_id = t.session_id
+"""

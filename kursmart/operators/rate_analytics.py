@@ -314,3 +314,12 @@ def model_price_base(car_models: DataFrame, rates: DataFrame, as_of) -> DataFram
         F.when(base, F.lit(None).cast("date")).otherwise(F.col("_rate_date")).alias("rate_date"),
         price_base.alias("price_base"),
     )
+
+
+# ------------------------------------------------------------------------- SQL restatements (DuckDB)
+
+DUPLICATE_PAYLOADS_SQL = """
+SELECT min(ingest_seq) AS first_ingest_seq, feed, count(*) AS n_copies, list_sort(list(ingest_seq)) AS ingest_seqs,
+       min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at
+FROM rate_feed GROUP BY feed, body HAVING count(*) >= 2
+"""

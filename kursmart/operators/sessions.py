@@ -200,3 +200,63 @@ def late_session_rows(web_sessions: DataFrame, late_after_days: int = 7) -> Data
             F.max("loaded_at").alias("last_loaded_at"),
         )
     )
+
+
+# ------------------------------------------------------------------------- SQL restatements (DuckDB)
+# The same results stated in DuckDB SQL over the raw tables, used to test the jobs above.
+# Unicode white space, as the Java \s class with UNICODE_CHARACTER_CLASS matches it.
+DUCKDB_WHITE_SPACE = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+LATEST_SESSIONS_SQL = """
+WITH c AS (
+  SELECT session_id, count(DISTINCT loaded_at) AS n_versions, count(*) AS n_rows
+  FROM web_sessions GROUP BY session_id
+), l AS (
+  SELECT * FROM web_sessions
+  QUALIFY row_number() OVER (PARTITION BY session_id ORDER BY loaded_at DESC) = 1
+)
+SELECT l.session_id, client_id, session_date, session_start, visit_number, medium, source, campaign, device,
+       city, model_id, landing_path, loaded_at,
+       CAST(c.n_versions AS INTEGER) AS n_versions, CAST(c.n_rows AS INTEGER) AS n_rows
+FROM l JOIN c ON l.session_id = c.session_id
+"""
+
+MEDIUM_SPELLINGS_SQL = f"""
+WITH s AS (SELECT medium AS raw_medium, count(*) AS n_rows FROM web_sessions GROUP BY medium),
+n AS (
+  SELECT raw_medium, n_rows,
+         NULLIF(lower(trim(regexp_replace(raw_medium, '{DUCKDB_WHITE_SPACE}+', ' ', 'g'))), '') AS normalized
+  FROM s
+)
+SELECT n.raw_medium, n.n_rows, n.normalized,
+       COALESCE(t.medium, COALESCE(n.normalized, '(none)')) AS medium,
+       (n.normalized IS NOT NULL AND t.raw_label IS NOT NULL) AS mapped
+FROM n LEFT JOIN traffic_mediums t ON t.raw_label = COALESCE(n.normalized, '(none)')
+"""
+
+UNMAPPED_MEDIUMS_SQL = f"""
+WITH spellings AS ({MEDIUM_SPELLINGS_SQL})
+SELECT normalized, CAST(sum(n_rows) AS BIGINT) AS n_rows, count(*) AS n_spellings, min(raw_medium) AS example
+FROM spellings WHERE normalized IS NOT NULL AND NOT mapped GROUP BY normalized
+"""
+
+LATE_SESSION_ROWS_SQL = """
+SELECT session_date, count(*) AS n_rows,
+       count(*) FILTER (WHERE date_diff('day', session_date, CAST(loaded_at AS DATE)) > 7) AS n_late,
+       CAST(max(date_diff('day', session_date, CAST(loaded_at AS DATE))) AS INTEGER) AS max_lag_days,
+       max(loaded_at) AS last_loaded_at
+FROM web_sessions WHERE session_date IS NOT NULL GROUP BY session_date
+"""
+
+CLEAN_MISSING_SQL = f"""
+SELECT session_id, client_id, session_date, session_start, visit_number,
+       COALESCE(CASE WHEN regexp_full_match(medium, '{DUCKDB_WHITE_SPACE}*') THEN NULL ELSE medium END, '(none)') AS medium,
+       COALESCE(CASE WHEN regexp_full_match(source, '{DUCKDB_WHITE_SPACE}*') THEN NULL ELSE source END, '(direct)') AS source,
+       CASE WHEN regexp_full_match(campaign, '{DUCKDB_WHITE_SPACE}*') THEN NULL ELSE campaign END AS campaign,
+       COALESCE(CASE WHEN regexp_full_match(device, '{DUCKDB_WHITE_SPACE}*') THEN NULL ELSE device END, '(not set)') AS device,
+       COALESCE(CASE WHEN regexp_full_match(city, '{DUCKDB_WHITE_SPACE}*') THEN NULL ELSE city END, '(not set)') AS city,
+       model_id,
+       CASE WHEN regexp_full_match(landing_path, '{DUCKDB_WHITE_SPACE}*') THEN NULL ELSE landing_path END AS landing_path,
+       loaded_at
+FROM web_sessions WHERE session_date IS NOT NULL
+"""

@@ -399,3 +399,27 @@ def rates_db_export(spark: SparkSession, folder: str) -> DataFrame:
     url = jdbc_source.embedded_derby_url(out)
     rates = DealerData(spark, folder).rates_history
     return jobs.export_and_read_back(spark, rates, url, "currency_rates", jobs.RATE_SCHEMA, jdbc_source.DERBY_PROPERTIES)
+
+
+# ------------------------------------------------------------------------------------ forecasts, ML
+
+from kursmart.operators import forecasting  # noqa: E402
+from kursmart.operators import propensity  # noqa: E402
+
+PROPENSITY_SPLIT = "2020-11-01"
+
+
+def rate_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return forecasting.rate_forecast(DealerData(spark, folder).rates_history)
+
+
+def model_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    data = DealerData(spark, folder)
+    return forecasting.model_demand_forecast(data.latest_sessions, data.deals)
+
+
+def conversion_propensity(spark: SparkSession, folder: str) -> DataFrame:
+    data = DealerData(spark, folder)
+    labels = mart_ops.session_sales_join(data.latest_sessions, data.deals)
+    scores, _ = propensity.conversion_propensity(data.clean_sessions, labels, PROPENSITY_SPLIT)
+    return scores
