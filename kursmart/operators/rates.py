@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from kursmart.functions.dates import date_spine
 from kursmart.functions.joins import bounded_broadcast
+from kursmart.session import checkpoint_root
 from kursmart.operators import feeds
 from kursmart.operators.merge import RATE_COLUMNS, RATE_KEYS, first_per_key, last_per_key, merge_insert_missing, merge_upsert
 
@@ -31,6 +32,16 @@ class LoadResult:
     quotes: DataFrame
 
 
+def _materialized(checked: DataFrame) -> DataFrame:
+    """Checkpoints the parsed, checked documents so each document is parsed once.
+
+    Quotes, rejects and reports all read the checked documents, and Catalyst would otherwise
+    re-run the parser under every filter it pushes down.
+    """
+    checkpoint_root(checked.sparkSession)
+    return checked.checkpoint(eager=True)
+
+
 def rate_table(df: DataFrame) -> DataFrame:
     """The rate table's columns and types."""
     return df.select(
@@ -52,7 +63,7 @@ def rates_backfill(
     """
     start, end = dt.date.fromisoformat(str(start)), dt.date.fromisoformat(str(end))
     in_range = rate_feed.filter((F.col("feed") == "xml") & F.col("request_date").between(start, end))
-    checked = feeds.xml_checked(feeds.feed_payloads(in_range), codes)
+    checked = _materialized(feeds.xml_checked(feeds.feed_payloads(in_range), codes))
     quotes = feeds.xml_quotes(checked, codes)
     winners = first_per_key(quotes, RATE_KEYS, ["nominal", "rate_value"], ["ingest_seq", "position"])
     rates = merge_insert_missing(rate_table(target), winners)
@@ -63,7 +74,7 @@ def rates_daily_update(
     target: DataFrame, rate_feed: DataFrame, run_ts: str, codes: Sequence[str] = feeds.DEFAULT_CODES
 ) -> LoadResult:
     """Upserts the quotes of every accepted JSON snapshot, applied in ingest order (last one wins)."""
-    checked = feeds.json_checked(feeds.feed_payloads(rate_feed.filter(F.col("feed") == "json")), codes)
+    checked = _materialized(feeds.json_checked(feeds.feed_payloads(rate_feed.filter(F.col("feed") == "json")), codes))
     quotes = feeds.json_quotes(checked)
     winners = last_per_key(quotes, RATE_KEYS, ["nominal", "rate_value"], ["ingest_seq"])
     run_ts_col = F.lit(run_ts).cast("timestamp_ntz")

@@ -14,6 +14,7 @@ from kursmart.operators import deals as deal_ops
 from kursmart.operators import mart as mart_ops
 from kursmart.operators import rates as rate_ops
 from kursmart.operators import sessions as session_ops
+from kursmart.session import checkpoint_root
 from kursmart.sources.tables import RawTables
 
 # Clean-session columns that reports group by, carried through the mart build.
@@ -29,8 +30,11 @@ class DealerData:
 
     @cached_property
     def rates_history(self) -> DataFrame:
+        """The rate history, checkpointed once: it is small (days x currencies) and every mart
+        join reads it twice (size check, then broadcast), so its feed parsing runs only once."""
         rates, _ = rate_ops.rates_history(self.raw.currency_rates, self.raw.rate_feed)
-        return rates
+        checkpoint_root(self.spark)
+        return rates.checkpoint(eager=True)
 
     @cached_property
     def latest_sessions(self) -> DataFrame:

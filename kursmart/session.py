@@ -31,21 +31,19 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "kursm
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir`` (or set with ``setCheckpointDir``).
 
-    On a cluster this must be set to shared storage. Only a local-mode session without the setting
-    gets a fresh temporary folder, so that development runs need no configuration.
+    On a cluster this must be shared storage. Only a local-mode session without the setting gets
+    a fresh temporary folder, so that development runs need no configuration.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = root.get() if root.isDefined() else None
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
         root = tempfile.mkdtemp(prefix="kursmart-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
