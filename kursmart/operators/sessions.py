@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,18 +48,24 @@ NO_MEDIUM = "(none)"
 def latest_sessions(web_sessions: DataFrame, with_counts: bool = False) -> DataFrame:
     """One row per ``session_id``: the exported row with the greatest ``loaded_at``.
 
-    A hash aggregate with a partial (map-side) step, so exact repeats collapse before the shuffle.
-    With ``with_counts`` it adds ``n_versions`` (distinct export times) and ``n_rows``.
+    Without counts it is ``row_number() = 1`` over the session, which Spark plans with a map-side
+    group limit before the shuffle and which lets Catalyst prune the columns a job does not use.
+    With ``with_counts`` it is one hash aggregate that also gives ``n_versions`` (distinct export
+    times) and ``n_rows``.
     """
+    if not with_counts:
+        w = Window.partitionBy("session_id").orderBy(F.col("loaded_at").desc())
+        return web_sessions.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
     others = [c for c in web_sessions.columns if c != "session_id"]
-    aggs = [F.max_by(F.struct(*others), F.col("loaded_at")).alias("_row")]
-    if with_counts:
-        aggs += [
+    return (
+        web_sessions.groupBy("session_id")
+        .agg(
+            F.max_by(F.struct(*others), F.col("loaded_at")).alias("_row"),
             F.count_distinct("loaded_at").cast("int").alias("n_versions"),
             F.count(F.lit(1)).cast("int").alias("n_rows"),
-        ]
-    out = web_sessions.groupBy("session_id").agg(*aggs).select("session_id", "_row.*", *(["n_versions", "n_rows"] if with_counts else []))
-    return out
+        )
+        .select("session_id", "_row.*", "n_versions", "n_rows")
+    )
 
 
 def clean_missing(
