@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kursmart.functions.joins import bounded_broadcast
 from kursmart.operators.rate_analytics import unit_rate
 
 
+
 def rate_forecast(rates: DataFrame, horizon_days: int = 7, fit_days: int = 30) -> DataFrame:
     """Per currency: a linear trend over the last ``fit_days`` calendar days, projected forward.
 
@@ -21,7 +23,7 @@ def rate_forecast(rates: DataFrame, horizon_days: int = 7, fit_days: int = 30) -
     """
     r = rates.select("currency_code", "rate_date", unit_rate().alias("unit_rate"), F.unix_date("rate_date").alias("_x"))
     last = r.groupBy("currency_code").agg(F.max("_x").alias("_last_x"))
-    window = r.join(F.broadcast(last), "currency_code").filter(F.col("_x") > F.col("_last_x") - fit_days)
+    window = r.join(bounded_broadcast(last), "currency_code").filter(F.col("_x") > F.col("_last_x") - fit_days)
     fit = window.groupBy("currency_code").agg(
         F.max("_last_x").alias("_last_x"),
         F.count(F.lit(1)).alias("fit_points"),
@@ -59,9 +61,10 @@ def model_demand_forecast(sessions: DataFrame, deals: DataFrame, horizon_weeks:
     The forecast for each of the next ``horizon_weeks`` weeks is the fitted line, floored at 0.
     """
     weekly = weekly_model_units(sessions, deals)
-    last_week = weekly.agg(F.max("week_start").alias("_last"))
+    last_week = weekly.agg(F.max("week_start").alias("_last")).withColumn("_one", F.lit(1))
     start = F.date_sub(F.col("_last"), 7 * (fit_weeks - 1))
-    models = weekly.select("model_id").distinct().join(F.broadcast(last_week))
+    # the one-row latest week is attached on a constant key
+    models = weekly.select("model_id").distinct().withColumn("_one", F.lit(1)).join(F.broadcast(last_week), "_one")
     grid = models.select(
         "model_id", "_last", F.explode(F.sequence(start, F.col("_last"), F.expr("interval 7 days"))).alias("week_start")
     )

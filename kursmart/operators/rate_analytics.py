@@ -17,6 +17,8 @@ from kursmart.functions.joins import bounded_broadcast
 from kursmart.functions.numbers import round_half_up_money
 from kursmart.operators import feeds
 from kursmart.operators.mart import BASE_CURRENCY, clean_models
+from kursmart.session import checkpoint_root
+
 
 
 def unit_rate() -> Column:
@@ -177,6 +179,9 @@ def rate_asof_join(sessions: DataFrame, car_models: DataFrame, rates: DataFrame,
         "nominal",
         "rate_value",
     )
+    # at most one row per currency and day: checkpoint it so the size check does not rescan sessions
+    checkpoint_root(sessions.sparkSession)
+    resolved = resolved.checkpoint(eager=True)
     cond = (F.col("currency_code") == F.col("_code")) & (F.col("session_date") == F.col("_on"))
     out = priced.join(bounded_broadcast(resolved), cond, "left")
     return out.select("session_id", "session_date", "currency_code", "rate_date", "nominal", "rate_value")
@@ -300,7 +305,7 @@ def model_price_base(car_models: DataFrame, rates: DataFrame, as_of) -> DataFram
         )
     )
     models = clean_models(car_models)
-    j = models.join(F.broadcast(latest), models.currency_code == F.col("_code"), "left")
+    j = models.join(bounded_broadcast(latest), models.currency_code == F.col("_code"), "left")
     base = F.col("currency_code") == BASE_CURRENCY
     nominal = F.when(base, F.lit(1)).otherwise(F.col("_nominal"))
     rate = F.when(base, F.lit(1).cast("decimal(12,4)")).otherwise(F.col("_rate_value"))
