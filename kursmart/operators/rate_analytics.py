@@ -328,3 +328,82 @@ SELECT min(ingest_seq) AS first_ingest_seq, feed, count(*) AS n_copies, list_sor
        min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at
 FROM rate_feed GROUP BY feed, body HAVING count(*) >= 2
 """
+
+# The rate analytics restated in DuckDB SQL over a view ``rates`` holding the rate history (and
+# ``currency_rates``, ``web_sessions`` and ``car_models`` for the as-of join and the diff).
+_UNIT = "CAST(rate_value AS DOUBLE) / nominal"
+
+RATE_DAILY_CHANGE_SQL = f"""
+SELECT currency_code, rate_date, {_UNIT} AS unit_rate,
+       lag(rate_date) OVER w AS prev_rate_date, lag({_UNIT}) OVER w AS prev_unit_rate,
+       {_UNIT} / lag({_UNIT}) OVER w - 1 AS change
+FROM rates WINDOW w AS (PARTITION BY currency_code ORDER BY rate_date)
+"""
+
+RATE_MOVING_AVERAGE_SQL = f"""
+SELECT currency_code, rate_date, CAST(count(*) OVER w AS INTEGER) AS n_days, avg({_UNIT}) OVER w AS avg_unit_rate
+FROM rates
+WINDOW w AS (PARTITION BY currency_code ORDER BY rate_date RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)
+"""
+
+RATE_MONTHLY_STATS_SQL = f"""
+SELECT currency_code, CAST(date_trunc('month', rate_date) AS DATE) AS month, CAST(count(*) AS INTEGER) AS n_days,
+       min({_UNIT}) AS min_unit_rate, max({_UNIT}) AS max_unit_rate, avg({_UNIT}) AS avg_unit_rate,
+       arg_min({_UNIT}, rate_date) AS open_unit_rate, arg_max({_UNIT}, rate_date) AS close_unit_rate
+FROM rates GROUP BY 1, 2
+"""
+
+RATE_GAPS_SQL = """
+SELECT currency_code, CAST(prev + INTERVAL 1 DAY AS DATE) AS gap_start, CAST(rate_date - INTERVAL 1 DAY AS DATE) AS gap_end,
+       CAST(date_diff('day', prev, rate_date) - 1 AS INTEGER) AS gap_days
+FROM (SELECT currency_code, rate_date, lag(rate_date) OVER (PARTITION BY currency_code ORDER BY rate_date) AS prev FROM rates)
+WHERE date_diff('day', prev, rate_date) > 1
+"""
+
+RATE_PIVOT_DAILY_SQL = f"""
+SELECT rate_date,
+       max(CASE WHEN currency_code = 'USD' THEN {_UNIT} END) AS usd,
+       max(CASE WHEN currency_code = 'EUR' THEN {_UNIT} END) AS eur,
+       max(CASE WHEN currency_code = 'JPY' THEN {_UNIT} END) AS jpy
+FROM rates WHERE currency_code IN ('USD', 'EUR', 'JPY') GROUP BY rate_date
+"""
+
+RATE_CALENDAR_FILLED_SQL = """
+WITH days AS (
+  SELECT c.currency_code, CAST(d.day AS DATE) AS calendar_date
+  FROM (SELECT DISTINCT currency_code FROM rates) c,
+       generate_series(DATE '2020-01-01', DATE '2020-12-31', INTERVAL 1 DAY) AS d(day)
+)
+SELECT days.calendar_date, days.currency_code, r.rate_date, r.nominal, r.rate_value,
+       CASE WHEN r.rate_date IS NULL THEN NULL ELSE r.rate_date < days.calendar_date END AS carried
+FROM days ASOF LEFT JOIN rates r ON days.currency_code = r.currency_code AND days.calendar_date >= r.rate_date
+"""
+
+CROSS_RATES_SQL = f"""
+WITH u AS (SELECT rate_date, currency_code, {_UNIT} AS unit FROM rates WHERE currency_code IN ('USD', 'EUR', 'JPY'))
+SELECT b.rate_date, b.currency_code AS base_code, q.currency_code AS quote_code, b.unit / q.unit AS cross_rate
+FROM u b JOIN u q ON b.rate_date = q.rate_date AND b.currency_code <> q.currency_code
+"""
+
+RATE_ASOF_JOIN_SQL = """
+WITH s AS (
+  SELECT session_id, session_date, model_id FROM web_sessions
+  QUALIFY row_number() OVER (PARTITION BY session_id ORDER BY loaded_at DESC) = 1
+), p AS (
+  SELECT s.session_id, s.session_date, upper(trim(m.currency_code)) AS currency_code
+  FROM s JOIN car_models m ON s.model_id = m.model_id
+  WHERE s.session_date IS NOT NULL AND upper(trim(m.currency_code)) IN ('USD', 'EUR', 'JPY')
+)
+SELECT p.session_id, p.session_date, p.currency_code, r.rate_date, r.nominal, r.rate_value
+FROM p ASOF LEFT JOIN rates r ON p.currency_code = r.currency_code AND p.session_date >= r.rate_date
+"""
+
+RATE_TABLE_DIFF_SQL = """
+SELECT a.rate_date, a.currency_code,
+       CASE WHEN b.rate_date IS NULL THEN 'inserted'
+            WHEN a.nominal IS DISTINCT FROM b.nominal OR a.rate_value IS DISTINCT FROM b.rate_value THEN 'changed'
+            WHEN a.update_timestamp IS DISTINCT FROM b.update_timestamp THEN 'restamped'
+            ELSE 'same' END AS change,
+       b.nominal AS old_nominal, b.rate_value AS old_rate_value, a.nominal AS new_nominal, a.rate_value AS new_rate_value
+FROM rates a LEFT JOIN currency_rates b ON a.rate_date = b.rate_date AND a.currency_code = b.currency_code
+"""
