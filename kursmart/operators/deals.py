@@ -120,3 +120,9 @@ SELECT c.deal_id, c.d AS "current_date", l.d AS legacy_date, c.q AS current_quan
         AND c.q IS NOT DISTINCT FROM l.q) AS agree
 FROM cur c JOIN leg l ON c.deal_id = l.deal_id
 """
+
+DEAL_DAILY_COUNTS_SQL = """
+SELECT CAST(deal_ts AS DATE) AS deal_date, count(DISTINCT deal_id) AS n_deals,
+       CAST(COALESCE(sum(COALESCE(quantity, 0)), 0) AS BIGINT) AS units, count(DISTINCT session_id) AS n_sessions
+FROM (SELECT DISTINCT deal_id, session_id, deal_ts, quantity FROM deals) GROUP BY 1
+"""

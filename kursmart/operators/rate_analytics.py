@@ -407,3 +407,21 @@ SELECT a.rate_date, a.currency_code,
        b.nominal AS old_nominal, b.rate_value AS old_rate_value, a.nominal AS new_nominal, a.rate_value AS new_rate_value
 FROM rates a LEFT JOIN currency_rates b ON a.rate_date = b.rate_date AND a.currency_code = b.currency_code
 """
+
+FEED_ARRIVAL_LATENCY_SQL = """
+WITH d AS (
+  SELECT feed, landed_at,
+         CASE WHEN feed = 'xml' THEN request_date
+              WHEN json_valid(decode(body)) AND json_type(decode(body)) = 'OBJECT'
+                   AND regexp_full_match(json_extract_string(decode(body), '$.Date'),
+                         '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]+)?(Z|[+-][0-9]{2}:?[0-9]{2})')
+                   AND try_strptime(substr(json_extract_string(decode(body), '$.Date'), 1, 19), '%Y-%m-%dT%H:%M:%S') IS NOT NULL
+              THEN CAST(substr(json_extract_string(decode(body), '$.Date'), 1, 10) AS DATE) END AS doc_date
+  FROM rate_feed
+)
+SELECT feed, CAST(date_trunc('month', doc_date) AS DATE) AS month, count(*) AS n_documents,
+       count(*) FILTER (WHERE date_diff('day', doc_date, CAST(landed_at AS DATE)) > 1) AS n_late,
+       CAST(max(date_diff('day', doc_date, CAST(landed_at AS DATE))) AS INTEGER) AS max_lag_days,
+       avg(date_diff('day', doc_date, CAST(landed_at AS DATE))) AS avg_lag_days
+FROM d GROUP BY 1, 2
+"""

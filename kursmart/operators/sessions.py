@@ -266,3 +266,57 @@ SELECT session_id, client_id, session_date, session_start, visit_number,
        loaded_at
 FROM web_sessions WHERE session_date IS NOT NULL
 """
+
+
+def _clean_label_sql(col: str) -> str:
+    return f"COALESCE(NULLIF(lower(trim(regexp_replace({col}, '{DUCKDB_WHITE_SPACE}+', ' ', 'g'))), ''), '(not set)')"
+
+
+CLEAN_SESSIONS_SQL = f"""
+WITH l AS (
+  SELECT * FROM web_sessions
+  QUALIFY row_number() OVER (PARTITION BY session_id ORDER BY loaded_at DESC) = 1
+), n AS (
+  SELECT *, NULLIF(lower(trim(regexp_replace(medium, '{DUCKDB_WHITE_SPACE}+', ' ', 'g'))), '') AS normalized FROM l
+)
+SELECT n.session_id, n.client_id, n.session_date, n.session_start, n.visit_number,
+       COALESCE(t.medium, COALESCE(n.normalized, '(none)')) AS medium, t.channel_group,
+       {_clean_label_sql("n.source")} AS source, n.campaign, {_clean_label_sql("n.device")} AS device,
+       {_clean_label_sql("n.city")} AS city, n.model_id, n.landing_path
+FROM n LEFT JOIN traffic_mediums t ON t.raw_label = COALESCE(n.normalized, '(none)')
+"""
+
+DAILY_SESSION_COUNTS_SQL = f"""
+SELECT session_date, medium, count(*) AS sessions, count(DISTINCT client_id) AS clients
+FROM ({CLEAN_SESSIONS_SQL}) GROUP BY session_date, medium
+"""
+
+_SESSION_FIELDS = (
+    "client_id", "session_date", "session_start", "visit_number", "medium", "source", "campaign", "device", "city",
+    "model_id", "landing_path",
+)
+
+REEXPORT_CHANGES_SQL = f"""
+WITH v AS (
+  SELECT session_id, count(DISTINCT loaded_at) AS n_versions, min(loaded_at) AS first_loaded_at,
+         max(loaded_at) AS last_loaded_at
+  FROM web_sessions GROUP BY session_id HAVING count(DISTINCT loaded_at) >= 2
+), f AS (
+  SELECT * FROM web_sessions QUALIFY row_number() OVER (PARTITION BY session_id ORDER BY loaded_at) = 1
+), l AS (
+  SELECT * FROM web_sessions QUALIFY row_number() OVER (PARTITION BY session_id ORDER BY loaded_at DESC) = 1
+)
+SELECT v.session_id, CAST(v.n_versions AS INTEGER) AS n_versions, v.first_loaded_at, v.last_loaded_at,
+       list_filter([{", ".join(f"CASE WHEN f.{c} IS DISTINCT FROM l.{c} THEN '{c}' END" for c in _SESSION_FIELDS)}],
+                   lambda x: x IS NOT NULL) AS changed_columns
+FROM v JOIN f ON v.session_id = f.session_id JOIN l ON v.session_id = l.session_id
+"""
+
+TOP_MODELS_SQL = """
+WITH s AS (
+  SELECT model_id FROM web_sessions
+  QUALIFY row_number() OVER (PARTITION BY session_id ORDER BY loaded_at DESC) = 1
+)
+SELECT model_id, count(*) AS sessions_approx FROM s WHERE model_id IS NOT NULL GROUP BY model_id
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM s)
+"""
