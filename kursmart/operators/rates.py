@@ -129,3 +129,20 @@ def load_report(
         .otherwise(F.lit("missing"))
     )
     return joined.select("request_date", status.alias("status"), n_rates.alias("n_rates"))
+
+
+def feed_request_plan(days: DataFrame, base_url: str, day_col: str = "request_date") -> DataFrame:
+    """Adds the feed's ``dd/MM/yyyy`` date parameter and the request URL to each date."""
+    param = F.date_format(F.col(day_col), "dd/MM/yyyy")
+    return days.withColumns({"request_param": param, "request_url": F.concat(F.lit(f"{base_url}?date_req="), param)})
+
+
+def dates_to_request(
+    spark: SparkSession, rate_feed: DataFrame, start, end, codes: Sequence[str], base_url: str
+) -> DataFrame:
+    """The backfill dates that no accepted XML document has quoted yet, with their request URLs.
+
+    Fetching exactly these dates again completes the backfill; ``load_report`` gives the reason.
+    """
+    report = load_report(spark, rate_feed, start, end, codes).filter(F.col("status") != "loaded")
+    return feed_request_plan(report, base_url)

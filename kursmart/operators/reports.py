@@ -45,11 +45,10 @@ def conversion_by(
     if clients:
         aggs.insert(1, F.count_distinct("client_id").alias("clients"))
     out = with_rate(mart.groupBy(*keys).agg(*aggs))
-    names = [k if isinstance(k, str) else None for k in keys]
-    head = [c for c in out.columns if c not in ("sessions", "clients", "converted_sessions", "conversion_rate", "units", "revenue_base", "unpriced_sessions")]
+    metrics = {"sessions", "clients", "converted_sessions", "conversion_rate", "units", "revenue_base", "unpriced_sessions"}
+    head = [c for c in out.columns if c not in metrics]
     tail = ["sessions"] + (["clients"] if clients else []) + ["converted_sessions", "conversion_rate", "units"]
     tail += (["revenue_base"] if revenue else []) + (["unpriced_sessions"] if unpriced else [])
-    del names
     return out.select(*head, *tail)
 
 

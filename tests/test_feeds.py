@@ -139,3 +139,21 @@ def test_decimal_comma(spark, text, expected):
 
     got = spark.createDataFrame([(text,)], "v string").select(parse_decimal_comma(F.col("v")).alias("x")).first().x
     assert got == expected
+
+
+def test_request_plan_lists_dates_without_accepted_quotes(spark):
+    from kursmart.operators.rates import dates_to_request
+
+    plan = {r.request_date: (r.status, r.request_param, r.request_url) for r in dates_to_request(
+        spark, feed_frame(spark), "2020-01-11", "2020-01-13", ("USD", "EUR"), "https://feed.test/daily"
+    ).collect()}
+    assert set(plan) == {dt.date(2020, 1, 11), dt.date(2020, 1, 13)}
+    assert plan[dt.date(2020, 1, 11)] == ("missing", "11/01/2020", "https://feed.test/daily?date_req=11/01/2020")
+
+
+def test_union_parts_fills_missing_columns(spark):
+    from kursmart.operators.tables import union_parts
+
+    a = spark.createDataFrame([(1, "x")], "id bigint, v string")
+    b = spark.createDataFrame([(2,)], "id bigint")
+    assert sorted(union_parts(a, b).collect()) == sorted([(1, "x"), (2, None)])
