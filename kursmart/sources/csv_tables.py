@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # How the exports are written: header line, comma, double quotes doubled inside quoted values,
-# NULL as an empty unquoted field and the empty string as "".
+# NULL as an empty unquoted field and the empty string as "". A quoted empty field is read as this
+# marker first (the reader would otherwise take it for NULL) and turned back into '' afterwards.
+EMPTY_MARKER = "\u0000<empty>\u0000"
+
 CSV_OPTIONS = {
     "header": "true",
     "sep": ",",
@@ -15,7 +18,7 @@ CSV_OPTIONS = {
     "escape": '"',
     "multiLine": "true",
     "nullValue": "",
-    "emptyValue": "",
+    "emptyValue": EMPTY_MARKER,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
@@ -54,7 +57,13 @@ def load_csv_table(spark: SparkSession, path: str, schema: T.StructType, out: st
     status = F.when(F.col("_corrupt_record").isNull(), F.lit("typed")).otherwise(F.lit("rejected"))
     raw.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(out)
     written = spark.read.schema(T.StructType(list(with_corrupt.fields) + [T.StructField("status", T.StringType())])).parquet(out)
-    good = written.filter(F.col("status") == "typed").select(*[f.name for f in schema.fields])
+    def restore(field: T.StructField):
+        c = F.col(field.name)
+        if isinstance(field.dataType, T.StringType):
+            c = F.when(c == EMPTY_MARKER, F.lit("")).otherwise(c)
+        return c.alias(field.name)
+
+    good = written.filter(F.col("status") == "typed").select(*[restore(f) for f in schema.fields])
     bad = written.filter(F.col("status") == "rejected").select(F.col("_corrupt_record").alias("raw_line"))
     return good, bad
 
