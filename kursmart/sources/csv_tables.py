@@ -54,16 +54,18 @@ def load_csv_table(spark: SparkSession, path: str, schema: T.StructType, out: st
     """
     with_corrupt = T.StructType(list(schema.fields) + [T.StructField("_corrupt_record", T.StringType())])
     raw = spark.read.schema(with_corrupt).options(**CSV_OPTIONS).csv(path)
-    status = F.when(F.col("_corrupt_record").isNull(), F.lit("typed")).otherwise(F.lit("rejected"))
-    raw.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(out)
-    written = spark.read.schema(T.StructType(list(with_corrupt.fields) + [T.StructField("status", T.StringType())])).parquet(out)
+
     def restore(field: T.StructField):
         c = F.col(field.name)
         if isinstance(field.dataType, T.StringType):
             c = F.when(c == EMPTY_MARKER, F.lit("")).otherwise(c)
         return c.alias(field.name)
 
-    good = written.filter(F.col("status") == "typed").select(*[restore(f) for f in schema.fields])
+    status = F.when(F.col("_corrupt_record").isNull(), F.lit("typed")).otherwise(F.lit("rejected"))
+    parsed = raw.select(*[restore(f) for f in schema.fields], "_corrupt_record", status.alias("status"))
+    parsed.write.mode("overwrite").partitionBy("status").parquet(out)
+    written = spark.read.schema(T.StructType(list(with_corrupt.fields) + [T.StructField("status", T.StringType())])).parquet(out)
+    good = written.filter(F.col("status") == "typed").select(*[f.name for f in schema.fields])
     bad = written.filter(F.col("status") == "rejected").select(F.col("_corrupt_record").alias("raw_line"))
     return good, bad
 
