@@ -131,3 +131,53 @@ def test_rate_history_matches_plain_python(spark, scale):
         for r in DealerData(spark, folder).rates_history.collect()
     }
     assert got == expected_history(folder)
+
+
+def brute_xml_entries(body: bytes):
+    """Rows of the raw XML extract for one document: (malformed, position, code, nominal, value)."""
+    head = body[:200].decode("latin-1")
+    m = re.search(r"encoding\s*=\s*[\"']([A-Za-z0-9._:-]+)[\"']", head)
+    charset = m.group(1).lower() if m else "utf-8"
+    text = body.decode("cp1251" if charset in ("windows-1251", "cp1251") else "utf-8", errors="replace")
+    text = re.sub(r"^\s*<\?xml[^>]*\?>", "", text)
+    try:
+        root = ET.fromstring(text)
+    except ET.ParseError:
+        return [(True, None, None, None, None)]
+    entries = root.findall("Valute")
+    if not entries:
+        return [(False, None, None, None, None)]
+
+    def text_of(e, tag):
+        child = e.find(tag)
+        return None if child is None else (child.text or "")
+
+    return [(False, i, text_of(e, "CharCode"), text_of(e, "Nominal"), text_of(e, "Value")) for i, e in enumerate(entries)]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_xml_extract_matches_standard_parser(spark, scale):
+    from kursmart.plans import dealer_queries as q
+
+    folder = scale_folder(scale)
+    got = sorted(
+        ((r.ingest_seq, r.malformed, r.position, r.currency_code, r.raw_nominal, r.raw_value) for r in q.xml_rates_extract(spark, folder).collect()),
+        key=repr,
+    )
+    want = []
+    for doc in pq.read_table(f"{folder}/rate_feed.parquet").to_pylist():
+        if doc["feed"] == "xml":
+            want += [(doc["ingest_seq"], *row) for row in brute_xml_entries(doc["body"])]
+    assert got == sorted(want, key=repr)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_feed_reasons_match_plain_python(spark, scale):
+    from kursmart.operators import feeds
+
+    folder = scale_folder(scale)
+    got = {r.ingest_seq: r.reason for r in feeds.feed_quarantine(DealerData(spark, folder).raw.rate_feed, CODES).collect()}
+    want = {}
+    for doc in pq.read_table(f"{folder}/rate_feed.parquet").to_pylist():
+        want[doc["ingest_seq"]] = xml_quotes(doc["body"])[0] if doc["feed"] == "xml" else json_quotes(doc["body"])[0]
+    assert got == want
