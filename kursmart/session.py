@@ -18,6 +18,21 @@ RECOMMENDED_CONF = {
 }
 
 
+# Settings for a large cluster, on top of RECOMMENDED_CONF: shuffle partitions sized by the
+# adaptive executor to about 256 MB each, larger scan splits, and the RocksDB state store so the
+# streaming state (latest version of every session, every deal id seen) can exceed memory.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "kursmart") -> SparkSession:
     """A local session for development and tests."""
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app)
