@@ -11,13 +11,22 @@ from pyspark.sql import functions as F
 
 from kursmart.operators import deals as deal_ops
 from kursmart.operators import feeds
+from kursmart.operators import forecasting
+from kursmart.operators import journeys
 from kursmart.operators import mart as mart_ops
+from kursmart.operators import modeling
+from kursmart.operators import propensity
+from kursmart.operators import quality
+from kursmart.operators import rate_analytics as ra
 from kursmart.operators import rates as rate_ops
 from kursmart.operators import reports
 from kursmart.operators import sessions as session_ops
+from kursmart.plans import jobs
 from kursmart.plans.context import DealerData
+from kursmart.session import work_dir
+from kursmart.sources import jdbc as jdbc_source
 
-# Historical backfill window and codes of the original load script.
+# Historical backfill window and currency codes of the rate loads.
 BACKFILL_START = "2020-01-01"
 BACKFILL_END = "2020-02-29"
 FEED_CODES = ("USD", "EUR")
@@ -52,25 +61,16 @@ def feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rates_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    from kursmart.plans import jobs
-    from kursmart.session import work_dir
-
     out = work_dir(spark, "rates_backfill")
     return jobs.rates_backfill_job(spark, DealerData(spark, folder), out, BACKFILL_START, BACKFILL_END, FEED_CODES)
 
 
 def rates_daily_update(spark: SparkSession, folder: str) -> DataFrame:
-    from kursmart.plans import jobs
-    from kursmart.session import work_dir
-
     out = work_dir(spark, "rates_daily_update")
     return jobs.rates_daily_update_job(spark, DealerData(spark, folder), out, DAILY_RUN_TS, FEED_CODES)
 
 
 def rates_history_build(spark: SparkSession, folder: str) -> DataFrame:
-    from kursmart.plans import jobs
-    from kursmart.session import work_dir
-
     return jobs.rates_history_job(spark, DealerData(spark, folder), work_dir(spark, "rates_history_build"))
 
 
@@ -211,10 +211,6 @@ def approx_top_models(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------------------------------- rate history
 
-from kursmart.operators import journeys  # noqa: E402
-from kursmart.operators import modeling  # noqa: E402
-from kursmart.operators import quality  # noqa: E402
-from kursmart.operators import rate_analytics as ra  # noqa: E402
 
 PRICE_AS_OF = "2020-12-31"
 CALENDAR_START = "2020-01-01"
@@ -364,10 +360,6 @@ def time_to_purchase(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------------------------- jobs that write
 
-from kursmart.plans import jobs  # noqa: E402
-from kursmart.session import work_dir  # noqa: E402
-from kursmart.sources import jdbc as jdbc_source  # noqa: E402
-
 
 def sessions_clean_load(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.sessions_clean_load_job(spark, DealerData(spark, folder), work_dir(spark, "sessions_clean_load"))
@@ -403,8 +395,6 @@ def rates_db_export(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------------------------------ forecasts, ML
 
-from kursmart.operators import forecasting  # noqa: E402
-from kursmart.operators import propensity  # noqa: E402
 
 PROPENSITY_SPLIT = "2020-11-01"
 
