@@ -6,12 +6,12 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kursmart.functions.dates import date_spine
 from kursmart.functions.joins import bounded_broadcast
-from kursmart.session import checkpoint_root
 from kursmart.operators import feeds
 from kursmart.operators.merge import RATE_COLUMNS, RATE_KEYS, first_per_key, last_per_key, merge_insert_missing, merge_upsert
 
@@ -33,13 +33,13 @@ class LoadResult:
 
 
 def _materialized(checked: DataFrame) -> DataFrame:
-    """Checkpoints the parsed, checked documents so each document is parsed once.
+    """Caches the parsed, checked documents so each document is parsed once.
 
     Quotes, rejects and reports all read the checked documents, and Catalyst would otherwise
-    re-run the parser under every filter it pushes down.
+    re-run the parser under every filter it pushes down; a cached relation is a leaf it cannot
+    inline. A lost cached block is recomputed from the feed, so executor loss is harmless.
     """
-    checkpoint_root(checked.sparkSession)
-    return checked.checkpoint(eager=True)
+    return checked.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def rate_table(df: DataFrame) -> DataFrame:
