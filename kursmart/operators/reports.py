@@ -240,3 +240,89 @@ def approx_top_models(sessions: DataFrame, min_share: float = 0.01) -> DataFrame
         .filter(F.col("model_id").isNotNull() & (F.col("n") >= F.col("_total") * min_share))
         .select("model_id", F.col("n").alias("sessions_approx"))
     )
+
+
+# ------------------------------------------------------------------------- SQL restatements (DuckDB)
+# The reports restated over a view ``mart`` holding the mart with the clean-session report columns,
+# and ``usd_rates`` (USD rows of the rate history) for the dollar restatement.
+
+_METRICS_SQL = """count(*) AS sessions, count(*) FILTER (WHERE converted) AS converted_sessions,
+       (count(*) FILTER (WHERE converted)) / count(*) AS conversion_rate, CAST(sum(units) AS BIGINT) AS units"""
+_REVENUE_SQL = "CAST(COALESCE(sum(revenue_base), 0) AS DECIMAL(28,2)) AS revenue_base"
+
+REPORT_SQL = {
+    "conversion_by_medium_brand": f"""
+SELECT medium, brand, {_METRICS_SQL}, {_REVENUE_SQL},
+       count(*) FILTER (WHERE converted AND revenue_base IS NULL) AS unpriced_sessions
+FROM mart GROUP BY medium, brand""",
+    "report_rollup_totals": f"""
+SELECT CASE GROUPING(medium, brand) WHEN 0 THEN 'medium_brand' WHEN 1 THEN 'medium' ELSE 'total' END AS level,
+       medium, brand, {_METRICS_SQL}, {_REVENUE_SQL},
+       count(*) FILTER (WHERE converted AND revenue_base IS NULL) AS unpriced_sessions
+FROM mart GROUP BY ROLLUP (medium, brand)""",
+    "daily_conversion_trend": f"""
+SELECT session_date, count(*) AS sessions, count(DISTINCT client_id) AS clients,
+       count(*) FILTER (WHERE converted) AS converted_sessions,
+       (count(*) FILTER (WHERE converted)) / count(*) AS conversion_rate, CAST(sum(units) AS BIGINT) AS units, {_REVENUE_SQL}
+FROM mart GROUP BY session_date""",
+    "device_conversion": f"SELECT device, medium, {_METRICS_SQL}, {_REVENUE_SQL} FROM mart GROUP BY device, medium",
+    "city_conversion": f"""
+SELECT city, count(*) AS sessions, count(DISTINCT client_id) AS clients,
+       count(*) FILTER (WHERE converted) AS converted_sessions,
+       (count(*) FILTER (WHERE converted)) / count(*) AS conversion_rate, CAST(sum(units) AS BIGINT) AS units, {_REVENUE_SQL}
+FROM mart GROUP BY city""",
+    "campaign_performance": f"SELECT source, campaign, {_METRICS_SQL}, {_REVENUE_SQL} FROM mart GROUP BY source, campaign",
+    "landing_page_conversion": f"""
+SELECT split_part(landing_path, '?', 1) AS page, {_METRICS_SQL} FROM mart GROUP BY 1""",
+    "new_vs_returning": f"""
+SELECT medium, CASE WHEN visit_number = 1 THEN 'new' WHEN visit_number > 1 THEN 'returning' ELSE 'unknown' END AS visit_type,
+       {_METRICS_SQL}, {_REVENUE_SQL}
+FROM mart GROUP BY 1, 2""",
+    "hourly_traffic_profile": """
+SELECT CAST(isodow(session_start) AS INTEGER) AS weekday, CAST(hour(session_start) AS INTEGER) AS hour,
+       count(*) AS sessions, count(*) FILTER (WHERE converted) AS converted_sessions,
+       (count(*) FILTER (WHERE converted)) / count(*) AS conversion_rate
+FROM mart WHERE session_start IS NOT NULL GROUP BY 1, 2""",
+    "model_interest_funnel": """
+SELECT model_id, any_value(brand) AS brand, any_value(model_name) AS model_name, count(*) AS sessions,
+       count(DISTINCT client_id) AS clients, count(*) FILTER (WHERE converted) AS converted_sessions,
+       (count(*) FILTER (WHERE converted)) / count(*) AS conversion_rate, CAST(sum(units) AS BIGINT) AS units
+FROM mart WHERE model_id IS NOT NULL GROUP BY model_id""",
+    "client_summary": f"""
+SELECT client_id, count(*) AS sessions, min(session_date) AS first_session_date, max(session_date) AS last_session_date,
+       count(DISTINCT medium) AS n_mediums, count(*) FILTER (WHERE converted) AS converted_sessions,
+       CAST(sum(units) AS BIGINT) AS units, {_REVENUE_SQL}
+FROM mart GROUP BY client_id""",
+    "monthly_brand_revenue": f"""
+WITH m AS (
+  SELECT CAST(date_trunc('month', session_date) AS DATE) AS month, brand,
+         count(*) FILTER (WHERE converted) AS converted_sessions, CAST(sum(units) AS BIGINT) AS units, {_REVENUE_SQL}
+  FROM mart WHERE session_date IS NOT NULL GROUP BY 1, 2 HAVING count(*) FILTER (WHERE converted) > 0
+)
+SELECT month, brand, converted_sessions, units, revenue_base,
+       CASE WHEN sum(revenue_base) OVER (PARTITION BY month) <> 0
+            THEN CAST(revenue_base AS DOUBLE) / CAST(sum(revenue_base) OVER (PARTITION BY month) AS DOUBLE) END AS revenue_share
+FROM m""",
+    "top_models_by_revenue": f"""
+WITH p AS (
+  SELECT brand, model_id, any_value(model_name) AS model_name, CAST(sum(units) AS BIGINT) AS units, {_REVENUE_SQL}
+  FROM mart WHERE brand IS NOT NULL GROUP BY brand, model_id HAVING COALESCE(sum(revenue_base), 0) > 0
+)
+SELECT brand, CAST(rank AS INTEGER) AS rank, model_id, model_name, units, revenue_base FROM (
+  SELECT *, row_number() OVER (PARTITION BY brand ORDER BY revenue_base DESC, model_id) AS rank FROM p
+) WHERE rank <= 3""",
+    "unpriced_models": """
+SELECT m.model_id,
+       CASE WHEN m.model_id IS NULL OR c.model_id IS NULL THEN 'no_model' WHEN m.price IS NULL THEN 'no_price'
+            WHEN m.currency_code IS NULL THEN 'no_currency' ELSE 'no_rate' END AS reason,
+       count(*) AS n_sessions, CAST(sum(m.units) AS BIGINT) AS units
+FROM mart m LEFT JOIN car_models c ON m.model_id = c.model_id
+WHERE m.converted AND m.revenue_base IS NULL GROUP BY 1, 2""",
+    "revenue_in_usd": """
+SELECT CAST(date_trunc('month', m.session_date) AS DATE) AS month, m.brand,
+       CAST(sum(m.revenue_base) AS DECIMAL(28,2)) AS revenue_base,
+       COALESCE(sum(CAST(m.revenue_base AS DOUBLE) * u.nominal / CAST(u.rate_value AS DOUBLE)), 0) AS revenue_usd,
+       count(*) FILTER (WHERE u.rate_date IS NULL) AS n_without_rate
+FROM mart m LEFT JOIN usd_rates u ON m.session_date = u.rate_date
+WHERE m.converted AND m.session_date IS NOT NULL AND m.revenue_base IS NOT NULL GROUP BY 1, 2""",
+}
