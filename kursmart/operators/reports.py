@@ -233,7 +233,7 @@ def approx_top_models(sessions: DataFrame, min_share: float = 0.01) -> DataFrame
     so even the most viewed model is never gathered in one place; the one-row total is broadcast.
     """
     per_model = sessions.groupBy("model_id").agg(F.count(F.lit(1)).alias("n"))
-    total = sessions.agg(F.count(F.lit(1)).alias("_total")).withColumn("_one", F.lit(1))
+    total = per_model.agg(F.sum("n").alias("_total")).withColumn("_one", F.lit(1))
     return (
         per_model.withColumn("_one", F.lit(1))
         .join(F.broadcast(total), "_one")

@@ -65,3 +65,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Writes ``df`` once to the checkpoint folder and returns a frame reading it back.
+
+    For an intermediate that a job reads along two branches (rows and their per-group summaries):
+    the branches prune different columns, so Spark cannot share their shuffles and would
+    otherwise compute the whole input twice. The checkpoint also cuts the lineage.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
