@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from kursmart.functions.joins import bounded_broadcast
 from kursmart.operators.rate_analytics import unit_rate
+from kursmart.session import materialize
 
 
 
@@ -60,7 +61,8 @@ def model_demand_forecast(sessions: DataFrame, deals: DataFrame, horizon_weeks:
 
     The forecast for each of the next ``horizon_weeks`` weeks is the fitted line, floored at 0.
     """
-    weekly = weekly_model_units(sessions, deals)
+    # one row per model and week; read by three branches, so written once
+    weekly = materialize(weekly_model_units(sessions, deals))
     last_week = weekly.agg(F.max("week_start").alias("_last")).withColumn("_one", F.lit(1))
     start = F.date_sub(F.col("_last"), 7 * (fit_weeks - 1))
     # the one-row latest week is attached on a constant key

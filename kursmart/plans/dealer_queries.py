@@ -296,10 +296,10 @@ def primary_key_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def foreign_key_check(spark: SparkSession, folder: str) -> DataFrame:
     raw = DealerData(spark, folder).raw
+    session_refs = [(raw.deals, "session_id", "deals.session_id"), (raw.deals_legacy, "session_id", "deals_legacy.session_id")]
     return quality.union_all(
         [
-            quality.foreign_key_check(raw.deals, "session_id", raw.web_sessions, "session_id", "deals.session_id"),
-            quality.foreign_key_check(raw.deals_legacy, "session_id", raw.web_sessions, "session_id", "deals_legacy.session_id"),
+            quality.foreign_key_checks(session_refs, raw.web_sessions, "session_id"),
             quality.foreign_key_check(raw.web_sessions, "model_id", raw.car_models, "model_id", "web_sessions.model_id"),
         ]
     )
