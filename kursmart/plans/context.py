@@ -14,6 +14,7 @@ from kursmart.operators import deals as deal_ops
 from kursmart.operators import mart as mart_ops
 from kursmart.operators import rates as rate_ops
 from kursmart.operators import sessions as session_ops
+from kursmart.plans import publish
 from kursmart.session import checkpoint_root
 from kursmart.sources.tables import RawTables
 
@@ -24,14 +25,19 @@ REPORT_COLUMNS = ("session_start", "visit_number", "source", "campaign", "device
 class DealerData:
     """The raw tables of one folder and the derived tables the jobs share."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, rates_root: str | None = None):
+        """``rates_root``: a rate history published by the history job; when given, jobs read its
+        newest version instead of rebuilding the history from the feed documents."""
         self.spark = spark
         self.raw = RawTables(spark, folder)
+        self.rates_root = rates_root
 
     @cached_property
     def rates_history(self) -> DataFrame:
         """The rate history, checkpointed once: it is small (days x currencies) and every mart
         join reads it twice (size check, then broadcast), so its feed parsing runs only once."""
+        if self.rates_root and publish.published_versions(self.spark, self.rates_root):
+            return publish.read_latest(self.spark, self.rates_root)
         rates, _ = rate_ops.rates_history(self.raw.currency_rates, self.raw.rate_feed)
         checkpoint_root(self.spark)
         return rates.checkpoint(eager=True)

@@ -51,3 +51,16 @@ def test_date_spine_reversed_range_is_empty(spark):
     from kursmart.functions.dates import date_spine
 
     assert date_spine(spark, dt.date(2020, 3, 1), dt.date(2020, 2, 1)).count() == 0
+
+
+def test_context_reads_a_published_rate_history(spark):
+    from tests.conftest import scale_folder
+
+    from kursmart.plans.context import DealerData
+
+    folder = scale_folder("sf0.001")
+    built = DealerData(spark, folder).rates_history
+    root = work_dir(spark, "rates-published")
+    publish.publish(built, root)
+    reused = DealerData(spark, folder, rates_root=root).rates_history
+    assert sorted(reused.collect()) == sorted(built.collect())
