@@ -52,6 +52,22 @@ def conversion_by(
     return out.select(*head, *tail)
 
 
+def mart_report(mart: DataFrame, dimensions: Sequence[str], totals: bool = False) -> DataFrame:
+    """Conversion metrics for any grouping of the mart; with ``totals``, subtotals by ``rollup``.
+
+    ``level`` counts the dimensions kept (all of them for detail rows, 0 for the grand total), so a
+    NULL group value and a subtotal never merge. Ratios are recomputed at every level.
+    """
+    dims = list(dimensions)
+    if not totals:
+        return conversion_by(mart, dims, unpriced=True)
+    agg = mart.rollup(*dims).agg(*conversion_aggs(unpriced=True), F.grouping_id().alias("_gid"))
+    kept = sum((F.col("_gid").bitwiseAND(1 << i) == 0).cast("int") for i in range(len(dims)))
+    return with_rate(agg).select(
+        kept.alias("level"), *dims, "sessions", "converted_sessions", "conversion_rate", "units", "revenue_base", "unpriced_sessions"
+    )
+
+
 def conversion_by_medium_brand(mart: DataFrame) -> DataFrame:
     """Flagship table: conversion and rouble revenue per traffic medium and brand."""
     return conversion_by(mart, ["medium", "brand"], unpriced=True)

@@ -112,3 +112,15 @@ def test_markov_attribution_shares_all_conversions(spark):
     out = journeys.markov_attribution(spark, df).collect()
     assert all(r.removal_effect >= -1e-12 for r in out)
     assert sum(r.attributed_conversions for r in out) == pytest.approx(sum(1 for r in rows if r[4]))
+
+
+def test_mart_report_levels(mart_rows):
+    data, rows = mart_rows
+    out = reports.mart_report(data.mart, ["medium", "brand"], totals=True).collect()
+    rollup = reports.report_rollup_totals(data.mart).collect()
+    names = {2: "medium_brand", 1: "medium", 0: "total"}
+    assert sorted(((names[r.level], r.medium, r.brand, r.sessions, r.units) for r in out), key=repr) == sorted(
+        ((r.level, r.medium, r.brand, r.sessions, r.units) for r in rollup), key=repr
+    )
+    flat = reports.mart_report(data.report_mart, ["device"]).collect()
+    assert sum(r.sessions for r in flat) == len(rows)
