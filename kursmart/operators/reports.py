@@ -176,6 +176,11 @@ def new_vs_returning(mart: DataFrame) -> DataFrame:
     return conversion_by(mart, ["medium", visit_type.alias("visit_type")])
 
 
+def channel_group_daily(mart: DataFrame) -> DataFrame:
+    """Sessions, conversion and rouble revenue per channel group and day."""
+    return conversion_by(mart, ["session_date", "channel_group"])
+
+
 def client_summary(mart: DataFrame) -> DataFrame:
     """One profile row per visitor."""
     return mart.groupBy("client_id").agg(
@@ -304,6 +309,8 @@ SELECT model_id, any_value(brand) AS brand, any_value(model_name) AS model_name,
        count(DISTINCT client_id) AS clients, count(*) FILTER (WHERE converted) AS converted_sessions,
        (count(*) FILTER (WHERE converted)) / count(*) AS conversion_rate, CAST(sum(units) AS BIGINT) AS units
 FROM mart WHERE model_id IS NOT NULL GROUP BY model_id""",
+    "channel_group_daily": f"""
+SELECT session_date, channel_group, {_METRICS_SQL}, {_REVENUE_SQL} FROM mart GROUP BY session_date, channel_group""",
     "client_summary": f"""
 SELECT client_id, count(*) AS sessions, min(session_date) AS first_session_date, max(session_date) AS last_session_date,
        count(DISTINCT medium) AS n_mediums, count(*) FILTER (WHERE converted) AS converted_sessions,

@@ -183,6 +183,15 @@ def model_interest_funnel(spark: SparkSession, folder: str) -> DataFrame:
     return reports.model_interest_funnel(DealerData(spark, folder).mart)
 
 
+def channel_group_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.channel_group_daily(DealerData(spark, folder).report_mart)
+
+
+def session_to_deal_lag(spark: SparkSession, folder: str) -> DataFrame:
+    data = DealerData(spark, folder)
+    return journeys.session_to_deal_lag(data.clean_sessions, data.deals)
+
+
 def client_summary(spark: SparkSession, folder: str) -> DataFrame:
     return reports.client_summary(DealerData(spark, folder).mart)
 
