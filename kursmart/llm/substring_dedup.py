@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kursmart.llm.words import rolling_hashes, rolling_minimum, row_slices, text_buffer, word_hashes
@@ -55,14 +55,11 @@ def _anchors(docs: DataFrame, window: int, anchor: int) -> DataFrame:
     return docs.mapInArrow(rows, "anchor long, id long")
 
 
-def _shared_anchor_bitmap(spark: SparkSession, anchors: DataFrame, bits: int) -> np.ndarray:
-    """One bit for each value (modulo 2**bits) of the anchors that two documents share."""
-    shared = (
-        anchors.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high")
-    )
-    place = F.col("anchor").bitwiseAND(F.lit((1 << bits) - 1)) + 1
+def _bitmap(values: DataFrame, bits: int) -> np.ndarray:
+    """One bit for each value (modulo 2**bits) in the only column of ``values``."""
+    place = F.col(values.columns[0]).bitwiseAND(F.lit((1 << bits) - 1)) + 1
     rows = (
-        shared.select(F.bitmap_bucket_number(place).alias("bucket"), F.bitmap_bit_position(place).alias("bit"))
+        values.select(F.bitmap_bucket_number(place).alias("bucket"), F.bitmap_bit_position(place).alias("bit"))
         .groupBy("bucket")
         .agg(F.bitmap_construct_agg("bit").alias("bitmap"))
     )
@@ -73,35 +70,40 @@ def _shared_anchor_bitmap(spark: SparkSession, anchors: DataFrame, bits: int) ->
     return bitmap
 
 
+def _marked(bitmap: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Whether each value may be among those that the bitmap was made from; never false for one that is."""
+    place = values.astype(np.int64, copy=False) & (8 * len(bitmap) - 1)
+    return (bitmap[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
+
+
 def repeated_windows(docs: DataFrame, window: int = 50, anchor: int = 16, filter_bits: int = 26) -> DataFrame:
     """Rows (id, starts): where windows start that also start in a document with a smaller id.
 
     ``docs`` has the columns (id long, text string). Ids that are null take no part.
     """
-    spark = docs.sparkSession
     docs = docs.filter("id is not null")
-    bitmap = spark.sparkContext.broadcast(_shared_anchor_bitmap(spark, _anchors(docs, window, anchor), filter_bits))
-    mask = np.uint64((1 << filter_bits) - 1)
+    anchors = _anchors(docs, window, anchor).groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high"))
+    bitmap = docs.sparkSession.sparkContext.broadcast(_bitmap(anchors.filter("low < high").select("anchor"), filter_bits))
 
     def rows(batches):
-        bits = bitmap.value
         for batch in batches:
             for ids, starts, hashes, lowest in _windows(batch, window, anchor):
-                place = (lowest & mask).astype(np.int64)
-                keep = (bits[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes[keep].view(np.int64)), pa.array(ids[keep]), pa.array(starts[keep].astype(np.int32))],
-                    ["hash", "id", "start"],
-                )
-
-    windows = materialize(docs.mapInArrow(rows, "hash long, id long, start int"))
-    firsts = windows.groupBy("hash").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high")
-    return (
-        windows.join(firsts.select("hash", "low"), "hash")
-        .filter("id > low")
-        .groupBy("id")
-        .agg(F.collect_list("start").alias("starts"))
+                keep = _marked(bitmap.value, lowest.view(np.int64))
+                own, hashes, starts = ids[keep], hashes[keep], starts[keep].astype(np.int32)
+                first = np.flatnonzero(np.diff(own, prepend=own[:1] - 1)).astype(np.int32)
+                edges = np.append(first, np.int32(len(own)))
+                lists = [pa.ListArray.from_arrays(edges, values) for values in (hashes.view(np.int64), starts)]
+                yield pa.RecordBatch.from_arrays([pa.array(own[first]), *lists], ["id", "hash", "start"])
+
+    # kept as one row with two lists per document, which takes a third of the space of single windows
+    stored = materialize(docs.mapInArrow(rows, "id long, hash array<long>, start array<int>"))
+    hashes = stored.select("id", F.explode("hash").alias("hash"))
+    # written out, so that the join reads both sides from shuffles of its own and can split a frequent hash
+    firsts = materialize(
+        hashes.groupBy("hash").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high").select("hash", "low")
     )
+    windows = stored.select("id", F.inline(F.arrays_zip("hash", "start")))
+    return windows.join(firsts, "hash").filter("id > low").groupBy("id").agg(F.collect_list("start").alias("starts"))
 
 
 def _kept(text: bytes, starts: np.ndarray | None, window: int) -> tuple[bytes, int, int]:
@@ -132,7 +134,19 @@ def remove_repeated_passages(
     Other columns of ``docs`` are neither read nor returned, whatever their names.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    joined = rows.join(repeated_windows(rows, window, anchor, filter_bits), "id", "left")
+    repeats = materialize(repeated_windows(rows, window, anchor, filter_bits))
+    bitmap = docs.sparkSession.sparkContext.broadcast(_bitmap(repeats.select("id"), filter_bits))
+
+    def split(wanted):
+        """The rows that may have repeats, or the others, which need not be shuffled."""
+
+        def choose(batches):
+            for batch in batches:
+                ids = batch.column(0)
+                marked = _marked(bitmap.value, ids.fill_null(0).to_numpy()) & ids.is_valid().to_numpy(zero_copy_only=False)
+                yield batch.filter(pa.array(marked == wanted))
+
+        return rows.mapInArrow(choose, "id long, text string")
 
     def keep(batches):
         for batch in batches:
@@ -149,4 +163,7 @@ def remove_repeated_passages(
                     ["id", "kept_text", "n_words", "n_removed"],
                 )
 
-    return joined.select("id", "text", "starts").mapInArrow(keep, "id long, kept_text string, n_words long, n_removed long").withColumnRenamed("id", id_col)
+    joined = split(True).join(repeats, "id", "left").select("id", "text", "starts")
+    others = split(False).withColumn("starts", F.lit(None).cast("array<int>"))
+    kept = "id long, kept_text string, n_words long, n_removed long"
+    return joined.mapInArrow(keep, kept).unionAll(others.mapInArrow(keep, kept)).withColumnRenamed("id", id_col)
