@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-WINDOW, CONTEXT = 64, 16  # a window's positions, and how many of them repeat the window before
+WINDOW, CONTEXT = 32, 8  # a window's positions, and how many of them repeat the window before
 
 
 def windows(ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -32,7 +32,7 @@ def windows(ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return ids[place], ids[place + 1], counted, owner
 
 
-def classes_of(ids: np.ndarray, vocabulary: int, single: int = 128, groups: int = 96) -> tuple[np.ndarray, np.ndarray]:
+def classes_of(ids: np.ndarray, vocabulary: int, single: int = 96, groups: int = 64) -> tuple[np.ndarray, np.ndarray]:
     """The class of each id, and the log share of each id within its class, from a sample of running ids."""
     rng = np.random.default_rng(3)
     counts = np.bincount(ids, minlength=vocabulary)
@@ -76,32 +76,35 @@ class AttentionModel:
         back = np.arange(WINDOW)[:, None] - np.arange(WINDOW)
         return np.where(back >= 0, self.distance[np.maximum(back, 0)], np.float32(-1e9)).astype(np.float32)
 
-    def tables(self) -> tuple[np.ndarray, ...]:
-        """Per id what it asks for, offers and passes on: one layer needs no more than look-ups."""
+    def tables(self) -> tuple[np.ndarray, np.ndarray]:
+        """A row per id with what it asks for, offers, passes on and is: one layer needs no more than look-ups."""
         scale = np.float32(self.embedding.shape[1] ** -0.5)
-        return self.embedding @ self.query * scale, self.embedding @ self.key, self.embedding @ self.value, self._mask()
+        one = np.ones((len(self.embedding), 1), np.float32)
+        parts = [self.embedding @ self.query * scale, self.embedding @ self.key, self.embedding @ self.value, one, self.embedding]
+        return np.concatenate(parts, axis=1), self._mask()
 
-    def score(self, ids: np.ndarray, bounds: np.ndarray, tables: tuple[np.ndarray, ...], batch: int = 512) -> np.ndarray:
+    def score(self, ids: np.ndarray, bounds: np.ndarray, tables: tuple[np.ndarray, np.ndarray], batch: int = 64) -> np.ndarray:
         """Natural log probability of each sequence after its first id."""
         total = np.zeros(len(bounds) - 1)
         if len(ids) < 2:
             return total
-        q, k, v, mask = tables
+        table, mask = tables
+        size = self.embedding.shape[1]
         x, y, counted, owner = windows(ids, bounds)
+        ones = np.ones(len(self.offset), np.float32)
         for at in range(0, len(x), batch):
             a, b, c = x[at : at + batch], y[at : at + batch], counted[at : at + batch]
-            weight = q[a] @ k[a].transpose(0, 2, 1)
+            rows = table[a]
+            weight = rows[:, :, :size] @ rows[:, :, size : 2 * size].transpose(0, 2, 1)
             weight += mask
-            np.exp(np.minimum(weight, 60, out=weight), out=weight)
-            state = weight @ v[a]
-            state /= weight.sum(axis=2, keepdims=True)
-            state += self.embedding[a]
+            np.exp(weight, out=weight)
+            state = weight @ rows[:, :, 2 * size : 3 * size + 1]  # the last component adds up the weights
+            state = state[:, :, :-1] / state[:, :, -1:]
+            state += rows[:, :, 3 * size + 1 :]
             logits = state[c] @ self.output + self.offset
             goal = b[c]
-            top = logits.max(axis=1)
-            hit = logits[np.arange(len(goal)), self.label[goal]] - top
-            logits -= top[:, None]
-            value = hit - np.log(np.exp(logits, out=logits).sum(axis=1)) + self.share[goal]
+            hit = logits[np.arange(len(goal)), self.label[goal]]
+            value = hit - np.log(np.exp(logits, out=logits) @ ones) + self.share[goal]
             total += np.bincount(np.repeat(owner[at : at + batch], c.sum(axis=1)), value, minlength=len(total))
         return total
 
