@@ -38,7 +38,7 @@ def classes_of(ids: np.ndarray, vocabulary: int, single: int = 96, groups: int =
     counts = np.bincount(ids, minlength=vocabulary)
     frequent = np.argsort(-counts, kind="stable")[:single]
     column = np.full(vocabulary, single)
-    column[frequent] = np.arange(single)
+    column[frequent] = np.arange(len(frequent))
     width = single + 1
     near = np.bincount(ids[1:].astype(np.int64) * 2 * width + column[ids[:-1]], minlength=vocabulary * 2 * width)
     near += np.bincount(ids[:-1].astype(np.int64) * 2 * width + width + column[ids[1:]], minlength=vocabulary * 2 * width)
@@ -55,7 +55,7 @@ def classes_of(ids: np.ndarray, vocabulary: int, single: int = 96, groups: int =
                 centres[g] = points[own == g].mean(axis=0)
             centres /= np.sqrt((centres**2).sum(axis=1, keepdims=True)) + 1e-9
         label[known] = single + own
-    label[frequent] = np.arange(single)
+    label[frequent] = np.arange(len(frequent))
     smooth = counts + 0.05
     return label, np.log(smooth / np.bincount(label, smooth)[label]).astype(np.float32)
 
