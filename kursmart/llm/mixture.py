@@ -85,7 +85,7 @@ def mix_sources(
         .withColumn("certain", F.floor(rate))
         .withColumn("chance", rate - F.col("certain"))
         .withColumn("odds", random / (1 - random) * (1 - F.col("chance")) / F.greatest("chance", F.lit(1e-12)))
-        .withColumn("bucket", F.floor(F.col("odds") / (1 + F.col("odds")) * RANK_BUCKETS))
+        .withColumn("bucket", F.floor(random * RANK_BUCKETS))  # in a source all chances are equal, so this follows the odds
     )
     # running totals in two steps: over a source's buckets, then within each bucket
     in_order = Window.partitionBy("its_source").orderBy("bucket")
