@@ -5,13 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INT_TEXT = r"^\s*[+-]?[0-9]+\s*$"
-_DECIMAL_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\s*$"
+_INT_TEXT = r"^[+-]?[0-9]+$"
+_DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+
+
+def _stripped(text: Column) -> Column:
+    """Without white space around it, no-break spaces included."""
+    return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
 
 
 def parse_int(text: Column) -> Column:
-    """A base-10 integer with optional sign and surrounding spaces; NULL otherwise or on overflow."""
-    return F.when(F.regexp_like(text, F.lit(_INT_TEXT)), F.trim(text).try_cast("int"))
+    """A base-10 integer with optional sign and surrounding white space; NULL otherwise or on overflow."""
+    return F.when(F.regexp_like(_stripped(text), F.lit(_INT_TEXT)), _stripped(text).try_cast("int"))
 
 
 def parse_decimal_comma(text: Column, precision: int = 12, scale: int = 4) -> Column:
@@ -19,10 +24,10 @@ def parse_decimal_comma(text: Column, precision: int = 12, scale: int = 4) -> Co
 
     NULL when the text is not such a number or does not fit ``decimal(precision, scale)``.
     """
-    dotted = F.replace(text, F.lit(","), F.lit("."))
+    dotted = F.replace(_stripped(text), F.lit(","), F.lit("."))
     return F.when(
         F.regexp_like(dotted, F.lit(_DECIMAL_TEXT)),
-        F.trim(dotted).try_cast(f"decimal(38,18)").try_cast(f"decimal({precision},{scale})"),
+        dotted.try_cast("decimal(38,18)").try_cast(f"decimal({precision},{scale})"),
     )
 
 
@@ -31,15 +36,15 @@ def parse_whole_number(text: Column) -> Column:
 
     ``'1'``, ``'1 '`` and ``'1,0'`` give 1; ``'1,5'`` and words give NULL.
     """
-    stripped = F.replace(F.regexp_replace(text, r"(?U)^\s+|\s+$", ""), F.lit(","), F.lit("."))
+    stripped = F.replace(_stripped(text), F.lit(","), F.lit("."))
     value = F.when(F.regexp_like(stripped, F.lit(r"^[+-]?[0-9]+(\.[0-9]+)?$")), stripped.try_cast("decimal(38,10)"))
     return F.when(value == F.floor(value), value.try_cast("int"))
 
 
 def round_half_up_money(amount: Column, nominal: Column) -> Column:
-    """``amount / nominal`` rounded half-up to 2 places, without intermediate rounding.
+    """``amount / nominal`` rounded half-up to 2 places; NULL for a nominal of zero.
 
     ``amount`` carries at most 6 decimal places, so a quotient kept to 11 places cannot round across
-    a half-cent boundary for any nominal below ten million.
+    a half-cent boundary for any nominal below two hundred thousand; feeds quote up to ten thousand.
     """
-    return F.round(amount / nominal.cast("decimal(10,0)"), 2).cast("decimal(18,2)")
+    return F.round(F.try_divide(amount, nominal.cast("decimal(10,0)")), 2).cast("decimal(18,2)")

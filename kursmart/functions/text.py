@@ -57,8 +57,7 @@ def decode_cp1251(binary: Column) -> Column:
 
 def xml_declared_charset(binary: Column) -> Column:
     """Lower-cased ``encoding`` of the XML prolog, or NULL when the document declares none."""
-    head = F.decode(F.substring(binary, 1, 200), "ISO-8859-1")
-    found = F.regexp_extract(head, r"^\s*<\?xml[^>]*?encoding\s*=\s*[\"']([A-Za-z0-9._:-]+)[\"']", 1)
+    found = F.regexp_extract(F.decode(binary, "ISO-8859-1"), r"^\s*<\?xml[^>]*?encoding\s*=\s*[\"']([A-Za-z0-9._:-]+)[\"']", 1)
     return F.nullif(F.lower(found), F.lit(""))
 
 

@@ -45,6 +45,20 @@ def feed_payloads(rate_feed: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------------------------- XML
 
 
+def _has_single_root(payload: Column) -> Column:
+    """Whether a document consists of one element, with no text or element after its end.
+
+    The parser stops at the end of the first element, so the document is parsed once more as the
+    content of an outer element, where everything beside the root shows up as a further member.
+    """
+    content = F.regexp_replace(payload, r"(?s)^\s*(<\?xml.*?\?>)?\s*(<!DOCTYPE[^>]*>)?", "")
+    outer = F.from_xml(F.concat(F.lit("<w>"), content, F.lit("</w>")), "variant")
+    members = F.try_variant_get(outer, "$", "map<string,variant>")
+    root = F.get(F.map_values(members), F.lit(0))
+    single = (F.size(members) == 1) & (F.get(F.map_keys(members), F.lit(0)) != "_VALUE")
+    return F.coalesce(single & ~F.coalesce(F.schema_of_variant(root).startswith("ARRAY"), F.lit(False)), F.lit(False))
+
+
 def xml_documents(payloads: DataFrame) -> DataFrame:
     """One row per XML document with its parsed ``entries`` array and a ``malformed`` flag."""
     parsed = F.from_xml(F.col("payload"), XML_SCHEMA, XML_OPTIONS)
@@ -56,7 +70,7 @@ def xml_documents(payloads: DataFrame) -> DataFrame:
             "request_date",
             "landed_at",
             "payload",
-            F.col("_doc._corrupt_record").isNotNull().alias("malformed"),
+            (F.col("_doc._corrupt_record").isNotNull() | ~_has_single_root(F.col("payload"))).alias("malformed"),
             F.col("_doc.Valute").alias("entries"),
         )
     )
@@ -156,7 +170,9 @@ def json_documents(payloads: DataFrame, codes: Sequence[str] = DEFAULT_CODES) ->
     ``try_parse_json`` gives its JSON type, which tells the integer 1 from 1.0 and from "1".
     """
     text = F.from_json(F.col("payload"), _json_schema(codes), {"mode": "PERMISSIVE"})
-    variant = F.try_parse_json(F.col("payload"))
+    # as the only item of a list, since the parser passes over what follows a value
+    items = F.try_parse_json(F.concat(F.lit("["), F.col("payload"), F.lit("]")))
+    variant = F.when(F.try_variant_get(items, "$[1]", "variant").isNull(), F.try_variant_get(items, "$[0]", "variant"))
 
     def member(code: str) -> Column:
         path = f"$.Valute.{code}"

@@ -10,12 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kursmart.functions.joins import bounded_broadcast
 from kursmart.operators.rate_analytics import unit_rate
 from kursmart.session import materialize
 
 
-
 def rate_forecast(rates: DataFrame, horizon_days: int = 7, fit_days: int = 30) -> DataFrame:
     """Per currency: a linear trend over the last ``fit_days`` calendar days, projected forward.
 
@@ -24,7 +22,7 @@ def rate_forecast(rates: DataFrame, horizon_days: int = 7, fit_days: int = 30) -
     """
     r = rates.select("currency_code", "rate_date", unit_rate().alias("unit_rate"), F.unix_date("rate_date").alias("_x"))
     last = r.groupBy("currency_code").agg(F.max("_x").alias("_last_x"))
-    window = r.join(bounded_broadcast(last), "currency_code").filter(F.col("_x") > F.col("_last_x") - fit_days)
+    window = r.join(last, "currency_code").filter(F.col("_x") > F.col("_last_x") - fit_days)
     fit = window.groupBy("currency_code").agg(
         F.max("_last_x").alias("_last_x"),
         F.count(F.lit(1)).alias("fit_points"),

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kursmart.functions.joins import bounded_broadcast
 from kursmart.functions.numbers import round_half_up_money
 from kursmart.functions.text import collapse_spaces, strip_spaces
 from kursmart.operators.deals import session_deal_totals
@@ -80,17 +79,15 @@ def revenue_in_currency(units: Column, price: Column) -> Column:
 def attach_model_and_rate(sessions: DataFrame, car_models: DataFrame, rates: DataFrame) -> DataFrame:
     """Left-joins the session rows to their model and to that day's rate in the model's currency.
 
-    Both lookups are bounded (a catalogue, and dates x currencies) and broadcast after a size
-    check, so the session side is never shuffled for them. The base currency has rate 1 per 1.
+    Both lookups are small (a catalogue, and dates x currencies), so Spark broadcasts them by their
+    measured size and does not shuffle the sessions. The base currency has rate 1 per 1.
     """
-    models = bounded_broadcast(clean_models(car_models))
-    day_rates = bounded_broadcast(
-        rates.select(
-            F.col("rate_date").alias("_rate_date"),
-            F.col("currency_code").alias("_rate_code"),
-            F.col("nominal").alias("_nominal"),
-            F.col("rate_value").alias("_rate_value"),
-        )
+    models = clean_models(car_models)
+    day_rates = rates.select(
+        F.col("rate_date").alias("_rate_date"),
+        F.col("currency_code").alias("_rate_code"),
+        F.col("nominal").alias("_nominal"),
+        F.col("rate_value").alias("_rate_value"),
     )
     with_model = sessions.join(models, "model_id", "left")
     cond = (F.col("session_date") == F.col("_rate_date")) & (F.col("currency_code") == F.col("_rate_code"))

@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kursmart.functions.joins import bounded_broadcast
 
 RATE_KEYS = ("rate_date", "currency_code")
 RATE_COLUMNS = ("rate_date", "currency_code", "nominal", "rate_value", "update_timestamp")
@@ -41,7 +40,7 @@ def merge_insert_missing(target: DataFrame, source: DataFrame, keys: Sequence[st
     ``source`` holds one row per key. New rows get a NULL ``update_timestamp``.
     """
     keys = list(keys)
-    new_rows = source.join(bounded_broadcast(target.select(*keys).distinct()), keys, "left_anti")
+    new_rows = source.join(target.select(*keys).distinct(), keys, "left_anti")
     new_rows = new_rows.withColumn("update_timestamp", F.lit(None).cast("timestamp_ntz"))
     return target.unionByName(new_rows.select(*target.columns))
 

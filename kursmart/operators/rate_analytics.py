@@ -13,17 +13,30 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kursmart.functions.dates import month_start, offset_timestamp_date
-from kursmart.functions.joins import bounded_broadcast
 from kursmart.functions.numbers import round_half_up_money
 from kursmart.operators import feeds
 from kursmart.operators.mart import BASE_CURRENCY, clean_models
 from kursmart.session import checkpoint_root
 
 
-
 def unit_rate() -> Column:
     """Roubles per one unit of the currency."""
-    return F.col("rate_value").cast("double") / F.col("nominal").cast("double")
+    return F.try_divide(F.col("rate_value").cast("double"), F.col("nominal").cast("double"))
+
+
+def rate_coverage_by_month(rates: DataFrame, year: int) -> DataFrame:
+    """Per currency and month of ``year``: calendar days, days with a stored rate, and their share.
+
+    Every month has a row, also one without any rate; nothing is carried over from other days.
+    """
+    months = F.explode(F.sequence(F.lit(f"{year}-01-01").cast("date"), F.lit(f"{year}-12-01").cast("date"), F.expr("interval 1 month")))
+    grid = rates.select("currency_code").distinct().select("currency_code", months.alias("month"))
+    stored = rates.groupBy("currency_code", F.trunc("rate_date", "month").alias("month")).agg(F.count_distinct("rate_date").alias("stored"))
+    n_days = F.day(F.last_day("month"))
+    n_rate_days = F.coalesce("stored", F.lit(0)).cast("int")
+    return grid.join(stored, ["currency_code", "month"], "left").select(
+        "currency_code", "month", n_days.alias("n_days"), n_rate_days.alias("n_rate_days"), (n_rate_days / n_days).alias("coverage")
+    )
 
 
 def _by_currency() -> Window:
@@ -164,7 +177,7 @@ def asof_rates(keys: DataFrame, rates: DataFrame, date_col: str = "on_date") ->
 
 def rate_asof_join(sessions: DataFrame, car_models: DataFrame, rates: DataFrame, codes=("USD", "EUR", "JPY")) -> DataFrame:
     """Each priced session with the latest rate of its model's currency on or before its date."""
-    models = bounded_broadcast(clean_models(car_models).select("model_id", "currency_code"))
+    models = clean_models(car_models).select("model_id", "currency_code")
     priced = (
         sessions.filter(F.col("session_date").isNotNull())
         .join(models, "model_id", "inner")
@@ -179,11 +192,11 @@ def rate_asof_join(sessions: DataFrame, car_models: DataFrame, rates: DataFrame,
         "nominal",
         "rate_value",
     )
-    # at most one row per currency and day: checkpoint it so the size check does not rescan sessions
+    # at most one row per currency and day: checkpoint it so that later steps do not rescan sessions
     checkpoint_root(sessions.sparkSession)
     resolved = resolved.checkpoint(eager=True)
     cond = (F.col("currency_code") == F.col("_code")) & (F.col("session_date") == F.col("_on"))
-    out = priced.join(bounded_broadcast(resolved), cond, "left")
+    out = priced.join(resolved, cond, "left")
     return out.select("session_id", "session_date", "currency_code", "rate_date", "nominal", "rate_value")
 
 
@@ -305,7 +318,7 @@ def model_price_base(car_models: DataFrame, rates: DataFrame, as_of) -> DataFram
         )
     )
     models = clean_models(car_models)
-    j = models.join(bounded_broadcast(latest), models.currency_code == F.col("_code"), "left")
+    j = models.join(latest, models.currency_code == F.col("_code"), "left")
     base = F.col("currency_code") == BASE_CURRENCY
     nominal = F.when(base, F.lit(1)).otherwise(F.col("_nominal"))
     rate = F.when(base, F.lit(1).cast("decimal(12,4)")).otherwise(F.col("_rate_value"))

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kursmart.functions.dates import date_spine
-from kursmart.functions.joins import bounded_broadcast
 from kursmart.operators import feeds
 from kursmart.operators.merge import RATE_COLUMNS, RATE_KEYS, first_per_key, last_per_key, merge_insert_missing, merge_upsert
 
@@ -120,7 +119,7 @@ def load_report(
     )
     per_date = doc_status.join(quoted, "request_date", "left")
     spine = date_spine(spark, start, end, "request_date")
-    joined = spine.join(bounded_broadcast(per_date), "request_date", "left")
+    joined = spine.join(per_date, "request_date", "left")
     n_rates = F.coalesce(F.col("n_rates"), F.lit(0)).cast("bigint")
     status = (
         F.when(n_rates > 0, F.lit("loaded"))
@@ -132,11 +131,25 @@ def load_report(
 
 
 def feed_request_plan(days: DataFrame, base_url: str, day_col: str = "request_date") -> DataFrame:
-    """Adds the feed's ``dd/MM/yyyy`` date parameter and the request URL to each date."""
+    """Adds the feed's ``dd/MM/yyyy`` date parameter and the request URL to each date; nothing is requested."""
     param = F.date_format(F.col(day_col), "dd/MM/yyyy")
     return days.withColumns({"request_param": param, "request_url": F.concat(F.lit(f"{base_url}?date_req="), param)})
 
 
+def dates_without_rates(
+    spark: SparkSession, rates: DataFrame, start, end, codes: Sequence[str] = feeds.DEFAULT_CODES
+) -> DataFrame:
+    """The days (``request_date``) for which the rate table lacks at least one of ``codes``."""
+    complete = (
+        rates.filter(F.col("currency_code").isin(list(codes)))
+        .groupBy(F.col("rate_date").alias("request_date"))
+        .agg(F.count_distinct("currency_code").alias("n"))
+        .filter(F.col("n") == len(set(codes)))
+    )
+    days = date_spine(spark, dt.date.fromisoformat(str(start)), dt.date.fromisoformat(str(end)), "request_date")
+    return days.join(complete, "request_date", "left_anti")
+
+
 def dates_to_request(
     spark: SparkSession, rate_feed: DataFrame, start, end, codes: Sequence[str], base_url: str
 ) -> DataFrame:

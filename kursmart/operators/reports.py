@@ -12,8 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kursmart.functions.dates import month_start
-from kursmart.functions.joins import bounded_broadcast
-
 
 
 def sessions_count() -> Column:
@@ -198,7 +196,7 @@ def unpriced_models(mart: DataFrame, model_ids: DataFrame) -> DataFrame:
     """Converted rows without revenue, by model and the first missing factor."""
     known = model_ids.select(F.col("model_id").alias("_known_id")).distinct()
     rows = mart.filter(F.col("converted") & F.col("revenue_base").isNull())
-    rows = rows.join(bounded_broadcast(known), rows.model_id == F.col("_known_id"), "left")
+    rows = rows.join(known, rows.model_id == F.col("_known_id"), "left")
     reason = (
         F.when(F.col("model_id").isNull() | F.col("_known_id").isNull(), F.lit("no_model"))
         .when(F.col("price").isNull(), F.lit("no_price"))
@@ -212,10 +210,8 @@ def unpriced_models(mart: DataFrame, model_ids: DataFrame) -> DataFrame:
 
 def revenue_in_usd(mart: DataFrame, rates: DataFrame) -> DataFrame:
     """Monthly brand revenue restated in US dollars at each session day's USD rate."""
-    usd = bounded_broadcast(
-        rates.filter(F.col("currency_code") == "USD").select(
-            F.col("rate_date").alias("_d"), F.col("nominal").alias("_n"), F.col("rate_value").alias("_r")
-        )
+    usd = rates.filter(F.col("currency_code") == "USD").select(
+        F.col("rate_date").alias("_d"), F.col("nominal").alias("_n"), F.col("rate_value").alias("_r")
     )
     rows = mart.filter(F.col("converted") & F.col("session_date").isNotNull() & F.col("revenue_base").isNotNull())
     rows = rows.join(usd, rows.session_date == F.col("_d"), "left")

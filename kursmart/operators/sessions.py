@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kursmart.functions.joins import bounded_broadcast
 from kursmart.functions.text import blank_to_null, clean_category, normalize_label
 
 SESSION_COLUMNS = (
@@ -61,7 +60,7 @@ def latest_sessions(web_sessions: DataFrame, with_counts: bool = False) -> DataF
         web_sessions.groupBy("session_id")
         .agg(
             F.max_by(F.struct(*others), F.col("loaded_at")).alias("_row"),
-            F.count_distinct("loaded_at").cast("int").alias("n_versions"),
+            F.size(F.collect_set("loaded_at")).alias("n_versions"),
             F.count(F.lit(1)).cast("int").alias("n_rows"),
         )
         .select("session_id", "_row.*", "n_versions", "n_rows")
@@ -93,13 +92,11 @@ def clean_missing(
 
 
 def medium_lookup(traffic_mediums: DataFrame) -> DataFrame:
-    """The lookup keyed by normalized label, checked small enough to broadcast."""
-    return bounded_broadcast(
-        traffic_mediums.select(
-            F.col("raw_label").alias("_label"),
-            F.col("medium").alias("_mapped_medium"),
-            F.col("channel_group").alias("_channel_group"),
-        )
+    """The lookup keyed by normalized label."""
+    return traffic_mediums.select(
+        F.col("raw_label").alias("_label"),
+        F.col("medium").alias("_mapped_medium"),
+        F.col("channel_group").alias("_channel_group"),
     )
 
 
@@ -173,7 +170,7 @@ def session_reexport_changes(web_sessions: DataFrame) -> DataFrame:
     others = [c for c in web_sessions.columns if c not in ("session_id", "loaded_at")]
     row = F.struct(*others)
     per_session = web_sessions.groupBy("session_id").agg(
-        F.count_distinct("loaded_at").cast("int").alias("n_versions"),
+        F.size(F.collect_set("loaded_at")).alias("n_versions"),
         F.min("loaded_at").alias("first_loaded_at"),
         F.max("loaded_at").alias("last_loaded_at"),
         F.min_by(row, F.col("loaded_at")).alias("_first"),

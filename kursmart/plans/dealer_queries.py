@@ -30,6 +30,7 @@ from kursmart.sources import jdbc as jdbc_source
 BACKFILL_START = "2020-01-01"
 BACKFILL_END = "2020-02-29"
 FEED_CODES = ("USD", "EUR")
+FEED_URL = "http://www.cbr.ru/scripts/XML_daily.asp"
 DAILY_RUN_TS = "2021-01-01 00:00:00"
 
 
@@ -65,6 +66,18 @@ def rates_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.rates_backfill_job(spark, DealerData(spark, folder), out, BACKFILL_START, BACKFILL_END, FEED_CODES)
 
 
+def feed_request_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """The days still without a rate after the historical load, each with the request that fetches it."""
+    missing = rate_ops.dates_without_rates(spark, rates_backfill(spark, folder), BACKFILL_START, BACKFILL_END, FEED_CODES)
+    plan = rate_ops.feed_request_plan(missing, FEED_URL)
+    return plan.select("request_date", F.col("request_param").alias("date_req"), F.col("request_url").alias("url"))
+
+
+def rate_coverage_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """How many days of each month have a stored rate, to see how often rates are carried over gaps."""
+    return ra.rate_coverage_by_month(DealerData(spark, folder).rates_history, 2020)
+
+
 def rates_daily_update(spark: SparkSession, folder: str) -> DataFrame:
     out = work_dir(spark, "rates_daily_update")
     return jobs.rates_daily_update_job(spark, DealerData(spark, folder), out, DAILY_RUN_TS, FEED_CODES)

@@ -69,20 +69,14 @@ def rates_history_job(spark: SparkSession, data: DealerData, out: str) -> DataFr
 # ----------------------------------------------------------------------------------- clean tables
 
 
-# Writers per month: a month holding a large share of all rows is still written by this many
-# tasks in parallel, and a month never has more files than this.
-WRITERS_PER_MONTH = 16
-
-
-def write_by_month(df: DataFrame, root: str, date_col: str = "session_date", key: str = "session_id") -> int:
+def write_by_month(df: DataFrame, root: str, date_col: str = "session_date") -> int:
     """Publishes ``df`` partitioned by month of ``date_col`` (NULL dates in their own partition).
 
-    Rows are shuffled by month and a hash bucket of ``key``, so each month is written by up to
-    ``WRITERS_PER_MONTH`` tasks instead of one.
+    Rows are brought together by month; adaptive execution splits a large month over as many tasks
+    as its size asks for.
     """
     with_month = df.withColumn("month", month_start(F.col(date_col)))
-    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(WRITERS_PER_MONTH))
-    return publish.publish(with_month.repartition(F.col("month"), bucket), root, partition_by=["month"])
+    return publish.publish(with_month.hint("rebalance", "month"), root, partition_by=["month"])
 
 
 def sessions_clean_load_job(spark: SparkSession, data: DealerData, out: str) -> DataFrame:
