@@ -40,14 +40,16 @@ def classes_of(ids: np.ndarray, vocabulary: int, single: int = 96, groups: int =
     column = np.full(vocabulary, single)
     column[frequent] = np.arange(len(frequent))
     width = single + 1
-    near = np.bincount(ids[1:].astype(np.int64) * 2 * width + column[ids[:-1]], minlength=vocabulary * 2 * width)
-    near += np.bincount(ids[:-1].astype(np.int64) * 2 * width + width + column[ids[1:]], minlength=vocabulary * 2 * width)
-    near = near.reshape(vocabulary, 2 * width)
     label = np.full(vocabulary, single + groups)  # ids that the sample hardly holds share one class
     known = np.flatnonzero(counts >= 3)
     known = known[~np.isin(known, frequent)]
+    row = np.full(vocabulary, len(known))
+    row[known] = np.arange(len(known))
+    near = np.bincount(row[ids[1:]] * 2 * width + column[ids[:-1]], minlength=(len(known) + 1) * 2 * width)
+    near += np.bincount(row[ids[:-1]] * 2 * width + width + column[ids[1:]], minlength=len(near))
+    near = near.reshape(len(known) + 1, 2 * width)[:-1]
     if len(known) > groups:
-        points = np.sqrt(near[known] / near[known].sum(axis=1, keepdims=True)).astype(np.float32)
+        points = np.sqrt(near / near.sum(axis=1, keepdims=True)).astype(np.float32)
         centres = points[rng.choice(len(points), groups, replace=False)]
         for _ in range(10):
             own = (points @ centres.T).argmax(axis=1)

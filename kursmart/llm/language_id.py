@@ -139,9 +139,9 @@ def marginals(forward: np.ndarray, backward: np.ndarray) -> np.ndarray:
     return both / both.sum(axis=1, keepdims=True)
 
 
-def _lexicons(words: Words, labels: np.ndarray, languages: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+def _lexicons(hashes: np.ndarray, labels: np.ndarray, languages: int, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Words seen three times or more, at least four times in five in one language: the ``size`` most frequent of each."""
-    values, at = np.unique(words.hashes, return_inverse=True)
+    values, at = np.unique(hashes, return_inverse=True)
     counts = np.stack([np.bincount(at, labels == i, minlength=len(values)) for i in range(languages)], axis=1)
     total, best = counts.sum(axis=1), counts.argmax(axis=1)
     typical = (total >= 3) & (counts.max(axis=1) >= 0.8 * total)
@@ -181,11 +181,12 @@ def fit(texts: list[str], labels: list[str], passes: int = 6, lexicon_size: int
         starts[words.first[:-1:6][words.first[:-1:6] < len(starts)]] = True  # six spans make a chain
         return words, np.repeat([y for _, y in part], np.diff(words.first)), starts
 
-    whole, truth, _ = block(spans) if spans else (Words.of(np.zeros(0, np.uint8), np.zeros(1, np.int64)), np.zeros(0, np.int64), None)
-    lexicon, lexicon_language = _lexicons(whole, truth, k, lexicon_size)
+    blocks = [x for x in (block(spans[i : i + 600]) for i in range(0, len(spans), 600)) if len(x[0].hashes)]
+    none = np.zeros(0, np.int64)
+    hashes = np.concatenate([none.view(np.uint64), *(words.hashes for words, _, _ in blocks)])
+    lexicon, lexicon_language = _lexicons(hashes, np.concatenate([none, *(y for _, y, _ in blocks)]), k, lexicon_size)
     weights, transitions = np.zeros((k, LEXICONS + k)), np.zeros((k, k))
     seen_w, seen_t = np.full_like(weights, 1e-8), np.full_like(transitions, 1e-8)
-    blocks = [x for x in (block(spans[i : i + 600]) for i in range(0, len(spans), 600)) if len(x[0].hashes)]
     for words, _, _ in blocks:
         words.add_lexicons(lexicon, lexicon_language)
     for _ in range(passes):
@@ -208,7 +209,7 @@ def fit(texts: list[str], labels: list[str], passes: int = 6, lexicon_size: int
     return LanguageModel(languages, weights, transitions, lexicon, lexicon_language)
 
 
-def learn_languages(labelled: DataFrame, per_language: int = 800, span_chars: int = 1500) -> LanguageModel:
+def learn_languages(labelled: DataFrame, per_language: int = 500, span_chars: int = 1500) -> LanguageModel:
     """Fits a model on a bounded sample of a frame with the columns (id long, text, lang).
 
     At most ``per_language`` documents of each language (those with the smallest hashed id) give one

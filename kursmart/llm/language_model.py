@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kursmart.llm.attention import AttentionModel, train
 from kursmart.llm.subwords import subword_encoder
-from kursmart.llm.words import row_slices, text_buffer, word_hashes
+from kursmart.llm.words import lower_case, row_slices, text_buffer, word_hashes
 from kursmart.session import materialize
 
 
@@ -43,10 +43,10 @@ def learn_model(rows: DataFrame, tokenizer_path: str, sample: int = 4000, span_c
     spans.sort(key=lambda r: (r.id is None, r.id, r.span or ""))
     encoder = subword_encoder(tokenizer_path)
     data, offsets = text_buffer(pa.array([r.span for r in spans], pa.string()))
-    return train(*_sequences(encoder, data, offsets), encoder.tokenizer.get_vocab_size())
+    return train(*_sequences(encoder, lower_case(data), offsets), encoder.tokenizer.get_vocab_size())
 
 
-def word_counts(rows: DataFrame, kept_words: int = 500_000) -> DataFrame:
+def word_counts(rows: DataFrame, kept_words: int = 400_000) -> DataFrame:
     """(word, n) over all texts of a frame (id, text): hashed words in lower case and how often they occur.
 
     Every task adds up to ``kept_words`` different words before it hands them on.
@@ -60,9 +60,9 @@ def word_counts(rows: DataFrame, kept_words: int = 500_000) -> DataFrame:
 
         for batch in batches:
             data, offsets = text_buffer(batch.column(0))
-            for a, b in row_slices(offsets, 4 << 20):
+            for a, b in row_slices(offsets, 1 << 20):
                 part = offsets[a : b + 1]
-                found, n = np.unique(word_hashes(data[part[0] : part[-1]], part - part[0], lower=True)[0], return_counts=True)
+                found, n = np.unique(word_hashes(lower_case(data[part[0] : part[-1]]), part - part[0])[0], return_counts=True)
                 words, at = np.unique(np.concatenate([words, found]), return_inverse=True)
                 counts = np.bincount(at, np.concatenate([counts, n]), minlength=len(words)).astype(np.int64)
                 if len(words) > kept_words:
@@ -131,8 +131,8 @@ def score_documents(
             data, offsets = text_buffer(batch.column(1))
             for a, b in row_slices(offsets):
                 part = offsets[a : b + 1] - offsets[a]
-                text = data[offsets[a] : offsets[b]]
-                hashes, first = word_hashes(text, part, lower=True)
+                text = lower_case(data[offsets[a] : offsets[b]])
+                hashes, first = word_hashes(text, part)
                 owner = np.repeat(np.arange(b - a), np.diff(first))
                 if len(frequent_keys):
                     at = np.minimum(np.searchsorted(frequent_keys, hashes), len(frequent_keys) - 1)

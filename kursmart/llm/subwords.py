@@ -18,9 +18,9 @@ from kursmart.llm.words import span_hashes, word_spans
 
 # runs that the tokenizer keeps together in words of plain letters, digits and symbols
 _RUNS = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+|[0-9]|[!-&(-/:-@\[-`{-~]+")
-TABLE_SLOTS = 1 << 21
-POOL_IDS = 1 << 23
-REMEMBERED_RUNS = 300_000
+TABLE_SLOTS = 1 << 20
+POOL_IDS = 1 << 22
+REMEMBERED_RUNS = 200_000
 
 
 def _byte_letters() -> str:

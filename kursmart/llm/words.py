@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 WORD_BASE = 0x9E3779B97F4A7C15
 WINDOW_BASE = 0xD6E8FEB86659FD93
 
@@ -46,7 +46,9 @@ def row_slices(offsets: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[tuple[
         row = stop
 
 
-@lru_cache(maxsize=4)
+REMEMBERED_POWERS = 1 << 20
+
+
 def _powers(base: int, length: int) -> tuple[np.ndarray, np.ndarray]:
     """``base**i`` and its inverse modulo 2**64 for i below ``length``."""
     out = []
@@ -57,9 +59,14 @@ def _powers(base: int, length: int) -> tuple[np.ndarray, np.ndarray]:
     return out[0], out[1]
 
 
+_usual_powers = lru_cache(maxsize=2)(_powers)
+
+
 def powers(base: int, length: int) -> tuple[np.ndarray, np.ndarray]:
-    size = max(1 << 16, 1 << max(0, length - 1).bit_length())
-    up, down = _powers(base, size)
+    """As ``_powers``, kept in memory for the lengths that slices usually have."""
+    if length > REMEMBERED_POWERS:
+        return _powers(base, length)
+    up, down = _usual_powers(base, REMEMBERED_POWERS)
     return up[:length], down[:length]
 
 
@@ -90,13 +97,15 @@ def span_hashes(data: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.nda
     return mix((total[last + 1] - total[first]) * down[first])
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of every word, and the index of each text's first word (one more at the end).
+def lower_case(data: np.ndarray) -> np.ndarray:
+    """The bytes with A-Z as a-z; all others stay."""
+    return _LOWER[data]
+
 
-    ``lower`` makes A-Z equal to a-z.
-    """
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word, and the index of each text's first word (one more at the end)."""
     first, last = word_spans(data, offsets)
-    return span_hashes(_LOWER[data] if lower else data, first, last), np.searchsorted(first, offsets, side="left")
+    return span_hashes(data, first, last), np.searchsorted(first, offsets, side="left")
 
 
 def rolling_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
