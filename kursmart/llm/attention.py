@@ -78,19 +78,23 @@ class AttentionModel:
         back = np.arange(WINDOW)[:, None] - np.arange(WINDOW)
         return np.where(back >= 0, self.distance[np.maximum(back, 0)], np.float32(-1e9)).astype(np.float32)
 
-    def tables(self) -> tuple[np.ndarray, np.ndarray]:
-        """A row per id with what it asks for, offers, passes on and is: one layer needs no more than look-ups."""
-        scale = np.float32(self.embedding.shape[1] ** -0.5)
+    def tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A row per id, the attention mask and the output weights: one layer needs no more than look-ups.
+
+        A row holds what the id asks for, what it is (and 0), and what it passes on (and 1). The 1
+        adds up the attention weights, and after their division it takes the offsets of the output.
+        """
+        asks = self.embedding @ (self.query @ self.key.T * np.float32(self.embedding.shape[1] ** -0.5))
         one = np.ones((len(self.embedding), 1), np.float32)
-        parts = [self.embedding @ self.query * scale, self.embedding @ self.key, self.embedding @ self.value, one, self.embedding]
-        return np.concatenate(parts, axis=1), self._mask()
+        table = np.concatenate([asks, self.embedding, 0 * one, self.embedding @ self.value, one], axis=1)
+        return table, self._mask(), np.concatenate([self.output, self.offset[None]])
 
-    def score(self, ids: np.ndarray, bounds: np.ndarray, tables: tuple[np.ndarray, np.ndarray], batch: int = 64) -> np.ndarray:
+    def score(self, ids: np.ndarray, bounds: np.ndarray, tables: tuple[np.ndarray, ...], batch: int = 32) -> np.ndarray:
         """Natural log probability of each sequence after its first id."""
         total = np.zeros(len(bounds) - 1)
         if len(ids) < 2:
             return total
-        table, mask = tables
+        table, mask, output = tables
         size = self.embedding.shape[1]
         x, y, counted, owner = windows(ids, bounds)
         ones = np.ones(len(self.offset), np.float32)
@@ -100,10 +104,10 @@ class AttentionModel:
             weight = rows[:, :, :size] @ rows[:, :, size : 2 * size].transpose(0, 2, 1)
             weight += mask
             np.exp(weight, out=weight)
-            state = weight @ rows[:, :, 2 * size : 3 * size + 1]  # the last component adds up the weights
-            state = state[:, :, :-1] / state[:, :, -1:]
-            state += rows[:, :, 3 * size + 1 :]
-            logits = state[c] @ self.output + self.offset
+            state = weight @ rows[:, :, 2 * size + 1 :]
+            state /= state[:, :, -1:].copy()
+            state += rows[:, :, size : 2 * size + 1]
+            logits = state[c] @ output
             goal = b[c]
             hit = logits[np.arange(len(goal)), self.label[goal]]
             value = hit - np.log(np.exp(logits, out=logits) @ ones) + self.share[goal]

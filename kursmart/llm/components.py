@@ -13,6 +13,11 @@ def _state(edges: DataFrame) -> tuple:
     return tuple(row)
 
 
+def _pairs(rows: DataFrame, *columns: tuple[str, str]) -> DataFrame:
+    """Two or more pairs of columns of each row, one below the other; ``rows`` is computed once."""
+    return rows.select(F.inline(F.array(*(F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in columns))))
+
+
 def _with_lowest(pairs: DataFrame) -> DataFrame:
     """(node, other, low): each pair with the smallest node among ``node`` and its others."""
     lowest = pairs.groupBy("node").agg(F.min("other").alias("least"))
@@ -32,17 +37,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
     state = _state(edges)
     while state[0]:
-        both = edges.select(F.col("low").alias("node"), F.col("high").alias("other")).unionAll(
-            edges.select(F.col("high").alias("node"), F.col("low").alias("other"))
-        )
+        both = _pairs(edges, ("low", "high"), ("high", "low")).toDF("node", "other")
         large = _with_lowest(both).filter("other > node").select(F.col("other").alias("node"), F.col("low").alias("other")).distinct()
         small = _with_lowest(large)
-        edges = materialize(
-            small.select("low", F.col("other").alias("high"))
-            .unionAll(small.select("low", F.col("node").alias("high")))
-            .filter("low != high")
-            .distinct()
-        )
+        edges = materialize(_pairs(small, ("low", "other"), ("low", "node")).toDF("low", "high").filter("low != high").distinct())
         before, state = state, _state(edges)
         if state == before:
             break
