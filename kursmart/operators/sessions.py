@@ -140,8 +140,11 @@ def unmapped_mediums(web_sessions: DataFrame, traffic_mediums: DataFrame) -> Dat
     )
 
 
-def clean_sessions(latest: DataFrame, traffic_mediums: DataFrame) -> DataFrame:
-    """Cleans one-row-per-session data: mapped medium and channel group, even source/device/city."""
+def clean_sessions(latest: DataFrame, traffic_mediums: DataFrame, *more: str) -> DataFrame:
+    """Cleans one-row-per-session data: mapped medium and channel group, even source/device/city.
+
+    The columns named in ``more`` are carried along as they are.
+    """
     mapped = map_medium(latest, traffic_mediums)
     return mapped.select(
         "session_id",
@@ -157,6 +160,7 @@ def clean_sessions(latest: DataFrame, traffic_mediums: DataFrame) -> DataFrame:
         clean_category(F.col("city")).alias("city"),
         "model_id",
         "landing_path",
+        *more,
     )
 
 

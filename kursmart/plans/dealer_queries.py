@@ -368,7 +368,8 @@ def linear_attribution(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def markov_attribution(spark: SparkSession, folder: str) -> DataFrame:
-    return journeys.markov_attribution(spark, DealerData(spark, folder).report_mart)
+    data = DealerData(spark, folder)
+    return journeys.markov_attribution(spark, data.report_mart, data.raw.traffic_mediums)
 
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:

@@ -45,16 +45,23 @@ def run_rate_load(spark: SparkSession, result: rate_ops.LoadResult, out: str, re
     return _read_version(spark, f"{out}/rates", version)
 
 
+def stored_rates(data: DealerData, out: str) -> DataFrame:
+    """The rate table that a load continues from: the last one published under ``out``, else the raw table."""
+    spark = data.raw.currency_rates.sparkSession
+    if publish.published_versions(spark, f"{out}/rates"):
+        return publish.read_latest(spark, f"{out}/rates")
+    return data.raw.currency_rates
+
+
 def rates_backfill_job(spark: SparkSession, data: DealerData, out: str, start, end, codes: Sequence[str]) -> DataFrame:
     raw = data.raw
-    result = rate_ops.rates_backfill(raw.currency_rates, raw.rate_feed, start, end, codes)
+    result = rate_ops.rates_backfill(stored_rates(data, out), raw.rate_feed, start, end, codes)
     report = rate_ops.load_report(spark, raw.rate_feed, start, end, codes)
     return run_rate_load(spark, result, out, report)
 
 
 def rates_daily_update_job(spark: SparkSession, data: DealerData, out: str, run_ts: str, codes: Sequence[str]) -> DataFrame:
-    raw = data.raw
-    result = rate_ops.rates_daily_update(raw.currency_rates, raw.rate_feed, run_ts, codes)
+    result = rate_ops.rates_daily_update(stored_rates(data, out), data.raw.rate_feed, run_ts, codes)
     return run_rate_load(spark, result, out)
 
 

@@ -109,11 +109,25 @@ def test_attribution_matches_brute_force(spark):
 def test_markov_attribution_shares_all_conversions(spark):
     rows = made_up_journeys(11)
     df = spark.createDataFrame(rows, MART_DDL)
-    out = journeys.markov_attribution(spark, df).collect()
+    out = journeys.markov_attribution(spark, df, df.select("medium")).collect()
     assert all(r.removal_effect >= -1e-12 for r in out)
     assert sum(r.attributed_conversions for r in out) == pytest.approx(sum(1 for r in rows if r[4]))
 
 
+def test_markov_attribution_of_a_hand_worked_chain(spark):
+    def visit(session, client, hour, medium, converted):
+        return (session, client, dt.datetime(2020, 5, 1, hour), medium, converted, int(converted), None)
+
+    # two labels that the lookup lacks share one state; start leads to cpc (2) and that state (1)
+    rows = [visit(1, 1, 8, "cpc", False), visit(2, 1, 9, "typo", True), visit(3, 2, 8, "cpc", False), visit(4, 3, 8, "tpyo", True)]
+    lookup = spark.createDataFrame([("cpc",), ("email",)], "medium string")
+    out = {r.medium: r for r in journeys.markov_attribution(spark, spark.createDataFrame(rows, MART_DDL), lookup).collect()}
+    assert out.keys() == {"cpc", "(other)"}
+    # conversion probability is 2/3; without cpc 1/3, without the other state 0
+    assert out["cpc"].removal_effect == pytest.approx(0.5) and out["(other)"].removal_effect == pytest.approx(1)
+    assert out["cpc"].attributed_conversions == pytest.approx(2 / 3)
+
+
 def test_mart_report_levels(mart_rows):
     data, rows = mart_rows
     out = reports.mart_report(data.mart, ["medium", "brand"], totals=True).collect()
