@@ -193,6 +193,14 @@ def test_model_learns_from_context():
     assert model.score(ids, bounds, model.tables()).sum() / 2396 > -0.5
 
 
+def test_later_ids_are_predicted_from_enough_before_them():
+    from kursmart.llm.attention import classes_of, windows as cut
+
+    counted = cut(np.arange(1000), np.array([0, 1000]))[2]
+    assert counted.shape[1] == 64 and counted[1:].argmax(axis=1).min() >= 16
+    assert classes_of(np.random.default_rng(1).integers(0, 2000, 40_000), 2000)[0].max() >= 128 + 95
+
+
 def test_quality_measures(spark, docs, nothing):
     def measure(text):
         w, seen, covered = words(text), defaultdict(list), set()
