@@ -12,6 +12,8 @@ from dataclasses import dataclass
 import numpy as np
 
 WINDOW, CONTEXT = 64, 16  # a window's positions, and how many of them repeat the window before
+SINGLE = 128  # so many of the most frequent ids are classes of their own
+NEIGHBOUR_CELLS = 2 * (SINGLE + 1)  # of each id
 
 
 def windows(ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -32,24 +34,38 @@ def windows(ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return ids[place], ids[place + 1], counted, owner
 
 
-def classes_of(ids: np.ndarray, vocabulary: int, single: int = 128, groups: int = 96) -> tuple[np.ndarray, np.ndarray]:
-    """The class of each id, and the log share of each id within its class, from a sample of running ids."""
-    rng = np.random.default_rng(3)
-    counts = np.bincount(ids, minlength=vocabulary)
+def frequent_columns(counts: np.ndarray, single: int = SINGLE) -> np.ndarray:
+    """The rank of each of the ``single`` most frequent ids, and ``single`` for all others."""
     frequent = np.argsort(-counts, kind="stable")[:single]
-    column = np.full(vocabulary, single)
+    column = np.full(len(counts), single)
     column[frequent] = np.arange(len(frequent))
+    return column
+
+
+def neighbour_keys(ids: np.ndarray, bounds: np.ndarray, column: np.ndarray, single: int = SINGLE) -> np.ndarray:
+    """For each id and each id next to it in its sequence: the cell of a table with a row per id.
+
+    A row has the columns of the ids before it, then those of the ids after it.
+    """
     width = single + 1
-    label = np.full(vocabulary, single + groups)  # ids that the sample hardly holds share one class
-    known = np.flatnonzero(counts >= 3)
-    known = known[~np.isin(known, frequent)]
-    row = np.full(vocabulary, len(known))
-    row[known] = np.arange(len(known))
-    near = np.bincount(row[ids[1:]] * 2 * width + column[ids[:-1]], minlength=(len(known) + 1) * 2 * width)
-    near += np.bincount(row[ids[:-1]] * 2 * width + width + column[ids[1:]], minlength=len(near))
-    near = near.reshape(len(known) + 1, 2 * width)[:-1]
+    inside = np.ones(max(len(ids) - 1, 0), dtype=bool)
+    inside[bounds[1:-1] - 1] = False
+    left, right = ids[:-1][inside], ids[1:][inside]
+    return np.concatenate([right * 2 * width + column[left], left * 2 * width + width + column[right]])
+
+
+def group_ids(counts: np.ndarray, near: np.ndarray, single: int = SINGLE, groups: int = 96) -> tuple[np.ndarray, np.ndarray]:
+    """The class of each id, and the log share of each id within its class.
+
+    ``counts`` says how often each id occurs, ``near`` how often in each cell of ``neighbour_keys``.
+    """
+    rng = np.random.default_rng(3)
+    column = frequent_columns(counts, single)
+    label = np.full(len(counts), single + groups)  # ids that hardly occur share one class
+    known = np.flatnonzero((counts >= 3) & (column == single))
     if len(known) > groups:
-        points = np.sqrt(near / near.sum(axis=1, keepdims=True)).astype(np.float32)
+        points = near.reshape(len(counts), -1)[known].astype(np.float32)
+        points = np.sqrt(points / np.maximum(points.sum(axis=1, keepdims=True), 1))
         centres = points[rng.choice(len(points), groups, replace=False)]
         for _ in range(10):
             own = (points @ centres.T).argmax(axis=1)
@@ -57,11 +73,18 @@ def classes_of(ids: np.ndarray, vocabulary: int, single: int = 128, groups: int
                 centres[g] = points[own == g].mean(axis=0)
             centres /= np.sqrt((centres**2).sum(axis=1, keepdims=True)) + 1e-9
         label[known] = single + own
-    label[frequent] = np.arange(len(frequent))
+    label[column < single] = column[column < single]
     smooth = counts + 0.05
     return label, np.log(smooth / np.bincount(label, smooth)[label]).astype(np.float32)
 
 
+def classes_of(ids: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
+    """``group_ids`` for one sequence of ids in memory."""
+    counts = np.bincount(ids, minlength=vocabulary)
+    keys = neighbour_keys(ids, np.array([0, len(ids)]), frequent_columns(counts))
+    return group_ids(counts, np.bincount(keys, minlength=vocabulary * NEIGHBOUR_CELLS))
+
+
 @dataclass
 class AttentionModel:
     embedding: np.ndarray
@@ -74,6 +97,20 @@ class AttentionModel:
     label: np.ndarray
     share: np.ndarray
 
+    def weight_rows(self) -> np.ndarray:
+        """All weights as rows as wide as an embedding; the row of an id's embedding has the id's number."""
+        size = self.embedding.shape[1]
+        ends = [np.pad(v, (0, -len(v) % size)).reshape(-1, size) for v in (self.offset, self.distance)]
+        return np.concatenate([self.embedding, self.query, self.key, self.value, self.output.T, *ends])
+
+    def with_weight_rows(self, rows: np.ndarray) -> AttentionModel:
+        """A model with these weights and the classes of this one."""
+        size = self.embedding.shape[1]
+        lengths = [len(self.embedding), size, size, size, len(self.offset), -(-len(self.offset) // size)]
+        e, q, k, v, output, offset, distance = np.split(rows.astype(np.float32), np.cumsum(lengths))
+        last = distance.ravel()[: len(self.distance)].copy(), output.T.copy(), offset.ravel()[: len(self.offset)].copy()
+        return AttentionModel(e.copy(), q.copy(), k.copy(), v.copy(), *last, self.label, self.share)
+
     def _mask(self) -> np.ndarray:
         back = np.arange(WINDOW)[:, None] - np.arange(WINDOW)
         return np.where(back >= 0, self.distance[np.maximum(back, 0)], np.float32(-1e9)).astype(np.float32)
@@ -115,23 +152,42 @@ class AttentionModel:
         return total
 
 
-def train(ids: np.ndarray, bounds: np.ndarray, vocabulary: int, size: int = 24, passes: int = 3, batch: int = 64, rate: float = 0.05) -> AttentionModel:
-    """Fits all weights to sequences of ids by stochastic gradient descent with per-weight steps."""
+NAMES = ["embedding", "query", "key", "value", "distance", "output", "offset"]
+
+
+def begin(vocabulary: int, classes: tuple[np.ndarray, np.ndarray], size: int = 24) -> tuple[AttentionModel, dict[str, np.ndarray]]:
+    """A model with random weights for the classes and shares of ``group_ids``, and the record of its steps."""
     rng = np.random.default_rng(17)
-    label, share = classes_of(ids, vocabulary) if len(ids) > 1 else (np.zeros(vocabulary, np.int64), np.full(vocabulary, -np.log(vocabulary), np.float32))
-    classes = int(label.max()) + 1
+    label, share = classes
+    n = int(label.max()) + 1
     draw = lambda *shape: rng.normal(0, 0.3, shape).astype(np.float32)
     m = AttentionModel(
-        draw(vocabulary, size), draw(size, size), draw(size, size), draw(size, size), np.zeros(WINDOW, np.float32), draw(size, classes), np.zeros(classes, np.float32), label, share
+        draw(vocabulary, size), draw(size, size), draw(size, size), draw(size, size), np.zeros(WINDOW, np.float32), draw(size, n), np.zeros(n, np.float32), label, share
     )
+    return m, {name: np.full_like(getattr(m, name), 1e-6) for name in NAMES}
+
+
+def train(ids: np.ndarray, bounds: np.ndarray, vocabulary: int, passes: int = 3) -> AttentionModel:
+    """A model fitted to sequences of ids in memory, which also give the classes."""
+    few = np.zeros(vocabulary, np.int64), np.full(vocabulary, -np.log(vocabulary), np.float32)
+    m, seen = begin(vocabulary, classes_of(ids, vocabulary) if len(ids) > 1 else few)
+    fit(m, seen, ids, bounds, range(passes))
+    return m
+
+
+def fit(m: AttentionModel, seen: dict[str, np.ndarray], ids: np.ndarray, bounds: np.ndarray, turns: range, batch: int = 64, rate: float = 0.05) -> None:
+    """Moves all weights towards sequences of ids by stochastic gradient descent with per-weight steps.
+
+    Each turn goes once over the sequences; later turns take smaller steps.
+    """
     if len(ids) < 2:
-        return m
+        return
+    rng = np.random.default_rng(17)
+    size, label = m.embedding.shape[1], m.label
     x, y, counted, _ = windows(ids, bounds)
-    names = ["embedding", "query", "key", "value", "distance", "output", "offset"]
-    seen = {n: np.full_like(getattr(m, n), 1e-6) for n in names}
     back = np.arange(WINDOW)[:, None] - np.arange(WINDOW)
     scale = np.float32(size**-0.5)
-    for turn in range(passes):
+    for turn in turns:
         order = rng.permutation(len(x))
         for at in range(0, len(order), batch):
             rows = order[at : at + batch]
@@ -170,6 +226,3 @@ def train(ids: np.ndarray, bounds: np.ndarray, vocabulary: int, size: int = 24,
                 getattr(m, n)[...] -= step * 0.3 * g / np.sqrt(seen[n] + 1e-12)
             seen["embedding"][used] += d_rows**2
             m.embedding[used] -= step * 5 * d_rows / np.sqrt(seen["embedding"][used])
-    for n in names:
-        setattr(m, n, getattr(m, n).astype(np.float32))
-    return m

@@ -1,7 +1,8 @@
 """Language-model scores of whole documents: self-attention over subwords beside a word-count base.
 
-The attention model is fitted to a bounded sample of spans. The base counts every word of the
-training documents in Spark; documents then meet those counts in two ways: the most frequent words,
+Both learn from all training documents in Spark. The attention model takes its id classes and shares
+from counts over all of them; its weights start from a small sample and then move with every text,
+summed over the tasks. The base counts every word; documents then meet those counts in two ways: the most frequent words,
 a table of bounded size, are looked up where the text is read, and only the other words are joined.
 """
 
@@ -12,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kursmart.llm.attention import AttentionModel, train
+from kursmart.llm.attention import NEIGHBOUR_CELLS, AttentionModel, begin, fit, frequent_columns, group_ids, neighbour_keys
 from kursmart.llm.subwords import subword_encoder
 from kursmart.llm.words import lower_case, row_slices, text_buffer, word_hashes
 from kursmart.session import materialize
@@ -31,19 +32,94 @@ def _sequences(encoder, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarr
     return out, np.append(first, len(out))
 
 
-def learn_model(rows: DataFrame, tokenizer_path: str, sample: int = 4000, span_chars: int = 1500) -> AttentionModel:
-    """Fits the model to one span of ``span_chars`` characters from each of at most ``sample`` rows (id long, text).
+def _id_slices(batches, tokenizer_path: str):
+    """The sequences of ids of Arrow batches (text), a slice of texts at a time."""
+    encoder = subword_encoder(tokenizer_path)
+    for batch in batches:
+        data, offsets = text_buffer(batch.column(0))
+        for a, b in row_slices(offsets):
+            yield _sequences(encoder, lower_case(data[offsets[a] : offsets[b]]), offsets[a : b + 1] - offsets[a])
+
+
+def _occurrences(texts: DataFrame, tokenizer_path: str, keys_of, size: int) -> np.ndarray:
+    """How often each key below ``size`` occurs in what ``keys_of`` makes of the ids of all texts."""
+
+    def count(batches):
+        total = np.zeros(size, np.int64)
+        for ids, bounds in _id_slices(batches, tokenizer_path):
+            found, n = np.unique(keys_of(ids, bounds), return_counts=True)
+            total[found] += n
+        found = np.flatnonzero(total)
+        for at in range(0, len(found), 1 << 18):
+            keys = found[at : at + (1 << 18)]
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(total[keys])], ["key", "n"])
+
+    summed = texts.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).toArrow()
+    out = np.zeros(size, np.int64)
+    out[summed["key"].to_numpy()] = summed["n"].to_numpy()
+    return out
 
-    The rows with the smallest hashed ids are taken, each from a place that depends on its id.
+
+def _moved(model: AttentionModel, seen: dict[str, np.ndarray], texts: DataFrame, tokenizer_path: str, turn: int) -> AttentionModel:
+    """The model after every task has fitted it to its texts.
+
+    A weight moves by the mean of its moves in the tasks, each counting as often as it was used there.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast((model, seen))
+    size = model.embedding.shape[1]
+    names = [f"w{i}" for i in range(size)]
+
+    def moves(batches):
+        start, steps = shared.value
+        before = start.weight_rows()
+        own, steps = start.with_weight_rows(before), {k: v.copy() for k, v in steps.items()}
+        uses = np.zeros(len(before), np.int64)
+        for ids, bounds in _id_slices(batches, tokenizer_path):
+            fit(own, steps, ids, bounds, range(turn, turn + 1))
+            uses[: len(own.embedding)] += np.bincount(ids, minlength=len(own.embedding))
+            uses[len(own.embedding) :] += len(ids)
+        row = np.flatnonzero(uses)
+        change = (own.weight_rows()[row].astype(np.float64) - before[row]) * uses[row, None]
+        yield pa.RecordBatch.from_arrays([pa.array(row), pa.array(uses[row]), *map(pa.array, change.T.copy())], ["row", "n", *names])
+
+    schema = ", ".join(["row long", "n long", *(f"{n} double" for n in names)])
+    summed = texts.select("text").mapInArrow(moves, schema).groupBy("row").agg(*(F.sum(n).alias(n) for n in ["n", *names])).toArrow()
+    rows = model.weight_rows().astype(np.float64)
+    rows[summed["row"].to_numpy()] += np.stack([summed[n].to_numpy() for n in names], axis=1) / summed["n"].to_numpy()[:, None]
+    shared.unpersist()
+    return model.with_weight_rows(rows)
+
+
+def learn_model(rows: DataFrame, tokenizer_path: str, sample: int = 4000, span_chars: int = 1500, rounds: int = 4) -> AttentionModel:
+    """Fits the model to the texts of all rows (id long, text).
+
+    Classes and shares of ids come from counts over all texts. The weights start from one span of
+    ``span_chars`` characters from each of at most ``sample`` rows: those with the smallest hashed
+    ids, each from a place that depends on its id. Then every text is used whole in one of
+    ``rounds`` rounds, between which the tasks share what they learned. How rows are spread over
+    tasks therefore has a small influence on the weights.
     """
-    chosen = rows.filter("text is not null").select("id").orderBy(F.xxhash64("id"), "id").limit(sample)
+    texts = rows.filter("text is not null")
+    encoder = subword_encoder(tokenizer_path)
+    vocabulary = encoder.tokenizer.get_vocab_size()
+    counts = _occurrences(texts, tokenizer_path, lambda ids, bounds: ids, vocabulary)
+    column = frequent_columns(counts)
+    near = _occurrences(texts, tokenizer_path, lambda ids, bounds: neighbour_keys(ids, bounds, column), vocabulary * NEIGHBOUR_CELLS)
+    model, seen = begin(vocabulary, group_ids(counts, near))
+    del near
+    chosen = texts.select("id").orderBy(F.xxhash64("id"), "id").limit(sample)
     room = F.greatest(F.length("text") - span_chars, F.lit(0)) + 1
-    begin = (F.pmod(F.xxhash64("id", F.lit("span")), room) + 1).cast("int")
-    spans = rows.join(chosen, "id").select("id", F.substring("text", begin, F.lit(span_chars)).alias("span")).collect()
+    first = (F.pmod(F.xxhash64("id", F.lit("span")), room) + 1).cast("int")
+    spans = texts.join(chosen, "id").select("id", F.substring("text", first, F.lit(span_chars)).alias("span")).collect()
+    if not spans:
+        return model
     spans.sort(key=lambda r: (r.id is None, r.id, r.span or ""))
-    encoder = subword_encoder(tokenizer_path)
     data, offsets = text_buffer(pa.array([r.span for r in spans], pa.string()))
-    return train(*_sequences(encoder, lower_case(data), offsets), encoder.tokenizer.get_vocab_size())
+    fit(model, seen, *_sequences(encoder, lower_case(data), offsets), range(3))
+    for number in range(rounds):
+        part = texts.filter(F.pmod(F.xxhash64("id", F.lit("round")), F.lit(rounds)) == number)
+        model = _moved(model, seen, part, tokenizer_path, 3 + number)
+    return model
 
 
 def word_counts(rows: DataFrame, kept_words: int = 400_000) -> DataFrame:

@@ -201,6 +201,21 @@ def test_later_ids_are_predicted_from_enough_before_them():
     assert classes_of(np.random.default_rng(1).integers(0, 2000, 40_000), 2000)[0].max() >= 128 + 95
 
 
+def test_model_learns_from_texts_outside_its_first_sample(spark):
+    from kursmart.llm.attention import begin
+    from kursmart.llm.language_model import learn_model
+
+    path = queries.word_tokenizer_path()
+    rows = spark.createDataFrame([(i, made_up(200, i)) for i in range(12)], "id long, text string").repartition(3)
+    model = learn_model(rows, path, sample=1)
+    tokenizer = Tokenizer.from_file(path)
+    counts = Counter(t for i in range(12) for t in tokenizer.encode(made_up(200, i), add_special_tokens=False).ids)
+    fresh = begin(tokenizer.get_vocab_size(), (model.label, model.share))[0].embedding
+    assert all((model.embedding[t] != fresh[t]).any() for t in counts)
+    frequent = [t for t, _ in counts.most_common(100)]
+    assert len({model.label[t] for t in frequent}) == 100
+
+
 def test_quality_measures(spark, docs, nothing):
     def measure(text):
         w, seen, covered = words(text), defaultdict(list), set()
