@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kursmart.llm.license_notices import NOTICES, SHORT_NAMES
 from kursmart.llm.words import text_buffer
 
 # bytes that belong to words: 0-9, a-z (A-Z as a-z) and everything outside ASCII
@@ -70,6 +71,36 @@ STATEMENTS = [
     (3, 0.7, r"{tag} (?:{version})(?: only| or later)"),
 ]
 
+# how texts state a license by its short name; {name} is filled in
+SHORT_STATEMENTS = [
+    (8, 1.0, r"(?:under|subject to|covered by) (?:the )?(?:terms of )?(?:the )?{name}(?: licen[sc]e)?(?: only| or later| or newer| or any later version)?"),
+    (5, 0.9, r"licen[sc]e (?:is |type |name )?(?:the )?{name}(?: only| or later)?"),
+    (4, 0.8, r"{name} licen[sc](?:es?|ed|ing)"),
+]
+
+# a short name occurs only in texts with one of these
+SHORT_KEYWORDS = {label: (label.encode(),) for label in SHORT_NAMES} | {
+    "gpl": (b" gpl",),
+    "lgpl": (b"lgpl", b"lesser gpl", b"library gpl"),
+    "agpl": (b"agpl", b"affero gpl"),
+    "fdl": (b"fdl",),
+    "apache": (b"apache", b" asl", b" al2"),
+    "boost": (b"boost", b" bsl"),
+    "python": (b"psf",),
+}
+
+# names joined to their version leave no doubt, wherever they stand
+JOINED_VERSIONS = {
+    "gpl": r"gplv?[123](?: 0)?",
+    "lgpl": r"lgplv?[23](?: [01])?",
+    "agpl": r"agplv?[13](?: 0)?",
+    "mpl": r"mplv?[12](?: [01])?",
+    "epl": r"eplv[12](?: 0)?",
+    "eupl": r"euplv1(?: [012])?",
+    "cddl": r"cddlv1(?: [01])?",
+    "apache": r"apachev2(?: 0)?",
+}
+
 # sentences from the licenses' own texts and notices of ownership
 PASSAGES = [
     ("mit", 9, 1.0, "hereby granted", r"permission is hereby granted free of charge to any person obtaining a copy"),
@@ -85,7 +116,7 @@ PASSAGES = [
 ]
 
 # no statement of a license matches a text without one of these
-STATEMENT_KEYWORDS = (b"licen", b" under ", b"spdx", b" only ", b" later ")
+STATEMENT_KEYWORDS = (b"licen", b" under ", b"subject to", b"covered by", b"spdx", b" only ", b" later ")
 
 
 @dataclass(frozen=True)
@@ -99,7 +130,7 @@ class Rule:
 
 @lru_cache(maxsize=1)
 def signature_rules() -> tuple[tuple[Rule, ...], tuple[Rule, ...]]:
-    """The license names in each form of statement, and the passages."""
+    """The license names in each form of statement, and the passages and notices."""
     whole = lambda pattern: re.compile(rb"(?<= )" + pattern.encode() + rb"(?= )")
     statements = []
     for label, (keywords, name, versions, tag) in LICENSES.items():
@@ -110,7 +141,16 @@ def signature_rules() -> tuple[tuple[Rule, ...], tuple[Rule, ...]]:
                     continue
             pattern = whole(form.format(name=name, version=versions, tag=tag))
             statements.append(Rule(label, priority, weight, tuple(k.encode() for k in keywords.split("|")), pattern))
+    for label, name in SHORT_NAMES.items():
+        for priority, weight, form in SHORT_STATEMENTS:
+            statements.append(Rule(label, priority, weight, SHORT_KEYWORDS[label], whole(form.format(name=name))))
     passages = [Rule(label, priority, weight, (keyword.encode(),), whole(p)) for label, priority, weight, keyword, p in PASSAGES]
+    for label, name in JOINED_VERSIONS.items():
+        passages.append(Rule(label, 3, 0.7, (f" {label}".encode(),), whole(name)))
+    for label, notices in NOTICES.items():
+        for notice in filter(str.strip, notices.split("\n")):
+            words = b" ".join(notice.encode().translate(WORD_BYTES).split())
+            passages.append(Rule(label, 9, 1.0, (words,), whole(words.decode())))
     return tuple(statements), tuple(passages)
 
 
