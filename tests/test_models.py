@@ -44,19 +44,35 @@ def test_journey_transitions_match_loops(spark):
     assert got == dict(want)
 
 
-def test_rate_forecast_is_the_least_squares_line(spark):
+def test_rate_forecast_is_the_weighted_least_squares_line(spark):
     days = [dt.date(2020, 1, 1) + dt.timedelta(days=i) for i in range(40) if i % 6 != 3]
     rows = [(d, "USD", 1, Decimal(str(round(60 + 0.1 * i + (0.3 if i % 2 else -0.2), 4))), None) for i, d in enumerate(days)]
     rates = spark.createDataFrame(rows, "rate_date date, currency_code string, nominal int, rate_value decimal(12,4), update_timestamp timestamp_ntz")
-    got = {r.horizon: r.unit_rate_forecast for r in forecasting.rate_forecast(rates, horizon_days=3, fit_days=30).collect()}
+    got = {r.horizon: r.unit_rate_forecast for r in forecasting.rate_forecast(rates, horizon_days=3, half_life_days=10).collect()}
     last = max(days)
-    fit = [(d, float(r[3])) for d, r in zip(days, rows) if (last - d).days < 30]
+    fit = [(d, float(r[3])) for d, r in zip(days, rows)]
     x = np.array([(d - dt.date(1970, 1, 1)).days for d, _ in fit], dtype=float)
-    slope, intercept = np.polyfit(x, np.array([v for _, v in fit]), 1)
+    slope, intercept = np.polyfit(x, np.array([v for _, v in fit]), 1, w=np.sqrt(0.5 ** ((x.max() - x) / 10)))
     for h in (1, 2, 3):
         assert got[h] == pytest.approx(intercept + slope * ((last - dt.date(1970, 1, 1)).days + h), rel=1e-9)
 
 
+def test_demand_forecast_uses_all_weeks_and_no_late_deal_moves_it(spark):
+    monday = dt.date(2020, 1, 6)
+    sold = [(monday + dt.timedelta(weeks=i), 10 + i) for i in range(40)]
+    sessions = spark.createDataFrame([("s", 1), ("t", 2)], "session_id string, model_id int")
+
+    def forecast(late):
+        deals = spark.createDataFrame([("s", d, n) for d, n in sold] + late, "session_id string, deal_date date, quantity int")
+        return {(r.model_id, r.week_start): r.units_forecast for r in forecasting.model_demand_forecast(sessions, deals).collect()}
+
+    want = {(1, monday + dt.timedelta(weeks=i)): pytest.approx(10 + i) for i in range(40, 44)}
+    assert forecast([]) == want
+    got = forecast([("t", dt.date(2031, 1, 1), 1)])
+    assert {k: v for k, v in got.items() if k[0] == 1} == want
+    assert len(got) == 8
+
+
 def test_demand_forecast_is_never_negative_and_covers_every_model(spark):
     data = DealerData(spark, scale_folder("sf0.01"))
     out = forecasting.model_demand_forecast(data.latest_sessions, data.deals)
