@@ -18,13 +18,15 @@ from kursmart.llm.substring_dedup import remove_repeated_passages
 from kursmart.session import work_dir
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
-LEAST_SHARE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents of which at least half the words belong to one known language; ``lang`` becomes that language."""
+    """Documents with a known language, mixed ones included; ``lang`` becomes the one with the most words.
+
+    Rows without an id go: the stages tell documents apart by their ids.
+    """
     model = learn_languages(docs.select(F.col("doc_id").alias("id"), "text", "lang"))
-    found = identify_languages(docs, model).filter((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_SHARE))
+    found = identify_languages(docs, model).filter(F.col("lang_pred") != UNDETERMINED)
     kept = docs.drop("lang").join(found.withColumnRenamed("lang_pred", "lang").dropDuplicates(["doc_id"]), "doc_id")
     return kept.select(*COLUMNS)
 
