@@ -14,6 +14,7 @@ from kursmart.llm.mixture import mix_sources
 from kursmart.llm.nearest import nearest_neighbours
 from kursmart.llm.packing import pack_documents
 from kursmart.llm.quality_rules import judge_documents
+from kursmart.llm.similar_vectors import similar_vector_groups
 from kursmart.llm.simhash_dedup import near_duplicate_groups
 from kursmart.llm.substring_dedup import remove_repeated_passages
 from kursmart.llm.web_archive import read_archives, write_archives
@@ -107,3 +108,8 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors, by inner product, of every twentieth embedding."""
     return nearest_neighbours(_table(spark, folder, "embeddings"), "id % 20 = 0").select("query_id", "rank", "vec_id", "score")
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """How many embeddings each one is linked to by a cosine of 0.9, and whether it is kept for its group."""
+    return similar_vector_groups(_table(spark, folder, "embeddings"), cosine=0.9)
