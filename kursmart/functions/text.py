@@ -64,9 +64,12 @@ def xml_declared_charset(binary: Column) -> Column:
 def decode_xml_document(binary: Column) -> Column:
     """Text of an XML document decoded by the charset its prolog declares (windows-1251 or UTF-8).
 
-    UTF-8 is the default of XML, so a document without a declaration is read as UTF-8. Bytes that
-    are not valid UTF-8 never fail the job; they surface as replacement characters.
+    UTF-8 is the default of XML, so a document without a declaration is read as UTF-8. A byte-order mark
+    before the prolog is dropped. Bytes that are not valid UTF-8 never fail the job; they surface as
+    replacement characters.
     """
+    marked = F.substring(binary, 1, 3) == F.lit(bytes.fromhex("EFBBBF"))
+    binary = F.when(marked, F.substring(binary, 4, 2**31 - 1)).otherwise(binary)
     charset = xml_declared_charset(binary)
     return F.when(charset.isin("windows-1251", "cp1251", "cp-1251", "x-cp1251"), decode_cp1251(binary)).otherwise(
         binary.cast("string")

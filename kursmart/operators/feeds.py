@@ -31,6 +31,9 @@ XML_OPTIONS = {
     "ignoreSurroundingSpaces": "false",
 }
 
+# A number outside strings, and what stands between it and the one before.
+_JSON_NUMBER = r"""\G((?:[^"0-9\-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+\-]*+)"""
+
 _VARIANT_INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
@@ -45,18 +48,30 @@ def feed_payloads(rate_feed: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------------------------- XML
 
 
+# What an XML document may hold beside tags and text: comments, processing instructions other than
+# the declaration, and literal sections. The latter count as text.
+_XML_ASIDES = r"(?s)<!--.*?-->|<\?(?![xX][mM][lL]\s).*?\?>"
+_XML_LITERALS = r"(?s)<!\[CDATA\[.*?\]\]>"
+_QUOTED = r""""[^"]*+"|'[^']*+'"""
+_XML_PROLOG = rf"""^\s*(?:<\?xml\s[^>]*>)?\s*(?:<!DOCTYPE(?:[^\["'>]++|{_QUOTED})*+(?:\[(?:[^\]"']++|{_QUOTED})*+\]\s*)?>)?"""
+_XML_TAG = rf"""<(?:[^<>"']++|{_QUOTED})*+>"""
+
+
 def _has_single_root(payload: Column) -> Column:
     """Whether a document consists of one element, with no text or element after its end.
 
-    The parser stops at the end of the first element, so the document is parsed once more as the
-    content of an outer element, where everything beside the root shows up as a further member.
+    The parser stops at the end of the first element, so the tags are counted as well: the first one
+    opened must be closed by the last one. It expects a document whose first element is well-formed.
     """
-    content = F.regexp_replace(payload, r"(?s)^\s*(<\?xml.*?\?>)?\s*(<!DOCTYPE[^>]*>)?", "")
-    outer = F.from_xml(F.concat(F.lit("<w>"), content, F.lit("</w>")), "variant")
-    members = F.try_variant_get(outer, "$", "map<string,variant>")
-    root = F.get(F.map_values(members), F.lit(0))
-    single = (F.size(members) == 1) & (F.get(F.map_keys(members), F.lit(0)) != "_VALUE")
-    return F.coalesce(single & ~F.coalesce(F.schema_of_variant(root).startswith("ARRAY"), F.lit(False)), F.lit(False))
+    content = F.regexp_replace(F.regexp_replace(payload, _XML_ASIDES, ""), _XML_LITERALS, "text")
+    content = F.regexp_replace(content, _XML_PROLOG, "")
+    tags = F.regexp_extract_all(content, F.lit(_XML_TAG), F.lit(0))
+
+    def step(depth: Column, tag: Column) -> Column:  # -1: the root has ended, -2: and something followed
+        after = F.when(tag.startswith("</"), depth - 1).when(tag.endswith("/>"), depth).otherwise(depth + 1)
+        return F.when(depth < 0, F.lit(-2)).when(after == 0, F.lit(-1)).otherwise(after)
+
+    return F.regexp_like(content, F.lit(r"(?s)^\s*<.*>\s*$")) & (F.aggregate(tags, F.lit(0), step) == -1)
 
 
 def xml_documents(payloads: DataFrame) -> DataFrame:
@@ -169,10 +184,13 @@ def json_documents(payloads: DataFrame, codes: Sequence[str] = DEFAULT_CODES) ->
     ``from_json`` gives each member's text exactly (a number as written, a string's content);
     ``try_parse_json`` gives its JSON type, which tells the integer 1 from 1.0 and from "1".
     """
-    text = F.from_json(F.col("payload"), _json_schema(codes), {"mode": "PERMISSIVE"})
-    # as the only item of a list, since the parser passes over what follows a value
-    items = F.try_parse_json(F.concat(F.lit("["), F.col("payload"), F.lit("]")))
-    variant = F.when(F.try_variant_get(items, "$[1]", "variant").isNull(), F.try_variant_get(items, "$[0]", "variant"))
+    # numbers become strings first, since the parser would write 73.70 as 73.7
+    text = F.from_json(F.regexp_replace("payload", _JSON_NUMBER, '$1"$2"'), _json_schema(codes), {"mode": "PERMISSIVE"})
+    # The parser passes over what follows a value. In a list, a last item that no payload can hold shows
+    # that the payload is one value and was read to its end.
+    end = F.md5(F.col("payload").cast("binary"))
+    items = F.try_parse_json(F.concat(F.lit("["), F.col("payload"), F.lit(',"'), end, F.lit('"]')))
+    variant = F.when(F.try_variant_get(items, "$[1]", "string") == end, F.try_variant_get(items, "$[0]", "variant"))
 
     def member(code: str) -> Column:
         path = f"$.Valute.{code}"

@@ -29,6 +29,44 @@ def test_text_after_the_end_makes_a_document_malformed(spark):
     assert got == {1: None, 2: "malformed", 3: "malformed", 4: "malformed", 5: None, 6: None, 11: None, 12: "malformed", 13: "malformed", 14: None, 15: "malformed", 16: "malformed"}
 
 
+def test_no_document_stops_the_job_and_each_gets_its_reason(spark):
+    prolog = '<?xml version="1.0" encoding="UTF-8"?>'
+    accepted = [
+        f"\ufeff{prolog}<R>{ENTRY}</R>",  # a byte-order mark
+        f'{prolog}<!DOCTYPE R [<!ELEMENT R ANY><!ENTITY a "x]>y">]><R>{ENTRY}</R>',
+        f"<R>{ENTRY}<R>inner</R></R>",
+        f"<R>{ENTRY}</R><!-- <R></R> --><?note x?>",
+        f"<R a='>'>{ENTRY}<![CDATA[</R><R>]]></R>",
+        f"<R>it's > {ENTRY}</R>",
+        f"<R>{ENTRY * 3000}</R>",
+        "<R/>",
+    ]
+    malformed = [
+        f"{prolog}<R>{ENTRY}</R>{prolog}<R>{ENTRY}</R>",  # two documents in one file
+        f"<R>{ENTRY}</R></w><w>",
+        f"<R>{ENTRY}</R><![CDATA[ ]]>",
+        f"<R>{ENTRY}</R>{prolog}",
+        f"<R>{ENTRY}</R>&amp;",
+        f"<R>{ENTRY}</R><!-- open",
+        f"<!-- first -->{prolog}<R>{ENTRY}</R>",
+        "<R/><R/>",
+        f"<R>{ENTRY}",
+        "plain",
+        "",
+    ]
+    docs = dict(enumerate(accepted + malformed))
+    json = {101: SNAPSHOT + "] junk", 102: SNAPSHOT + ',"x"] junk', 103: SNAPSHOT.replace("67", "067"), 104: SNAPSHOT.replace("67", "67.1.2")}
+    got = {r.ingest_seq: r.reason for r in feeds.feed_quarantine(feed_frame(spark, docs, json)).collect()}
+    assert [got[i] for i in range(len(accepted))] == [None] * len(accepted)
+    assert {got[i] for i in [*range(len(accepted), len(docs)), *json]} == {"malformed"}
+
+
+def test_numbers_of_a_snapshot_stay_as_written(spark):
+    text = SNAPSHOT.replace('"Value":67', '"Name":"a \\" 12: -3.10 {","Value": 73.70').replace(":74", ":-1.50E1").replace('"Valute":{', '"Valute":{"036":{"Value":5},')
+    rows = feeds.json_rates_extract(feeds.feed_payloads(feed_frame(spark, {}, {1: text}))).collect()
+    assert {(r.currency_code, r.raw_nominal, r.raw_value) for r in rows} == {("USD", "1", "73.70"), ("EUR", "1", "-1.50E1")}
+
+
 def test_charset_is_found_behind_a_long_prolog(spark):
     text = f'<?xml version="1.0" {" " * 500}encoding="windows-1251"?><R>Доллар</R>'
     row = spark.createDataFrame([(bytearray(text.encode("cp1251")),)], "body binary").select(decode_xml_document(F.col("body"))).first()
