@@ -169,6 +169,20 @@ def sessions_clean_load(web_sessions: DataFrame, traffic_mediums: DataFrame) ->
     return clean_sessions(latest_sessions(web_sessions), traffic_mediums)
 
 
+def normalize_places_and_sources(clean: DataFrame, label_spellings: DataFrame) -> DataFrame:
+    """Clean sessions with one source and one city label per real name.
+
+    ``ё`` is written ``е`` first; then the spelling lookup of that column, if it lists the result, gives
+    the label to report. Other labels keep the result of the first step.
+    """
+    out = clean
+    for field in ("source", "city"):
+        spellings = label_spellings.filter(F.col("field") == field).groupBy(F.col("raw_label").alias("_raw")).agg(F.min("label").alias("_label"))
+        plain = out.withColumn(field, F.translate(field, "ё", "е"))
+        out = plain.join(spellings, F.col(field) == F.col("_raw"), "left").withColumn(field, F.coalesce("_label", field)).drop("_raw", "_label")
+    return out.select(*clean.columns)
+
+
 def session_reexport_changes(web_sessions: DataFrame) -> DataFrame:
     """Sessions exported more than once and the columns that differ between first and latest export."""
     others = [c for c in web_sessions.columns if c not in ("session_id", "loaded_at")]

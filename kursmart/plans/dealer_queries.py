@@ -20,6 +20,7 @@ from kursmart.operators import quality
 from kursmart.operators import rate_analytics as ra
 from kursmart.operators import rates as rate_ops
 from kursmart.operators import reports
+from kursmart.operators import restatement
 from kursmart.operators import sessions as session_ops
 from kursmart.plans import jobs
 from kursmart.plans.context import DealerData
@@ -334,6 +335,12 @@ def null_profile(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def month_close_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """How far late sessions and deals move the figures of months that were already closed."""
+    data = DealerData(spark, folder)
+    return restatement.month_close_restatement(data.raw.web_sessions, data.deals, data.raw.car_models, data.rates_history)
+
+
 def mart_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     data = DealerData(spark, folder)
     return quality.mart_reconcile(data.raw.web_sessions, data.mart, data.deals)
@@ -367,6 +374,17 @@ def linear_attribution(spark: SparkSession, folder: str) -> DataFrame:
     return journeys.linear_attribution(DealerData(spark, folder).report_mart)
 
 
+def conversion_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Which sequences of traffic media lead to a purchase."""
+    return journeys.conversion_paths(DealerData(spark, folder).report_mart)
+
+
+def model_comparison_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Which car models visitors weigh against each other."""
+    data = DealerData(spark, folder)
+    return journeys.model_comparison_pairs(data.latest_sessions, data.raw.car_models)
+
+
 def markov_attribution(spark: SparkSession, folder: str) -> DataFrame:
     data = DealerData(spark, folder)
     return journeys.markov_attribution(spark, data.report_mart, data.raw.traffic_mediums)
@@ -392,6 +410,16 @@ def sales_mart_build(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.sales_mart_build_job(spark, DealerData(spark, folder), work_dir(spark, "sales_mart_build"))
 
 
+def session_source_normalization(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean sessions with one source and city label per real name."""
+    return jobs.session_labels_job(spark, DealerData(spark, folder), work_dir(spark, "session_labels"))
+
+
+def mart_reprice(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions whose exchange rate changed after the historical load, with revenue before and after."""
+    return jobs.mart_reprice_job(spark, DealerData(spark, folder), work_dir(spark, "mart_reprice"))
+
+
 def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     out = work_dir(spark, "dashboard_refresh")
     url = jdbc_source.embedded_derby_url(f"{out}/bi")

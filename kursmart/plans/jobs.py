@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kursmart.functions.dates import month_start
-from kursmart.operators import modeling, quality, reports
+from kursmart.operators import modeling, quality, reports, restatement
 from kursmart.operators import rates as rate_ops
-from kursmart.operators.mart import MART_COLUMNS, clean_models
-from kursmart.operators.sessions import CLEAN_COLUMNS
+from kursmart.operators.mart import MART_COLUMNS, clean_models, sales_mart
+from kursmart.operators.sessions import CLEAN_COLUMNS, normalize_places_and_sources
 from kursmart.plans import publish
 from kursmart.plans.context import DealerData
+from kursmart.session import materialize
 from kursmart.sources import jdbc
 
 
@@ -96,6 +97,30 @@ def sales_mart_build_job(spark: SparkSession, data: DealerData, out: str) -> Dat
     return _read_version(spark, f"{out}/mart", version).select(*MART_COLUMNS)
 
 
+def session_labels_job(spark: SparkSession, data: DealerData, out: str) -> DataFrame:
+    """Writes the clean sessions with one label per source and city, for reports that group by them."""
+    version = write_by_month(normalize_places_and_sources(data.clean_sessions, data.raw.label_spellings), f"{out}/sessions_labelled")
+    return _read_version(spark, f"{out}/sessions_labelled", version).select(*CLEAN_COLUMNS)
+
+
+def mart_reprice_job(spark: SparkSession, data: DealerData, out: str) -> DataFrame:
+    """Applies the year's daily snapshots to a mart priced from the historical load, and reports what changed.
+
+    The mart published under ``out`` is repriced; without one, it is built and published first. The repriced
+    mart becomes the next version, so readers see all new prices or none.
+    """
+    raw, root = data.raw, f"{out}/mart"
+    loaded = rate_ops.rates_backfill(raw.currency_rates, raw.rate_feed, rate_ops.HISTORY_START, rate_ops.HISTORY_END, rate_ops.MART_CODES)
+    old = materialize(loaded.rates)
+    new = rate_ops.rates_daily_update(old, raw.rate_feed, rate_ops.HISTORY_RUN_TS, rate_ops.MART_CODES).rates
+    changes = materialize(restatement.rate_changes(old, new))
+    if not publish.published_versions(spark, root):
+        write_by_month(sales_mart(data.clean_sessions, data.deals, raw.car_models, old), root)
+    mart = publish.read_latest(spark, root).select(*MART_COLUMNS)
+    write_by_month(restatement.reprice(mart, changes), root)
+    return restatement.repriced_sessions(mart, changes)
+
+
 # ----------------------------------------------------------------------------------- dashboards
 
 DASHBOARD_TABLES = {

@@ -13,6 +13,7 @@ RAW_TABLES = (
     "rate_feed",
     "car_models",
     "traffic_mediums",
+    "label_spellings",
     "currency_rates",
 )
 
@@ -51,6 +52,10 @@ class RawTables:
     def traffic_mediums(self) -> DataFrame:
         return self.read("traffic_mediums")
 
+    @cached_property
+    def label_spellings(self) -> DataFrame:
+        return self.read("label_spellings")
+
     @cached_property
     def currency_rates(self) -> DataFrame:
         return self.read("currency_rates")
