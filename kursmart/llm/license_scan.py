@@ -12,6 +12,7 @@ import re
 from dataclasses import dataclass
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -174,21 +175,24 @@ def scan(text: bytes) -> dict:
     """Word count, places of the base phrases, labels and score of one text."""
     words = text.translate(WORD_BYTES).split()
     line = b" " + b" ".join(words) + b" "
+    spaces = np.flatnonzero(np.frombuffer(line, np.uint8) == 0x20)
+    words_before = lambda places: np.searchsorted(spaces, np.array(places, np.int64)).tolist()
     places, base = [], set()
     for phrase, label in BASE_PHRASES.items():
         at = line.find(f" {phrase} ".encode())
         while at >= 0:
-            places.append(line.count(b" ", 0, at))
+            places.append(at)
             base.add(label)
             at = line.find(f" {phrase} ".encode(), at + 1)
     found = detections(line)
+    rules = [rule for _, _, rule in found]
     return {
         "n_words": len(words),
-        "places": sorted(places),
+        "places": words_before(sorted(places)),
         "base_labels": sorted(base),
-        "labels": sorted(base | {rule.label for _, _, rule in found}),
-        "score": max([1.0 * bool(base), *(rule.weight for _, _, rule in found)]),
-        "spans": [(line.count(b" ", 0, a) - 1, line.count(b" ", 0, b), rule.label) for a, b, rule in found],
+        "labels": sorted(base | {rule.label for rule in rules}),
+        "score": max([1.0 * bool(base), *(rule.weight for rule in rules)]),
+        "spans": [(a - 1, b, rule.label) for a, b, rule in zip(words_before([a for a, _, _ in found]), words_before([b for _, b, _ in found]), rules)],
     }
 
 
