@@ -2,8 +2,9 @@
 
 Each source gets a target number of words. A document's expected number of copies is its source's
 target divided by its source's size; the whole part of it is certain, and for the rest documents
-are ranked by their random odds divided by the odds of their inclusion. The ranking is cut where
-the source's target is met, so the sample has a fixed size in words.
+are ranked by their random odds divided by the odds of their inclusion, which are higher for longer
+documents: whole long texts serve training better than many fragments. The ranking is cut where the
+source's target is met, so the sample has a fixed size in words.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from kursmart.session import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 RANK_BUCKETS = 1024
+PREFERENCE = 4.0  # the inclusion odds of a long document against an average one, and of that against a short one
 
 
 def numbered(rows: DataFrame, *order: Column) -> DataFrame:
@@ -31,16 +33,16 @@ def numbered(rows: DataFrame, *order: Column) -> DataFrame:
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...], share: float, most: int) -> DataFrame:
-    """(source, source_size, target) of a frame with the columns (source, size).
+    """(source, source_size, documents, target) of a frame with the columns (source, size).
 
     Sources in code-point order, null last, take ``weights`` in turn and divide ``share`` times all
     words by them. No target exceeds ``most`` times its source's size; what is above is divided
     again among the others.
     """
-    sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+    sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
     sources = numbered(sources, F.col("source").asc_nulls_last())
     weight = F.element_at(F.array(*map(F.lit, weights)), (F.pmod("place", F.lit(len(weights))) + 1).cast("int"))
-    sources = materialize(sources.select("source", "source_size", weight.alias("weight")))
+    sources = materialize(sources.select("source", "source_size", "documents", weight.alias("weight")))
     limit = F.col("source_size") * most
     total = sources.agg(F.sum("source_size")).first()[0] or 0
     level = 0.0  # words per unit of weight for sources below their limit
@@ -51,7 +53,7 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], share: float, mos
         if rise <= level:
             break
         level = rise
-    return sources.select("source", "source_size", F.least(F.col("weight") * F.lit(level), limit).cast("double").alias("target"))
+    return sources.select("source", "source_size", "documents", F.least(F.col("weight") * F.lit(level), limit).cast("double").alias("target"))
 
 
 def mix_sources(
@@ -80,12 +82,16 @@ def mix_sources(
     targets = source_targets(sizes, weights, share, most).withColumnRenamed("source", "its_source")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     random = (F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+    # Odds against those of an average document. The source's own odds are a common factor of the quotients
+    # compared, so they do not change the order; they decide where it is cut.
+    average = F.greatest(F.col("source_size") / F.col("documents"), F.lit(1.0))
+    inclusion = F.least(F.greatest(F.col("size") / average, F.lit(1 / PREFERENCE)), F.lit(PREFERENCE))
     rows = (
         sizes.join(targets, F.col("source").eqNullSafe(F.col("its_source")))
         .withColumn("certain", F.floor(rate))
         .withColumn("chance", rate - F.col("certain"))
-        .withColumn("odds", random / (1 - random) * (1 - F.col("chance")) / F.greatest("chance", F.lit(1e-12)))
-        .withColumn("bucket", F.floor(random * RANK_BUCKETS))  # in a source all chances are equal, so this follows the odds
+        .withColumn("odds", random / (1 - random) / inclusion)
+        .withColumn("bucket", F.floor(F.col("odds") / (1 + F.col("odds")) * RANK_BUCKETS))
     )
     # running totals in two steps: over a source's buckets, then within each bucket
     in_order = Window.partitionBy("its_source").orderBy("bucket")
