@@ -206,14 +206,16 @@ def test_model_learns_from_texts_outside_its_first_sample(spark):
     from kursmart.llm.language_model import learn_model
 
     path = queries.word_tokenizer_path()
-    rows = spark.createDataFrame([(i, made_up(200, i)) for i in range(12)], "id long, text string").repartition(3)
+    rng = random.Random(9)  # random letters, for many different ids
+    texts = [" ".join("".join(rng.choices("abcdefghijklmnop", k=rng.randint(1, 5))) for _ in range(300)) for _ in range(12)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id long, text string").repartition(3)
     model = learn_model(rows, path, sample=1)
     tokenizer = Tokenizer.from_file(path)
-    counts = Counter(t for i in range(12) for t in tokenizer.encode(made_up(200, i), add_special_tokens=False).ids)
+    counts = Counter(t for text in texts for t in tokenizer.encode(text, add_special_tokens=False).ids)
     fresh = begin(tokenizer.get_vocab_size(), (model.label, model.share))[0].embedding
     assert all((model.embedding[t] != fresh[t]).any() for t in counts)
     frequent = [t for t, _ in counts.most_common(100)]
-    assert len({model.label[t] for t in frequent}) == 100
+    assert len(frequent) == 100 and len({model.label[t] for t in frequent}) == 100
 
 
 def test_quality_measures(spark, docs, nothing):
@@ -248,6 +250,9 @@ def test_licenses(spark, docs, nothing):
     assert scan("Licensed under CC BY-NC 4.0.")["labels"] == ["cc-by-nc"]
     assert scan("SPDX-License-Identifier: Apache-2.0")["spans"] == [(0, 6, "apache")]
     assert scan("submit license")["labels"] == []
+    long = "MIT License, x " * 20_000 + "Apache License"
+    said = words(low(long).replace(",", " "))
+    assert scan(long)["places"] == [i for i, pair in enumerate(zip(said, said[1:])) if pair in {("mit", "license"), ("apache", "license")}]
     rows = license_scan.scan_licenses(docs).collect()
     assert len(rows) == len(TEXTS) and all(r.labels == [] and r.places == [] for r in rows)
     assert license_scan.scan_licenses(nothing).count() == 0
@@ -286,6 +291,14 @@ def test_mixture_meets_targets(spark, docs, nothing):
     assert mix_sources(docs).count() == len(TEXTS) and mix_sources(nothing).count() == 0
 
 
+def test_longer_documents_are_likelier_in_the_mix(spark):
+    rows = [(i, "w " * (10 if i % 2 else 100), "s") for i in range(4000)]
+    got = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), share=0.5).collect()
+    long, short = (sum(r.copies for r in got if r.size == size) for size in (100, 10))
+    assert abs(sum(r.copies * r.size for r in got) - got[0].target) <= 50
+    assert long > 2 * short > 0
+
+
 def simhash_by_hand(text: str | None) -> int:
     w = words(low(text))
     if not w:
