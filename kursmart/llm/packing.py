@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kursmart.llm.subwords import subword_encoder
-from kursmart.llm.words import row_slices, text_buffer
+from kursmart.llm.words import freeing, row_slices, text_buffer
 
 
 def difference(sizes: list[int], windows: int) -> list[tuple[int, tuple[int, ...]]]:
@@ -124,6 +124,6 @@ def pack_documents(
 
     return (
         docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-        .mapInArrow(rows, PACKED)
+        .mapInArrow(freeing(rows), PACKED)
         .withColumnRenamed("id", id_col)
     )

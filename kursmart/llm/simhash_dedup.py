@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kursmart.llm.components import connected_components
-from kursmart.llm.words import text_buffer
+from kursmart.llm.words import freeing, text_buffer
 from kursmart.session import materialize
 
 HASH_SEED = 42
@@ -53,7 +53,7 @@ def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
             values = [simhash(data[a:b].tobytes(), shingle) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.array(values, np.uint64).view(np.int64))], ["id", "fingerprint"])
 
-    return docs.select("id", "text").mapInArrow(rows, "id long, fingerprint long")
+    return docs.select("id", "text").mapInArrow(freeing(rows), "id long, fingerprint long")
 
 
 def _block_keys(max_bits: int, blocks: int) -> list:

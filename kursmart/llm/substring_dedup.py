@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kursmart.llm.words import rolling_hashes, rolling_minimum, row_slices, text_buffer, word_hashes
+from kursmart.llm.words import freeing, rolling_hashes, rolling_minimum, row_slices, text_buffer, word_hashes
 from kursmart.session import materialize
 
 BITMAP_ROW_BITS = 32768
@@ -52,7 +52,7 @@ def _anchors(docs: DataFrame, window: int, anchor: int) -> DataFrame:
                 new[1:] = (lowest[1:] != lowest[:-1]) | (ids[1:] != ids[:-1])
                 yield pa.RecordBatch.from_arrays([pa.array(lowest[new].view(np.int64)), pa.array(ids[new])], ["anchor", "id"])
 
-    return docs.mapInArrow(rows, "anchor long, id long")
+    return docs.mapInArrow(freeing(rows), "anchor long, id long")
 
 
 def _bitmap(values: DataFrame, bits: int) -> np.ndarray:
@@ -96,7 +96,7 @@ def repeated_windows(docs: DataFrame, window: int = 50, anchor: int = 16, filter
                 yield pa.RecordBatch.from_arrays([pa.array(own[first]), *lists], ["id", "hash", "start"])
 
     # kept as one row with two lists per document, which takes a third of the space of single windows
-    stored = materialize(docs.mapInArrow(rows, "id long, hash array<long>, start array<int>"))
+    stored = materialize(docs.mapInArrow(freeing(rows), "id long, hash array<long>, start array<int>"))
     hashes = stored.select("id", F.explode("hash").alias("hash"))
     # written out, so that the join reads both sides from shuffles of its own and can split a frequent hash
     firsts = materialize(
@@ -137,20 +137,16 @@ def remove_repeated_passages(
     repeats = materialize(repeated_windows(rows, window, anchor, filter_bits))
     bitmap = docs.sparkSession.sparkContext.broadcast(_bitmap(repeats.select("id"), filter_bits))
 
-    def split(wanted):
+    def choose(batches, wanted):
         """The rows that may have repeats, or the others, which need not be shuffled."""
-
-        def choose(batches):
-            for batch in batches:
-                ids = batch.column(0)
-                marked = _marked(bitmap.value, ids.fill_null(0).to_numpy()) & ids.is_valid().to_numpy(zero_copy_only=False)
-                yield batch.filter(pa.array(marked == wanted))
-
-        return rows.mapInArrow(choose, "id long, text string")
+        for batch in batches:
+            ids = batch.column(0)
+            marked = _marked(bitmap.value, ids.fill_null(0).to_numpy()) & ids.is_valid().to_numpy(zero_copy_only=False)
+            yield batch.filter(pa.array(marked == wanted))
 
     def keep(batches):
         for batch in batches:
-            texts, starts = batch.column(1), batch.column(2)
+            texts, starts = batch.column(1), batch.column(2) if batch.num_columns > 2 else pa.nulls(len(batch))
             data, offsets = text_buffer(texts)
             for a, b in row_slices(offsets, 8 << 20):
                 out = [
@@ -163,7 +159,8 @@ def remove_repeated_passages(
                     ["id", "kept_text", "n_words", "n_removed"],
                 )
 
-    joined = split(True).join(repeats, "id", "left").select("id", "text", "starts")
-    others = split(False).withColumn("starts", F.lit(None).cast("array<int>"))
     kept = "id long, kept_text string, n_words long, n_removed long"
-    return joined.mapInArrow(keep, kept).unionAll(others.mapInArrow(keep, kept)).withColumnRenamed("id", id_col)
+    marked = rows.mapInArrow(freeing(lambda batches: choose(batches, True)), "id long, text string")
+    joined = marked.join(repeats, "id", "left").select("id", "text", "starts").mapInArrow(freeing(keep), kept)
+    others = rows.mapInArrow(freeing(lambda batches: keep(choose(batches, False))), kept)
+    return joined.unionAll(others).withColumnRenamed("id", id_col)

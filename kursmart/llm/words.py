@@ -7,13 +7,34 @@ whatever the size of an Arrow batch.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import lru_cache
+import ctypes
+from collections.abc import Callable, Iterator
+from functools import lru_cache, wraps
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+
+def freeing(rows: Callable) -> Callable:
+    """A function for ``mapInArrow`` that returns its unused memory to the system when a task ends.
+
+    Spark keeps a Python process for later tasks, and a process keeps what it once allocated.
+    """
+
+    @wraps(rows)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            yield from rows(batches)
+        finally:
+            pa.default_memory_pool().release_unused()
+            trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # not every C library has it
+            if trim:
+                trim(0)
+
+    return run
+
+
 SLICE_BYTES = 1 << 19
 WORD_BASE = 0x9E3779B97F4A7C15
 WINDOW_BASE = 0xD6E8FEB86659FD93
