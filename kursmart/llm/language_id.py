@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kursmart.llm.words import row_slices, span_hashes, text_buffer, word_spans
+from kursmart.llm.words import freeing, row_slices, span_hashes, text_buffer, word_spans
 
 UNDETERMINED = "und"
 TRIGRAM_BITS = 16
@@ -218,7 +218,11 @@ def learn_languages(labelled: DataFrame, per_language: int = 500, span_chars: in
     """
     labelled = labelled.filter("text is not null and lang is not null")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    chosen = labelled.select("id", "lang").withColumn("place", F.row_number().over(order)).filter(F.col("place") <= per_language)
+    # Of a large language only the low hashes are ranked: four times as many rows as needed, whatever its size.
+    # The sizes are as many as the languages, all of which the model holds.
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("rows"))
+    low = F.xxhash64("id") / float(2**64) + 0.5 <= 4 * per_language / F.col("rows")
+    chosen = labelled.select("id", "lang").join(F.broadcast(sizes), "lang").filter(low).withColumn("place", F.row_number().over(order)).filter(F.col("place") <= per_language)
     room = F.greatest(F.length("text") - span_chars, F.lit(0)) + 1
     begin = (F.pmod(F.xxhash64("id", F.lit("span")), room) + 1).cast("int")
     rows = (
@@ -272,6 +276,6 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
     has_letter = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
     return (
         docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), has_letter.alias("lettered"))
-        .mapInArrow(rows, "id long, lang_pred string, score double")
+        .mapInArrow(freeing(rows), "id long, lang_pred string, score double")
         .withColumnRenamed("id", id_col)
     )
