@@ -434,14 +434,14 @@ def mart_db_export(spark: SparkSession, folder: str) -> DataFrame:
     out = work_dir(spark, "mart_db_export")
     url = jdbc_source.embedded_derby_url(out)
     mart = DealerData(spark, folder).mart
-    return jobs.export_and_read_back(spark, mart, url, "sales_mart", jobs.MART_SCHEMA, jdbc_source.DERBY_PROPERTIES)
+    return jobs.export_and_read_back(spark, mart, url, "sales_mart", jobs.MART_SCHEMA, jdbc_source.DERBY_PROPERTIES, "session_id")
 
 
 def rates_db_export(spark: SparkSession, folder: str) -> DataFrame:
     out = work_dir(spark, "rates_db_export")
     url = jdbc_source.embedded_derby_url(out)
     rates = DealerData(spark, folder).rates_history
-    return jobs.export_and_read_back(spark, rates, url, "currency_rates", jobs.RATE_SCHEMA, jdbc_source.DERBY_PROPERTIES)
+    return jobs.export_and_read_back(spark, rates, url, "currency_rates", jobs.RATE_SCHEMA, jdbc_source.DERBY_PROPERTIES, "rate_date")
 
 
 # ------------------------------------------------------------------------------------ forecasts, ML

@@ -233,11 +233,11 @@ RATE_SCHEMA = T.StructType(
 
 
 def export_and_read_back(
-    spark: SparkSession, df: DataFrame, url: str, table: str, schema: T.StructType, properties: dict | None = None
+    spark: SparkSession, df: DataFrame, url: str, table: str, schema: T.StructType, properties: dict | None = None, key: str | None = None
 ) -> DataFrame:
-    """Replaces the database table's content with ``df`` and returns what the database holds."""
+    """Replaces the database table's content with ``df`` and returns what the database holds, read by ranges of ``key``."""
     jdbc.jdbc_export(df, url, table, properties)
-    return jdbc.jdbc_read(spark, url, table, schema, properties)
+    return jdbc.jdbc_read(spark, url, table, schema, properties, key)
 
 
 # ------------------------------------------------------------------------------------ CSV exports
