@@ -64,6 +64,25 @@ def month_close_restatement(
     return months.join(found, "month", "left").select("month", *columns).fillna(0)
 
 
+def constant_currency_revenue(mart: DataFrame, rates: DataFrame) -> DataFrame:
+    """Monthly revenue per currency at each day's rate and at the currency's first rate; the gap is the rate's effect."""
+    first = rates.groupBy("currency_code").agg(F.min_by(F.struct("nominal", "rate_value"), "rate_date").alias("_first"))
+    base = F.col("currency_code") == BASE_CURRENCY
+    sold = mart.filter(F.col("converted") & F.col("session_date").isNotNull() & F.col("revenue_base").isNotNull())
+    sold = sold.join(first, "currency_code", "left").select(
+        month_start(F.col("session_date")).alias("month"), "currency_code", "units", "price", "revenue_base",
+        F.when(base, F.lit(1)).otherwise(F.col("_first.nominal")).alias("nominal"),
+        F.when(base, F.lit(1)).otherwise(F.col("_first.rate_value")).cast("decimal(12,4)").alias("rate_value"),
+    )
+    fixed = revenue_base(F.col("units"), F.col("price"), F.col("rate_value"), F.col("nominal"))
+    sums = sold.groupBy("month", "currency_code").agg(
+        F.sum("units").alias("units"),
+        F.sum("revenue_base").cast("decimal(28,2)").alias("revenue_base"),
+        F.sum(fixed).cast("decimal(28,2)").alias("revenue_fixed"),
+    )
+    return sums.withColumn("fx_effect", (F.col("revenue_base") - F.col("revenue_fixed")).cast("decimal(28,2)"))
+
+
 # ------------------------------------------------------------------------------------ revised rates
 
 

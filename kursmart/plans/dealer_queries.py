@@ -33,6 +33,8 @@ BACKFILL_END = "2020-02-29"
 FEED_CODES = ("USD", "EUR")
 FEED_URL = "http://www.cbr.ru/scripts/XML_daily.asp"
 DAILY_RUN_TS = "2021-01-01 00:00:00"
+MIDYEAR_RUN_TS = "2020-07-01 00:00:00"
+LATE_RUN_TS = "2021-03-01 00:00:00"
 
 
 # ------------------------------------------------------------------------------------------- feeds
@@ -67,6 +69,16 @@ def rates_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.rates_backfill_job(spark, DealerData(spark, folder), out, BACKFILL_START, BACKFILL_END, FEED_CODES)
 
 
+def rates_chained_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """A year of rate loads, each continuing from the table that the one before it published."""
+    data, out = DealerData(spark, folder), work_dir(spark, "rates_chained_loads")
+    first_half = F.col("landed_at") < F.lit(MIDYEAR_RUN_TS).cast("timestamp_ntz")
+    jobs.rates_backfill_job(spark, data, out, BACKFILL_START, BACKFILL_END, FEED_CODES)
+    jobs.rates_daily_update_job(spark, data, out, MIDYEAR_RUN_TS, FEED_CODES, first_half)
+    jobs.rates_daily_update_job(spark, data, out, LATE_RUN_TS, FEED_CODES, ~first_half)
+    return jobs.rates_backfill_job(spark, data, out, rate_ops.HISTORY_START, rate_ops.HISTORY_END, FEED_CODES)
+
+
 def feed_request_plan(spark: SparkSession, folder: str) -> DataFrame:
     """The days still without a rate after the historical load, each with the request that fetches it."""
     missing = rate_ops.dates_without_rates(spark, rates_backfill(spark, folder), BACKFILL_START, BACKFILL_END, FEED_CODES)
@@ -341,6 +353,12 @@ def month_close_restatement(spark: SparkSession, folder: str) -> DataFrame:
     return restatement.month_close_restatement(data.raw.web_sessions, data.deals, data.raw.car_models, data.rates_history)
 
 
+def constant_currency_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of the monthly revenue comes from exchange rates that moved since the year's first one."""
+    data = DealerData(spark, folder)
+    return restatement.constant_currency_revenue(data.mart, data.rates_history)
+
+
 def mart_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     data = DealerData(spark, folder)
     return quality.mart_reconcile(data.raw.web_sessions, data.mart, data.deals)

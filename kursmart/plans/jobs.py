@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -61,9 +61,12 @@ def rates_backfill_job(spark: SparkSession, data: DealerData, out: str, start, e
     return run_rate_load(spark, result, out, report)
 
 
-def rates_daily_update_job(spark: SparkSession, data: DealerData, out: str, run_ts: str, codes: Sequence[str]) -> DataFrame:
-    result = rate_ops.rates_daily_update(stored_rates(data, out), data.raw.rate_feed, run_ts, codes)
-    return run_rate_load(spark, result, out)
+def rates_daily_update_job(
+    spark: SparkSession, data: DealerData, out: str, run_ts: str, codes: Sequence[str], landed: Column | None = None
+) -> DataFrame:
+    """Applies the snapshots to the stored rates; ``landed`` may narrow them down to those of one run."""
+    feed = data.raw.rate_feed if landed is None else data.raw.rate_feed.filter(landed)
+    return run_rate_load(spark, rate_ops.rates_daily_update(stored_rates(data, out), feed, run_ts, codes), out)
 
 
 def rates_history_job(spark: SparkSession, data: DealerData, out: str) -> DataFrame:
