@@ -49,22 +49,27 @@ def latest_sessions(web_sessions: DataFrame, with_counts: bool = False) -> DataF
 
     Without counts it is ``row_number() = 1`` over the session, which Spark plans with a map-side
     group limit before the shuffle and which lets Catalyst prune the columns a job does not use.
-    With ``with_counts`` it is one hash aggregate that also gives ``n_versions`` (distinct export
-    times) and ``n_rows``.
+    With ``with_counts`` the rows also get ``n_versions`` (distinct export times) and ``n_rows``, which the
+    last row of each session has as its ranks.
     """
     if not with_counts:
         w = Window.partitionBy("session_id").orderBy(F.col("loaded_at").desc())
         return web_sessions.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
-    others = [c for c in web_sessions.columns if c != "session_id"]
-    return (
-        web_sessions.groupBy("session_id")
-        .agg(
-            F.max_by(F.struct(*others), F.col("loaded_at")).alias("_row"),
-            F.size(F.collect_set("loaded_at")).alias("n_versions"),
-            F.count(F.lit(1)).cast("int").alias("n_rows"),
-        )
-        .select("session_id", "_row.*", "n_versions", "n_rows")
+    return _last_exports(web_sessions).drop("_first")
+
+
+def _last_exports(web_sessions: DataFrame) -> DataFrame:
+    """The last exported row of each session with its ranks, and its first export as ``_first``: one shuffle, one sort."""
+    exports = Window.partitionBy("session_id").orderBy("loaded_at")
+    ranked = web_sessions.withColumns(
+        {
+            "n_versions": F.dense_rank().over(exports),
+            "n_rows": F.row_number().over(exports),
+            "_first": F.first(F.struct(*[c for c in web_sessions.columns if c != "session_id"])).over(exports),
+            "_more": F.lead(F.lit(True)).over(exports),
+        }
     )
+    return ranked.filter(F.col("_more").isNull()).drop("_more")
 
 
 def clean_missing(
@@ -186,24 +191,17 @@ def normalize_places_and_sources(clean: DataFrame, label_spellings: DataFrame) -
 def session_reexport_changes(web_sessions: DataFrame) -> DataFrame:
     """Sessions exported more than once and the columns that differ between first and latest export."""
     others = [c for c in web_sessions.columns if c not in ("session_id", "loaded_at")]
-    row = F.struct(*others)
-    per_session = web_sessions.groupBy("session_id").agg(
-        F.size(F.collect_set("loaded_at")).alias("n_versions"),
-        F.min("loaded_at").alias("first_loaded_at"),
-        F.max("loaded_at").alias("last_loaded_at"),
-        F.min_by(row, F.col("loaded_at")).alias("_first"),
-        F.max_by(row, F.col("loaded_at")).alias("_last"),
-    )
     changed = F.array_compact(
         F.array(
             *[
-                F.when(~F.col(f"_first.{c}").eqNullSafe(F.col(f"_last.{c}")), F.lit(c))
+                F.when(~F.col(f"_first.{c}").eqNullSafe(F.col(c)), F.lit(c))
                 for c in others
             ]
         )
     )
-    return per_session.filter(F.col("n_versions") >= 2).select(
-        "session_id", "n_versions", "first_loaded_at", "last_loaded_at", changed.alias("changed_columns")
+    return _last_exports(web_sessions).filter(F.col("n_versions") >= 2).select(
+        "session_id", "n_versions", F.col("_first.loaded_at").alias("first_loaded_at"), F.col("loaded_at").alias("last_loaded_at"),
+        changed.alias("changed_columns"),
     )
 
 
