@@ -76,3 +76,22 @@ def merge_upsert(target: DataFrame, source: DataFrame, run_ts: Column, keys: Seq
         F.when(in_s, F.col("_s_rate_value")).otherwise(F.col("rate_value")).alias("rate_value"),
         stamp.cast("timestamp_ntz").alias("update_timestamp"),
     )
+
+
+def table_changes(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """What turns ``old`` into ``new``: one row per key that is inserted, updated or deleted, with its new values.
+
+    Both hold one row per key. NULL against a value is a difference; text is compared exactly.
+    ``changed_columns`` names what differs in an updated row, in the order of ``new``.
+    """
+    columns = [c for c in new.columns if c != key]
+    sides = old.select(key, F.struct(*columns).alias("_old")).join(new.select(key, F.struct(*columns).alias("_new")), key, "full")
+    differing = F.array_compact(F.array(*[F.when(~F.col(f"_old.{c}").eqNullSafe(F.col(f"_new.{c}")), F.lit(c)) for c in columns]))
+    in_both = F.col("_old").isNotNull() & F.col("_new").isNotNull()
+    sides = sides.withColumn("changed_columns", F.when(in_both, differing).otherwise(F.array().cast("array<string>")))
+    change = (
+        F.when(F.col("_old").isNull(), F.lit("inserted"))
+        .when(F.col("_new").isNull(), F.lit("deleted"))
+        .when(F.size("changed_columns") > 0, F.lit("updated"))
+    )
+    return sides.withColumn("change", change).filter(F.col("change").isNotNull()).select(key, "_new.*", "change", "changed_columns")

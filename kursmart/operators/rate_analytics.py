@@ -63,6 +63,37 @@ def rate_jump_alerts(rates: DataFrame, threshold: float = 0.02) -> DataFrame:
     return changes.select("currency_code", "rate_date", "prev_rate_date", "change", direction.alias("direction"))
 
 
+def rate_jump_demand(mart: DataFrame, rates: DataFrame, threshold: float = 0.02, days: int = 7) -> DataFrame:
+    """Sessions and units of each jumping currency's models in the ``days`` days before and from the jump on.
+
+    ``relative_demand`` compares the change in sessions with that of models priced in the base currency; it is
+    NULL where a count to divide by is 0. Sessions are counted per day and currency before jumps look them up.
+    """
+    daily = mart.groupBy("session_date", F.col("currency_code").alias("priced_in")).agg(F.count(F.lit(1)).alias("sessions"), F.sum("units").alias("units"))
+    jumps = rate_jump_alerts(rates, threshold).select(
+        "currency_code", "rate_date", "change", F.explode(F.sequence(F.lit(-days), F.lit(days - 1))).alias("offset")
+    )
+    jumps = jumps.select("*", F.date_add("rate_date", F.col("offset")).alias("session_date"), F.explode(F.array("currency_code", F.lit(BASE_CURRENCY))).alias("priced_in"))
+    own, base = F.col("priced_in") == F.col("currency_code"), F.col("priced_in") == BASE_CURRENCY
+    before, after = F.col("offset") < 0, F.col("offset") >= 0
+
+    def total(column: str, counted: Column) -> Column:
+        return F.coalesce(F.sum(F.when(counted, F.col(column))), F.lit(0)).cast("bigint")
+
+    sums = jumps.join(daily, ["session_date", "priced_in"], "left").groupBy("currency_code", "rate_date").agg(
+        F.any_value("change").alias("change"),
+        total("sessions", own & before).alias("sessions_before"),
+        total("sessions", own & after).alias("sessions_after"),
+        total("units", own & before).alias("units_before"),
+        total("units", own & after).alias("units_after"),
+        total("sessions", base & before).alias("rub_sessions_before"),
+        total("sessions", base & after).alias("rub_sessions_after"),
+    )
+    growth = F.try_divide(F.col("sessions_after"), F.col("sessions_before"))
+    base_growth = F.try_divide(F.col("rub_sessions_after"), F.col("rub_sessions_before"))
+    return sums.withColumn("relative_demand", F.try_divide(growth, base_growth))
+
+
 def rate_moving_average(rates: DataFrame, days: int = 7) -> DataFrame:
     """Mean unit rate over the rows of the ``days`` calendar days ending on each rate date."""
     day_number = F.unix_date("rate_date")

@@ -22,6 +22,7 @@ from kursmart.operators import rates as rate_ops
 from kursmart.operators import reports
 from kursmart.operators import restatement
 from kursmart.operators import sessions as session_ops
+from kursmart.operators import visitors
 from kursmart.plans import jobs
 from kursmart.plans.context import DealerData
 from kursmart.session import work_dir
@@ -35,6 +36,8 @@ FEED_URL = "http://www.cbr.ru/scripts/XML_daily.asp"
 DAILY_RUN_TS = "2021-01-01 00:00:00"
 MIDYEAR_RUN_TS = "2020-07-01 00:00:00"
 LATE_RUN_TS = "2021-03-01 00:00:00"
+# Visitors last seen before this day are removed from the stored tables.
+VISITORS_SEEN_SINCE = "2020-07-01"
 
 
 # ------------------------------------------------------------------------------------------- feeds
@@ -268,6 +271,12 @@ def rate_jump_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return ra.rate_jump_alerts(DealerData(spark, folder).rates_history)
 
 
+def rate_jump_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether demand moves after the exchange rate of a car's price jumps."""
+    data = DealerData(spark, folder)
+    return ra.rate_jump_demand(data.mart, data.rates_history)
+
+
 def rate_pivot_daily(spark: SparkSession, folder: str) -> DataFrame:
     return ra.rate_pivot_daily(DealerData(spark, folder).rates_history)
 
@@ -403,6 +412,17 @@ def model_comparison_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return journeys.model_comparison_pairs(data.latest_sessions, data.raw.car_models)
 
 
+def model_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Which car models to show a visitor next."""
+    data = DealerData(spark, folder)
+    return journeys.model_recommendations(data.latest_sessions, data.raw.car_models)
+
+
+def client_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Which buyers to contact first: recency, frequency and value of their purchases."""
+    return visitors.client_rfm_scores(DealerData(spark, folder).mart)
+
+
 def markov_attribution(spark: SparkSession, folder: str) -> DataFrame:
     data = DealerData(spark, folder)
     return journeys.markov_attribution(spark, data.report_mart, data.raw.traffic_mediums)
@@ -433,6 +453,18 @@ def session_source_normalization(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.session_labels_job(spark, DealerData(spark, folder), work_dir(spark, "session_labels"))
 
 
+def session_gap_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean sessions with dates, devices and cities filled from what the table itself knows."""
+    return jobs.session_gap_repair_job(spark, DealerData(spark, folder), work_dir(spark, "session_gap_repair"))
+
+
+def visitor_data_expiry(spark: SparkSession, folder: str) -> DataFrame:
+    """Anonymous totals of the visitors that the stored tables no longer hold."""
+    data = DealerData(spark, folder)
+    tables = {"sessions": data.clean_sessions, "mart": data.mart, "deals": data.deals}
+    return jobs.visitor_data_expiry_job(spark, tables, work_dir(spark, "visitor_data_expiry"), VISITORS_SEEN_SINCE)
+
+
 def mart_reprice(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions whose exchange rate changed after the historical load, with revenue before and after."""
     return jobs.mart_reprice_job(spark, DealerData(spark, folder), work_dir(spark, "mart_reprice"))

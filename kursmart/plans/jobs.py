@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kursmart.functions.dates import month_start
-from kursmart.operators import modeling, quality, reports, restatement
+from kursmart.operators import modeling, quality, reports, restatement, visitors
 from kursmart.operators import rates as rate_ops
 from kursmart.operators.mart import MART_COLUMNS, clean_models, sales_mart
+from kursmart.operators.merge import table_changes
 from kursmart.operators.sessions import CLEAN_COLUMNS, normalize_places_and_sources
 from kursmart.plans import publish
 from kursmart.plans.context import DealerData
@@ -29,6 +30,16 @@ def _marker(spark: SparkSession, folder: str) -> None:
     fs.create(jvm.org.apache.hadoop.fs.Path(jpath, "_SUCCESS"), True).close()
 
 
+def _publish_together(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Writes the tables into one new version under ``root``, visible once all are complete, and reads them back."""
+    existing = publish.published_versions(spark, root)
+    folder = publish.version_path(root, (existing[-1] + 1) if existing else 1)
+    for name, df in tables.items():
+        df.write.mode("overwrite").parquet(f"{folder}/{name}")
+    _marker(spark, folder)
+    return {name: spark.read.parquet(f"{folder}/{name}") for name in tables}
+
+
 def _read_version(spark: SparkSession, root: str, version: int, name: str | None = None) -> DataFrame:
     path = publish.version_path(root, version)
     return spark.read.parquet(f"{path}/{name}" if name else path)
@@ -106,6 +117,41 @@ def session_labels_job(spark: SparkSession, data: DealerData, out: str) -> DataF
     return _read_version(spark, f"{out}/sessions_labelled", version).select(*CLEAN_COLUMNS)
 
 
+def session_gap_repair_job(spark: SparkSession, data: DealerData, out: str) -> DataFrame:
+    """Writes the clean sessions with their gaps filled, and which columns were filled."""
+    version = write_by_month(visitors.repair_gaps(data.clean_sessions), f"{out}/sessions_repaired")
+    return _read_version(spark, f"{out}/sessions_repaired", version).select(*CLEAN_COLUMNS, "filled_columns")
+
+
+def visitor_data_expiry_job(spark: SparkSession, tables: dict[str, DataFrame], out: str, before: str) -> DataFrame:
+    """Publishes ``sessions``, ``mart`` and ``deals`` without the visitors last seen before the day ``before``.
+
+    Their figures stay as ``expired_totals``, which is also returned; totals of an earlier run, given in
+    ``tables`` under that name, are added. All four appear together. ``out`` must be new: then no older version
+    beside the new one holds a removed visitor. The folder that the given tables came from still does, and is its
+    owner's to delete once readers have moved.
+    """
+    root = f"{out}/visitor_tables"
+    if publish.published_versions(spark, root):
+        raise ValueError(f"{root} holds older versions, in which expired visitors would remain; give a new folder")
+    sessions, mart = tables["sessions"], tables["mart"]
+    expired = visitors.expired_clients(sessions, before).persist()
+    try:
+        removed = sessions.join(expired, "client_id", "left_semi")
+        totals = visitors.anonymous_totals(mart.join(expired, "client_id", "left_semi"))
+        if "expired_totals" in tables:
+            totals = visitors.add_totals(tables["expired_totals"], totals)
+        written = _publish_together(spark, root, {
+            "sessions": sessions.join(expired, "client_id", "left_anti").select(*sessions.columns),
+            "mart": mart.join(expired, "client_id", "left_anti").select(*mart.columns),
+            "deals": visitors.without_sessions(tables["deals"], removed),
+            "expired_totals": totals,
+        })
+    finally:
+        expired.unpersist()
+    return written["expired_totals"]
+
+
 def mart_reprice_job(spark: SparkSession, data: DealerData, out: str) -> DataFrame:
     """Applies the year's daily snapshots to a mart priced from the historical load, and reports what changed.
 
@@ -178,13 +224,7 @@ def db_normalize_load_job(spark: SparkSession, data: DealerData, out: str) -> Da
         "deals": data.deals,
         "rates": data.rates_history,
     }
-    root = f"{out}/normalized"
-    existing = publish.published_versions(spark, root)
-    folder = publish.version_path(root, (existing[-1] + 1) if existing else 1)
-    for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{folder}/{name}")
-    _marker(spark, folder)
-    t = {name: spark.read.parquet(f"{folder}/{name}") for name in tables}
+    t = _publish_together(spark, f"{out}/normalized", tables)
     keys = {"sessions": ["session_id"], "mediums": ["medium_id"], "models": ["model_id"], "deals": ["deal_id"], "rates": ["rate_date", "currency_code"]}
     fks = {
         "sessions": [("model_id", "models", "model_id"), ("medium_id", "mediums", "medium_id")],
@@ -243,6 +283,23 @@ def export_and_read_back(
     return jdbc.jdbc_read(spark, url, table, schema, properties, key)
 
 
+def mart_db_sync_job(spark: SparkSession, mart: DataFrame, url: str, table: str, properties: dict | None = None) -> DataFrame:
+    """Turns the database's mart table into ``mart``, writing only sessions that changed since the last delivery.
+
+    Returns these sessions with what changed. The table is read back afterwards; the job fails if it differs.
+    """
+    def changes_left() -> DataFrame:
+        return table_changes(jdbc.jdbc_read(spark, url, table, MART_SCHEMA, properties, "session_id"), mart, "session_id")
+
+    mart = materialize(mart.select(*MART_COLUMNS))
+    changes = materialize(changes_left())
+    if not changes.isEmpty():
+        jdbc.jdbc_apply(changes, url, table, "session_id", properties)
+        if not changes_left().isEmpty():
+            raise RuntimeError(f"{table} differs from the mart after its delivery")
+    return changes.select("session_id", "change", "changed_columns")
+
+
 # ------------------------------------------------------------------------------------ CSV exports
 
 
