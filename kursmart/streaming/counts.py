@@ -1,94 +1,45 @@
-"""Running session and visitor counts that cost as much per batch as what the batch changes.
+"""Running session and visitor counts over landed session exports.
 
-The stream's state remembers, for every session, the group in which it was last counted, and for every
-visitor of a group, how many of its sessions are there. A newer export of a session takes it out of its old
-group and puts it into the new one; a visitor counts from its first session in a group to its last. Two
-streams follow each other: the first writes the moves of sessions, the second turns them into signed changes
-and adds these to the published counts.
+Each batch appends the few columns that count to a change log. After a run the counts are made anew from the
+newest version of every session, so a newer export takes its session out of the old group and late rows count
+like any other. All of it is Spark's own grouping, and no state grows in the stream's checkpoint.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from kursmart.operators.sessions import map_medium
 from kursmart.plans import publish
-from kursmart.streaming.upserts import landed_stream, run_available
-
-VERSION = "exported long, day string, medium string, client_id string"
-MOVES = "day string, medium string, client_id string, change long"
-CHANGES = "day string, medium string, sessions long, clients long"
-
-
-def _move(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """A session's latest version: +1 where it counts now and -1 where it counted before, if that differs."""
-    before = tuple(state.get) if state.exists else None
-    latest = before
-    for frame in frames:
-        for row in frame[["exported", "day", "medium", "client_id"]].itertuples(index=False, name=None):
-            if latest is None or row[0] > latest[0]:
-                latest = row
-    if latest != before:
-        state.update(latest)
-        if before is None or latest[1:] != before[1:]:
-            moves = [(*latest[1:], 1)] + ([(*before[1:], -1)] if before else [])
-            yield pd.DataFrame(moves, columns=["day", "medium", "client_id", "change"])
+from kursmart.streaming.upserts import append_batch, daily_session_counts, landed_stream, latest_rows, read_batches, run_available, stored_batches
 
 
-def _count_visitor(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """How a visitor's sessions in one group change the group's counts."""
-    before = state.get[0] if state.exists else 0
-    after = before + sum(int(frame["change"].sum()) for frame in frames)
-    if after != before:
-        state.update((after,))
-        yield pd.DataFrame([(key[0], key[1], after - before, int(after > 0) - int(before > 0))], columns=["day", "medium", "sessions", "clients"])
-
-
-def session_moves(sessions: DataFrame, traffic_mediums: DataFrame) -> DataFrame:
-    """From a stream of exported session rows: a row for each group that a session enters (1) or leaves (-1)."""
-    rows = map_medium(sessions, traffic_mediums).select(
-        "session_id",
-        F.unix_micros(F.col("loaded_at").cast("timestamp")).alias("exported"),
-        F.col("session_date").cast("string").alias("day"),
-        F.col("medium_clean").alias("medium"),
-        F.col("client_id").cast("string").alias("client_id"),
+def counted_columns(sessions: DataFrame, traffic_mediums: DataFrame) -> DataFrame:
+    """What decides where a session version counts, and which version is the newest."""
+    return map_medium(sessions, traffic_mediums).select(
+        "session_id", "loaded_at", "session_date", F.col("medium_clean").alias("medium"), "client_id"
     )
-    return rows.groupBy("session_id").applyInPandasWithState(_move, MOVES, VERSION, "append", GroupStateTimeout.NoTimeout)
-
-
-def count_changes(moves: DataFrame) -> DataFrame:
-    """From a stream of moves: signed changes of the counts (day, medium, sessions, clients)."""
-    visitors = moves.groupBy("day", "medium", "client_id")
-    return visitors.applyInPandasWithState(_count_visitor, CHANGES, "sessions long", "append", GroupStateTimeout.NoTimeout)
 
 
 def sessions_stream_daily_counts(
-    spark: SparkSession, landing: str, schema: T.StructType, traffic_mediums: DataFrame, out: str, checkpoint: str
+    spark: SparkSession, landing: str, schema: T.StructType, traffic_mediums: DataFrame, out: str, checkpoint: str, files_per_batch: int = 1
 ) -> StreamingQuery:
-    """Keeps exact sessions and visitors per session date and medium, one published version per run with changes.
+    """Keeps exact sessions and visitors per session date and medium, one published version per run with new rows.
 
-    A batch replayed after a failure finds its version committed and changes nothing.
+    A batch replayed after a failure finds itself committed and changes nothing; a run stopped before it
+    published its counts leaves that to the next one.
     """
-    root, moved = f"{out}/counts", f"{out}/moves"
-    moves = session_moves(landed_stream(spark, landing, schema), traffic_mediums)
-    written = moves.writeStream.queryName("session_moves").option("checkpointLocation", f"{checkpoint}/moves")
-    written.trigger(availableNow=True).start(moved, "parquet", "append").awaitTermination()
+    root, versions = f"{out}/counts", f"{out}/versions"
 
-    def apply(changes: DataFrame, batch_id: int) -> None:
-        if batch_id + 1 in publish.published_versions(spark, root):
-            return
-        changes = changes.select(F.col("day").cast("date").alias("session_date"), "medium", "sessions", "clients")
-        if publish.published_versions(spark, root):
-            changes = changes.unionByName(publish.read_latest(spark, root))
-        counts = changes.groupBy("session_date", "medium").agg(*(F.sum(c).alias(c) for c in ("sessions", "clients")))
-        publish.publish(counts.filter("sessions > 0").coalesce(1), root, version=batch_id + 1)
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        append_batch(counted_columns(batch, traffic_mediums), versions, batch_id)
 
-    changes = count_changes(spark.readStream.schema(MOVES).parquet(moved))
-    return run_available(changes, apply, f"{checkpoint}/counts", "sessions_stream_daily_counts")
+    query = run_available(landed_stream(spark, landing, schema, files_per_batch), apply, checkpoint, "sessions_stream_daily_counts")
+    stored = stored_batches(spark, versions)
+    if stored and stored[-1] + 1 not in publish.published_versions(spark, root):
+        latest = latest_rows(read_batches(spark, versions), "session_id", ["loaded_at"])
+        publish.publish(daily_session_counts(latest), root, version=stored[-1] + 1)
+    return query
