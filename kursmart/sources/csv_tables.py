@@ -70,6 +70,10 @@ def load_csv_table(spark: SparkSession, path: str, schema: T.StructType, out: st
     return good, bad
 
 
-def write_csv_table(df: DataFrame, path: str) -> None:
-    """Writes a table in the export format that :func:`read_csv_table` reads."""
-    df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+def write_csv_table(df: DataFrame, path: str, rows_per_file: int = 250_000) -> None:
+    """Writes a table in the export format that :func:`load_csv_table` reads.
+
+    Quoted values may hold line breaks, so one task has to read a file from its start to its end;
+    ``rows_per_file`` keeps the files small enough for that.
+    """
+    df.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).options(**WRITE_OPTIONS).csv(path)
