@@ -15,6 +15,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kursmart.session import materialize
+
 CATEGORICAL = ("medium", "channel_group", "source", "device", "city", "visit_bucket", "hour", "weekday", "has_query", "has_campaign")
 
 
@@ -42,13 +44,14 @@ def conversion_propensity(sessions: DataFrame, labels: DataFrame, split_date, re
     caller can measure quality on later outcomes.
     """
     split = dt.date.fromisoformat(str(split_date))
-    feats = session_features(sessions.filter(F.col("session_date").isNotNull())).join(
+    feats = materialize(session_features(sessions.filter(F.col("session_date").isNotNull())).join(
         labels.select("session_id", F.col("converted").cast("double").alias("label")), "session_id", "left"
-    ).fillna({"label": 0.0})
+    ).fillna({"label": 0.0}))  # read by every stage of the training and by the scoring
     train = feats.filter(F.col("session_date") < F.lit(split))
     score = feats.filter(F.col("session_date") >= F.lit(split))
-    stages = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep", stringOrderType="alphabetAsc") for c in CATEGORICAL]
-    stages.append(OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_oh" for c in CATEGORICAL], handleInvalid="keep"))
+    indexed = [f"{c}_ix" for c in CATEGORICAL]
+    stages = [StringIndexer(inputCols=list(CATEGORICAL), outputCols=indexed, handleInvalid="keep", stringOrderType="alphabetAsc")]
+    stages.append(OneHotEncoder(inputCols=indexed, outputCols=[f"{c}_oh" for c in CATEGORICAL], handleInvalid="keep"))
     stages.append(VectorAssembler(inputCols=[f"{c}_oh" for c in CATEGORICAL], outputCol="features"))
     stages.append(LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=50))
     model = Pipeline(stages=stages).fit(train)

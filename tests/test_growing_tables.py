@@ -16,6 +16,13 @@ from kursmart.streaming import upserts
 from tests.conftest import scale_folder
 
 
+def test_propensity_features_are_written_once(spark):
+    data = DealerData(spark, scale_folder("sf0.001"))
+    labels = session_sales_join(data.latest_sessions, data.deals)
+    scores, _ = propensity.conversion_propensity(data.clean_sessions, labels, "2020-11-01")
+    assert "Join" not in scores._jdf.queryExecution().executedPlan().toString()
+
+
 def test_csv_exports_are_cut_into_files(spark):
     folder = work_dir(spark, "csv-files")
     rows = spark.range(10).selectExpr("id AS model_id", "'a\nb' AS brand", "'' AS model_name", "'USD' AS currency_code", "CAST(1 AS DECIMAL(14,2)) AS price")
