@@ -16,6 +16,20 @@ from kursmart.streaming import upserts
 from tests.conftest import scale_folder
 
 
+def test_recommendations_by_matrix_equal_those_by_joins(spark):
+    rng = random.Random(4)
+    viewed = sorted({tuple(sorted(rng.sample(range(100, 130), rng.randint(1, 6)))) for _ in range(60)})
+    sets = spark.createDataFrame([(i, list(v)) for i, v in enumerate(viewed)], "set_id long, models array<long>")
+    # few different similarities, so that many scores are equal
+    alike = [(a, b, rng.choice([0, 250_000_000, 10**9])) for a in range(100, 130) for b in range(a + 1, 130) if rng.random() < 0.5]
+    pairs = spark.createDataFrame(alike, "model_a long, model_b long, similarity long")
+    models = sorted({m for v in viewed for m in v})
+    pairs = pairs.filter(pairs.model_a.isin(models) & pairs.model_b.isin(models))
+    found = lambda chosen: {r.set_id: sorted(map(tuple, r.chosen)) for r in chosen.collect() if r.chosen}
+    by_joins = found(journeys._best_by_pairs(sets, pairs, 3))
+    assert len(by_joins) > 50 and found(journeys._best_by_matrix(sets, pairs, models, 3)) == by_joins
+
+
 def test_propensity_features_are_written_once(spark):
     data = DealerData(spark, scale_folder("sf0.001"))
     labels = session_sales_join(data.latest_sessions, data.deals)
