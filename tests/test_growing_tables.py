@@ -44,3 +44,20 @@ def test_csv_exports_are_cut_into_files(spark):
     assert len(glob.glob(f"{folder.removeprefix('file:')}/csv/*.csv")) == 3
     good, bad = load_csv_table(spark, f"{folder}/csv", schemas.CAR_MODELS, f"{folder}/out")
     assert sorted(map(tuple, good.collect())) == sorted(map(tuple, rows.collect())) and bad.isEmpty()
+
+
+def test_a_session_batch_gives_only_its_own_mart_rows(spark, tmp_path):
+    raw, at = DealerData(spark, scale_folder("sf0.001")).raw, dt.datetime(2020, 3, 1)
+    made_up = {f.name: None for f in schemas.WEB_SESSIONS}
+    static = {"traffic_mediums": raw.traffic_mediums, "deals_legacy": raw.deals_legacy.limit(0), "car_models": raw.car_models, "rates": raw.currency_rates}
+    spark.createDataFrame([(7, 1, at, 2, None)], schemas.DEALS).coalesce(1).write.parquet(str(tmp_path / "deals"))
+    # the second export of session 1 is older than the first
+    for client, day in ((10, 2), (20, 1)):
+        row = made_up | {"session_id": 1, "client_id": client, "loaded_at": at + dt.timedelta(days=day)}
+        spark.createDataFrame([tuple(row.values())], schemas.WEB_SESSIONS).coalesce(1).write.mode("append").parquet(str(tmp_path / "sessions"))
+        upserts.mart_incremental_update(
+            spark, str(tmp_path / "sessions"), schemas.WEB_SESSIONS, str(tmp_path / "deals"), schemas.DEALS, static, str(tmp_path / "out"), str(tmp_path / "checkpoint")
+        )
+    written = spark.read.parquet(str(tmp_path / "out/mart_changes"))
+    assert {(r.client_id, r.loaded_at.day) for r in written.collect()} == {(10, 3), (20, 2)}
+    assert [(r.client_id, r.units) for r in upserts.read_mart(spark, str(tmp_path / "out")).collect()] == [(10, 2)]
