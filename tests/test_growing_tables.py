@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import glob
 import random
+import re
 
-from kursmart.operators import journeys, propensity
+from kursmart.operators import journeys, propensity, quality, restatement, visitors
 from kursmart.operators.mart import session_sales_join
+from kursmart.plans import jobs
 from kursmart.plans.context import DealerData
 from kursmart.session import work_dir
 from kursmart.sources import schemas
@@ -61,3 +63,10 @@ def test_a_session_batch_gives_only_its_own_mart_rows(spark, tmp_path):
     written = spark.read.parquet(str(tmp_path / "out/mart_changes"))
     assert {(r.client_id, r.loaded_at.day) for r in written.collect()} == {(10, 3), (20, 2)}
     assert [(r.client_id, r.units) for r in upserts.read_mart(spark, str(tmp_path / "out")).collect()] == [(10, 2)]
+
+
+def test_columns_are_profiled_without_unpivoting_the_table(spark):
+    rows = spark.createDataFrame([(1, " "), (1, None), (2, "a")], "id long, name string")
+    profile = quality.null_profile(rows, "made_up")
+    assert "Generate" not in profile._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in profile.collect()} == {("made_up", "id", 3, 0, None, 2), ("made_up", "name", 3, 1, 1, 2)}
