@@ -13,20 +13,24 @@ def _known_sessions(web_sessions: DataFrame, year: int) -> DataFrame:
     """Session versions that count in a figure: as known when their month closed, and as known today.
 
     A version holds from its export to the next one. It belongs to the month of its own date, so it can
-    count in one close only, and one window over the versions finds all closes of the year.
-    ``before`` is the day on which the month closed, NULL for today's figures.
+    count in one close only, and one window over the versions finds all closes of the year. ``closed`` and
+    ``final`` tell in which figures a version counts; no session has two versions in one of them.
     """
     versions = Window.partitionBy("session_id").orderBy("loaded_at")
-    close = F.add_months(month_start(F.col("session_date")), 1)
-    at_close = F.col("loaded_at") < close.cast("timestamp_ntz")
-    at_close &= F.col("_next").isNull() | (F.col("_next") >= close.cast("timestamp_ntz"))
-    states = F.array_compact(F.array(
-        F.when(at_close, F.struct(F.lit("closed").alias("state"), close.alias("before"))),
-        F.when(F.col("_next").isNull(), F.struct(F.lit("final").alias("state"), F.lit(None).cast("date").alias("before"))),
-    ))
+    close = F.add_months(month_start(F.col("session_date")), 1).cast("timestamp_ntz")
     rows = web_sessions.select("session_id", "session_date", "model_id", "loaded_at")
     rows = rows.withColumn("_next", F.lead("loaded_at").over(versions)).filter(F.year("session_date") == year)
-    return rows.select("session_id", "session_date", "model_id", F.inline(states))
+    final = F.col("_next").isNull()
+    at_close = (F.col("loaded_at") < close) & (final | (F.col("_next") >= close))
+    return rows.select("session_id", "session_date", "model_id", at_close.alias("closed"), final.alias("final")).filter("closed or final")
+
+
+def _units_at_closes(deals: DataFrame, year: int) -> DataFrame:
+    """Per session with deals: the units sold before each month's close, as an array, and all units."""
+    closes = [F.make_date(F.lit(year + month // 12), F.lit(month % 12 + 1), F.lit(1)) for month in range(1, 13)]
+    before = [F.sum(F.when(F.col("deal_date") < close, F.col("quantity"))) for close in closes]
+    sold = deals.filter(F.col("session_id").isNotNull())
+    return sold.groupBy("session_id").agg(F.array(*before).alias("_closed_units"), F.sum("quantity").alias("_final_units"))
 
 
 def month_close_restatement(
@@ -37,14 +41,12 @@ def month_close_restatement(
     At the close only session versions exported before it and deals dated before it were known; deals
     without a date count today only. Models and rates are today's on both sides.
     """
-    known = _known_sessions(web_sessions, year)
-    sold = deals.filter(F.col("session_id").isNotNull()).select(F.col("session_id").alias("_sold"), "deal_date", "quantity")
-    counts = (F.col("session_id") == F.col("_sold")) & (F.col("before").isNull() | (F.col("deal_date") < F.col("before")))
-    with_units = known.join(sold, counts, "left").groupBy("session_id", "state", "before").agg(
-        F.any_value("session_date").alias("session_date"),
-        F.any_value("model_id").alias("model_id"),
-        F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("units"),
-    )
+    known = _known_sessions(web_sessions, year).join(_units_at_closes(deals, year), "session_id", "left")
+    states = F.array_compact(F.array(
+        F.when(F.col("closed"), F.struct(F.lit("closed").alias("state"), F.get("_closed_units", F.month("session_date") - 1).alias("sold"))),
+        F.when(F.col("final"), F.struct(F.lit("final").alias("state"), F.col("_final_units").alias("sold"))),
+    ))
+    with_units = known.select("session_date", "model_id", F.inline(states)).withColumn("units", F.coalesce("sold", F.lit(0)).cast("bigint"))
     priced = attach_model_and_rate(with_units, car_models, rates)
     revenue = revenue_base(F.col("units"), F.col("price"), F.col("rate_value"), F.col("nominal"))
     priced = priced.select(month_start(F.col("session_date")).alias("month"), "state", (F.col("units") > 0).alias("converted"), revenue.alias("revenue"))

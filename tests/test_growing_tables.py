@@ -70,3 +70,9 @@ def test_columns_are_profiled_without_unpivoting_the_table(spark):
     profile = quality.null_profile(rows, "made_up")
     assert "Generate" not in profile._jdf.queryExecution().executedPlan().toString()
     assert {tuple(r) for r in profile.collect()} == {("made_up", "id", 3, 0, None, 2), ("made_up", "name", 3, 1, 1, 2)}
+
+
+def test_closed_months_are_counted_without_a_group_per_session(spark):
+    data = DealerData(spark, scale_folder("sf0.001"))
+    found = restatement.month_close_restatement(data.raw.web_sessions, data.deals, data.raw.car_models, data.rates_history)
+    assert not re.search(r"keys=\[session_id#\d+L?, ", found._jdf.queryExecution().executedPlan().toString())
