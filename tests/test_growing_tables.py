@@ -76,3 +76,10 @@ def test_closed_months_are_counted_without_a_group_per_session(spark):
     data = DealerData(spark, scale_folder("sf0.001"))
     found = restatement.month_close_restatement(data.raw.web_sessions, data.deals, data.raw.car_models, data.rates_history)
     assert not re.search(r"keys=\[session_id#\d+L?, ", found._jdf.queryExecution().executedPlan().toString())
+
+
+def test_days_after_the_last_purchase_get_no_credit(spark):
+    """Made-up sessions: visitor 1 buys on day 2 of 3, visitor 2 never."""
+    sessions = [(1, 1, False), (1, 1, False), (1, 2, True), (1, 3, False), (2, 1, False)]
+    timeline = spark.createDataFrame([(c, dt.date(2020, 1, d), sold) for c, d, sold in sessions], "client_id long, _day date, converted boolean")
+    assert {(r.client_id, r._day.day, r._n_before) for r in journeys._credited_days(timeline).collect()} == {(1, 1, 0), (1, 2, 2)}
