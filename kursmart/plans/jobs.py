@@ -130,25 +130,25 @@ def visitor_data_expiry_job(spark: SparkSession, tables: dict[str, DataFrame], o
     ``tables`` under that name, are added. All four appear together. ``out`` must be new: then no older version
     beside the new one holds a removed visitor. The folder that the given tables came from still does, and is its
     owner's to delete once readers have moved.
+
+    Visitors are looked up by narrow rows; the wide tables are then matched by ``session_id``, by which sessions and
+    deals are brought together anyway.
     """
     root = f"{out}/visitor_tables"
     if publish.published_versions(spark, root):
         raise ValueError(f"{root} holds older versions, in which expired visitors would remain; give a new folder")
     sessions, mart = tables["sessions"], tables["mart"]
-    expired = visitors.expired_clients(sessions, before).persist()
-    try:
-        removed = sessions.join(expired, "client_id", "left_semi")
-        totals = visitors.anonymous_totals(mart.join(expired, "client_id", "left_semi"))
-        if "expired_totals" in tables:
-            totals = visitors.add_totals(tables["expired_totals"], totals)
-        written = _publish_together(spark, root, {
-            "sessions": sessions.join(expired, "client_id", "left_anti").select(*sessions.columns),
-            "mart": mart.join(expired, "client_id", "left_anti").select(*mart.columns),
-            "deals": visitors.without_sessions(tables["deals"], removed),
-            "expired_totals": totals,
-        })
-    finally:
-        expired.unpersist()
+    visits = materialize(sessions.select("session_id", "client_id", "session_date"))
+    removed = materialize(visits.join(visitors.expired_clients(visits, before), "client_id", "left_semi").select("session_id"))
+    totals = visitors.anonymous_totals(mart.join(removed, "session_id", "left_semi"))
+    if "expired_totals" in tables:
+        totals = visitors.add_totals(tables["expired_totals"], totals)
+    written = _publish_together(spark, root, {
+        "sessions": sessions.join(removed, "session_id", "left_anti").select(*sessions.columns),
+        "mart": mart.join(removed, "session_id", "left_anti").select(*mart.columns),
+        "deals": visitors.without_sessions(tables["deals"], removed),
+        "expired_totals": totals,
+    })
     return written["expired_totals"]
 
 

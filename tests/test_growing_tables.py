@@ -83,3 +83,12 @@ def test_days_after_the_last_purchase_get_no_credit(spark):
     sessions = [(1, 1, False), (1, 1, False), (1, 2, True), (1, 3, False), (2, 1, False)]
     timeline = spark.createDataFrame([(c, dt.date(2020, 1, d), sold) for c, d, sold in sessions], "client_id long, _day date, converted boolean")
     assert {(r.client_id, r._day.day, r._n_before) for r in journeys._credited_days(timeline).collect()} == {(1, 1, 0), (1, 2, 2)}
+
+
+def test_expired_rows_are_matched_by_session(spark, monkeypatch):
+    data = DealerData(spark, scale_folder("sf0.001"))
+    published, publish = [], jobs._publish_together
+    monkeypatch.setattr(jobs, "_publish_together", lambda spark, root, tables: published.append(tables) or publish(spark, root, tables))
+    jobs.visitor_data_expiry_job(spark, {"sessions": data.clean_sessions, "mart": data.mart, "deals": data.deals}, work_dir(spark, "by-session"), "2020-07-01")
+    for name in ("sessions", "mart"):
+        assert "Join LeftAnti, (session_id#" in published[0][name]._jdf.queryExecution().optimizedPlan().toString()
