@@ -46,16 +46,30 @@ def repair_gaps(clean: DataFrame, columns: tuple[str, ...] = ("device", "city"))
     A missing date is taken from the start time. ``(not set)`` in ``columns`` takes the value of the same
     visitor's nearest earlier session that has one, else of the nearest later one. Sessions without a start
     time neither give nor take such values. A value that was set never changes.
+
+    Only visitors with such a gap are looked through, by the columns that this needs; rows without a gap stay
+    where they are. ``clean`` has one row per session.
     """
     rows = materialize(clean)
-    timed = _nearest_known(rows.filter(F.col("session_start").isNotNull()).withColumn("_day", F.to_date("session_start")), columns)
-    undated = F.when(F.col("session_date").isNull(), F.lit("session_date"))
-    filled = [F.when((F.col(c) == NOT_SET) & F.col(f"_{c}").isNotNull(), F.lit(c)) for c in columns]
-    timed = timed.withColumn("filled_columns", F.array_compact(F.array(undated, *filled))).withColumns(
-        {"session_date": F.coalesce("session_date", "_day"), **{c: F.coalesce(f"_{c}", c) for c in columns}}
+    gap = F.lit(False)
+    for c in columns:
+        gap |= F.col(c).eqNullSafe(F.lit(NOT_SET))
+    gap &= F.col("session_start").isNotNull()
+    timed = rows.filter(F.col("session_start").isNotNull()).select("client_id", "session_id", "session_start", *columns)
+    searched = timed.join(rows.filter(gap).select("client_id").distinct(), "client_id", "left_semi")
+    near = _nearest_known(materialize(searched.withColumn("_day", F.to_date("session_start"))), columns).filter(gap)
+    values = {f"_{c}": F.when(F.col(c) == NOT_SET, F.col(f"_{c}")) for c in columns}
+    found = near.select(F.col("session_id").alias("_session"), *[v.alias(name) for name, v in values.items()])
+    open_rows = rows.filter(gap).join(found, F.col("session_id").eqNullSafe(F.col("_session")), "left").drop("_session")
+    every = open_rows.unionByName(rows.filter(~gap), allowMissingColumns=True)
+
+    day = F.to_date("session_start")
+    undated = F.when(F.col("session_date").isNull() & day.isNotNull(), F.lit("session_date"))
+    filled = [F.when(F.col(f"_{c}").isNotNull(), F.lit(c)) for c in columns]
+    every = every.withColumn("filled_columns", F.array_compact(F.array(undated, *filled))).withColumns(
+        {"session_date": F.coalesce("session_date", day), **{c: F.coalesce(f"_{c}", c) for c in columns}}
     )
-    untimed = rows.filter(F.col("session_start").isNull()).withColumn("filled_columns", F.array().cast("array<string>"))
-    return timed.select(*clean.columns, "filled_columns").unionByName(untimed)
+    return every.select(*clean.columns, "filled_columns")
 
 
 # ----------------------------------------------------------------------------------------- buyers

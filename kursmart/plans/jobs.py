@@ -91,14 +91,15 @@ def rates_history_job(spark: SparkSession, data: DealerData, out: str) -> DataFr
 # ----------------------------------------------------------------------------------- clean tables
 
 
-def write_by_month(df: DataFrame, root: str, date_col: str = "session_date") -> int:
+def write_by_month(df: DataFrame, root: str, date_col: str = "session_date", gather: bool = True) -> int:
     """Publishes ``df`` partitioned by month of ``date_col`` (NULL dates in their own partition).
 
     Rows are brought together by month; adaptive execution splits a large month over as many tasks
-    as its size asks for.
+    as its size asks for. Without ``gather`` every task writes its own file for each of its months, which
+    spares moving all rows once more.
     """
     with_month = df.withColumn("month", month_start(F.col(date_col)))
-    return publish.publish(with_month.hint("rebalance", "month"), root, partition_by=["month"])
+    return publish.publish(with_month.hint("rebalance", "month") if gather else with_month, root, partition_by=["month"])
 
 
 def sessions_clean_load_job(spark: SparkSession, data: DealerData, out: str) -> DataFrame:
@@ -119,7 +120,7 @@ def session_labels_job(spark: SparkSession, data: DealerData, out: str) -> DataF
 
 def session_gap_repair_job(spark: SparkSession, data: DealerData, out: str) -> DataFrame:
     """Writes the clean sessions with their gaps filled, and which columns were filled."""
-    version = write_by_month(visitors.repair_gaps(data.clean_sessions), f"{out}/sessions_repaired")
+    version = write_by_month(visitors.repair_gaps(data.clean_sessions), f"{out}/sessions_repaired", gather=False)
     return _read_version(spark, f"{out}/sessions_repaired", version).select(*CLEAN_COLUMNS, "filled_columns")
 
 

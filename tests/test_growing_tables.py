@@ -85,6 +85,19 @@ def test_days_after_the_last_purchase_get_no_credit(spark):
     assert {(r.client_id, r._day.day, r._n_before) for r in journeys._credited_days(timeline).collect()} == {(1, 1, 0), (1, 2, 2)}
 
 
+def test_only_visitors_with_gaps_are_searched(spark, monkeypatch):
+    """Made-up sessions: visitor 0 lacks a device once, the nine others never."""
+    clean = spark.range(100).selectExpr(
+        "id AS session_id", "id % 10 AS client_id", "date'2020-01-01' AS session_date", "timestamp_ntz'2020-01-01 10:00:00' AS session_start",
+        "if(id = 50, '(not set)', 'device ' || id) AS device", "'city' AS city", "'/long/path' AS landing_path",
+    )
+    searched, nearest = [], visitors._nearest_known
+    monkeypatch.setattr(visitors, "_nearest_known", lambda timed, columns: searched.append(timed) or nearest(timed, columns))
+    filled = visitors.repair_gaps(clean).filter("size(filled_columns) > 0").collect()
+    assert [(r.session_id, r.device, r.filled_columns) for r in filled] == [(50, "device 40", ["device"])]
+    assert searched[0].count() == 10 and "landing_path" not in searched[0].columns
+
+
 def test_expired_rows_are_matched_by_session(spark, monkeypatch):
     data = DealerData(spark, scale_folder("sf0.001"))
     published, publish = [], jobs._publish_together
