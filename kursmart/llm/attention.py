@@ -7,6 +7,7 @@ classes of their own; the others are grouped by the ids they stand next to.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -111,47 +112,95 @@ class AttentionModel:
         last = distance.ravel()[: len(self.distance)].copy(), output.T.copy(), offset.ravel()[: len(self.offset)].copy()
         return AttentionModel(e.copy(), q.copy(), k.copy(), v.copy(), *last, self.label, self.share)
 
-    def _mask(self) -> np.ndarray:
-        back = np.arange(WINDOW)[:, None] - np.arange(WINDOW)
-        return np.where(back >= 0, self.distance[np.maximum(back, 0)], np.float32(-1e9)).astype(np.float32)
-
-    def tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """A row per id, the attention mask and the output weights: one layer needs no more than look-ups.
+    def tables(self) -> tuple[np.ndarray, ...]:
+        """What positions need to attend and to predict, each with a last column or row for constants.
 
-        A row holds what the id asks for, what it is (and 0), and what it passes on (and 1). The 1
-        adds up the attention weights, and after their division it takes the offsets of the output.
+        A row per id ends with 1: it adds up the attention weights, and takes the offsets of the
+        output. One layer needs the product of query and key only, not the two of them.
         """
-        asks = self.embedding @ (self.query @ self.key.T * np.float32(self.embedding.shape[1] ** -0.5))
-        one = np.ones((len(self.embedding), 1), np.float32)
-        table = np.concatenate([asks, self.embedding, 0 * one, self.embedding @ self.value, one], axis=1)
-        return table, self._mask(), np.concatenate([self.output, self.offset[None]])
+        rows = np.pad(self.embedding, ((0, 0), (0, 1)), constant_values=1)
+        return rows, *self._weights()
+
+    def _weights(self) -> tuple[np.ndarray, ...]:
+        back = np.arange(WINDOW)[:, None] - np.arange(WINDOW)
+        mask = np.where(back >= 0, self.distance[np.maximum(back, 0)], np.float32(-1e9)).astype(np.float32)
+        asks = self.query @ self.key.T * np.float32(self.embedding.shape[1] ** -0.5)
+        return np.pad(asks, (0, 1)), mask, np.pad(self.value, (0, 1)), np.concatenate([self.output, self.offset[None]])
 
-    def score(self, ids: np.ndarray, bounds: np.ndarray, tables: tuple[np.ndarray, ...], batch: int = 32) -> np.ndarray:
+    def score(self, ids: np.ndarray, bounds: np.ndarray, tables: tuple[np.ndarray, ...], batch: int = 256) -> np.ndarray:
         """Natural log probability of each sequence after its first id."""
         total = np.zeros(len(bounds) - 1)
         if len(ids) < 2:
             return total
-        table, mask, output = tables
-        size = self.embedding.shape[1]
+        table, *weights = tables
         x, y, counted, owner = windows(ids, bounds)
-        ones = np.ones(len(self.offset), np.float32)
         for at in range(0, len(x), batch):
             a, b, c = x[at : at + batch], y[at : at + batch], counted[at : at + batch]
-            rows = table[a]
-            weight = rows[:, :, :size] @ rows[:, :, size : 2 * size].transpose(0, 2, 1)
-            weight += mask
-            np.exp(weight, out=weight)
-            state = weight @ rows[:, :, 2 * size + 1 :]
-            state /= state[:, :, -1:].copy()
-            state += rows[:, :, size : 2 * size + 1]
-            logits = state[c] @ output
-            goal = b[c]
-            hit = logits[np.arange(len(goal)), self.label[goal]]
-            value = hit - np.log(np.exp(logits, out=logits) @ ones) + self.share[goal]
-            total += np.bincount(np.repeat(owner[at : at + batch], c.sum(axis=1)), value, minlength=len(total))
+            value = np.zeros(len(a))
+            for some, first, last in _parts(c):
+                goal = b[some, first:last].ravel()
+                state, likely, sums = _predict(table.take(a[some, :last], axis=0), first, *weights)[-3:]
+                hit = likely[self.label[goal], np.arange(len(goal))]
+                found = np.log(np.maximum(hit, 1e-30) / sums)
+                small = np.flatnonzero(hit < 1e-30)  # single precision may have rounded these to 0
+                if len(small):
+                    logits = state[small].astype(np.float64) @ weights[-1]
+                    found[small] = logits[np.arange(len(small)), self.label[goal[small]]] - np.logaddexp.reduce(logits, axis=1)
+                found += self.share[goal]
+                value[some] += np.where(c[some, first:last], found.reshape(-1, last - first), 0).sum(axis=1)
+            total += np.bincount(owner[at : at + batch], value, minlength=len(total))
         return total
 
 
+def _parts(counted: np.ndarray, size: int = 8) -> Iterator[tuple[np.ndarray | slice, int, int]]:
+    """Windows and the range of their positions to predict from, few enough at a time for a processor's cache.
+
+    The first positions count only where no window came before.
+    """
+    begins = np.flatnonzero(counted[:, 0])
+    if len(begins):
+        yield begins, 0, CONTEXT
+    for at in range(0, len(counted), size):
+        yield slice(at, at + size), CONTEXT, WINDOW
+
+
+def _exponentials(scores: Callable[[], np.ndarray], axis: int) -> tuple[np.ndarray, np.ndarray]:
+    """Exponentials of scores and their sums along an axis, both but for a factor that leaves their ratio.
+
+    The factor is 1 unless a sum leaves the range of single precision; only then scores are made again.
+    """
+    x = scores()
+    with np.errstate(over="ignore"):
+        np.exp(x, out=x)
+    ones = np.ones(x.shape[axis], np.float32)
+    total = ones @ x if axis == 0 else x @ ones
+    if not (total.min() > 1e-30 and total.max() < 1e30):
+        x = scores()
+        x -= x.max(axis=axis, keepdims=True)
+        np.exp(x, out=x)
+        total = x.sum(axis=axis)
+    return x, total
+
+
+def _predict(rows: np.ndarray, first: int, asks: np.ndarray, mask: np.ndarray, value: np.ndarray, output: np.ndarray) -> tuple[np.ndarray, ...]:
+    """All steps from rows of ``tables`` to the probabilities of classes, for the positions from ``first`` on.
+
+    Returns these positions' rows, what they ask for, their attention weights and the sums of these,
+    what they see, their states, a row per class with multiples of its probabilities, and the sums
+    of these over all classes.
+    """
+    own = rows[:, first:].reshape(-1, rows.shape[2])
+    q = (own @ asks).reshape(len(rows), -1, rows.shape[2])
+    near = mask[first : rows.shape[1], : rows.shape[1]]
+    weight, sums = _exponentials(lambda: np.add(s := q @ rows.transpose(0, 2, 1), near, out=s), 2)
+    sums = sums.reshape(-1, 1)
+    view = (weight @ rows).reshape(own.shape)
+    view /= sums
+    state = view @ value
+    state += own
+    return own, q, weight, sums, view, state, *_exponentials(lambda: output.T @ state.T, 0)
+
+
 NAMES = ["embedding", "query", "key", "value", "distance", "output", "offset"]
 
 
@@ -183,46 +232,64 @@ def fit(m: AttentionModel, seen: dict[str, np.ndarray], ids: np.ndarray, bounds:
     if len(ids) < 2:
         return
     rng = np.random.default_rng(17)
-    size, label = m.embedding.shape[1], m.label
+    size = m.embedding.shape[1]
     x, y, counted, _ = windows(ids, bounds)
-    back = np.arange(WINDOW)[:, None] - np.arange(WINDOW)
+    goal = m.label[y]
+    back = np.maximum(np.arange(WINDOW)[:, None] - np.arange(WINDOW), 0).ravel()
     scale = np.float32(size**-0.5)
+    table = m.tables()[0]
     for turn in turns:
         order = rng.permutation(len(x))
         for at in range(0, len(order), batch):
-            rows = order[at : at + batch]
-            a, c = x[rows], counted[rows]
-            e = m.embedding[a]
-            q, k, v = e @ m.query, e @ m.key, e @ m.value
-            s = q @ k.transpose(0, 2, 1) * scale + m._mask()
-            s = np.exp(s - s.max(axis=2, keepdims=True))
-            s /= s.sum(axis=2, keepdims=True)
-            state = e + s @ v
-            logits = state[c] @ m.output + m.offset
-            p = np.exp(logits - logits.max(axis=1, keepdims=True))
-            p /= p.sum(axis=1, keepdims=True)
-            p[np.arange(len(p)), label[y[rows][c]]] -= 1
-            p /= max(len(p), 1)
-            d_state = np.zeros_like(state)
-            d_state[c] = p @ m.output.T
-            d_s = d_state @ v.transpose(0, 2, 1)
-            d_s = s * (d_s - (d_s * s).sum(axis=2, keepdims=True))
-            d_v, d_q, d_k = s.transpose(0, 2, 1) @ d_state, d_s @ k * scale, d_s.transpose(0, 2, 1) @ q * scale
-            d_e = d_state + d_q @ m.query.T + d_k @ m.key.T + d_v @ m.value.T
-            flat = e.reshape(-1, size).T
-            used, inverse = np.unique(a, return_inverse=True)
-            d_rows = np.stack([np.bincount(inverse.ravel(), d_e[:, :, i].ravel(), minlength=len(used)) for i in range(size)], axis=1)
+            chosen = order[at : at + batch]
+            a, c, b = x[chosen], counted[chosen], goal[chosen]
+            rows, weights = table.take(a, axis=0), m._weights()
+            asks, mask, value, output = weights
+            d_rows, d_asks, d_mask, d_value, d_output = (np.zeros_like(w) for w in (rows, *weights))
+            share = c / np.float32(max(c.sum(), 1))  # of each prediction in the mean over the batch
+            for some, first, last in _parts(c):
+                near = rows[some, :last]
+                own, q, weight, sums, view, state, p, total = _predict(near, first, *weights)
+                p[b[some, first:last].ravel(), np.arange(len(total))] -= total
+                part = (share[some, first:last].ravel() / total)[:, None]
+                d_output += (p @ (state * part)).T
+                d_state = p.T @ output.T
+                d_state *= part
+                d_state[:, -1] = 0
+                d_value += view.T @ d_state
+                d_view = d_state @ value.T
+                d_view[:, -1] = -((d_view * view) @ np.ones(size + 1, np.float32))
+                d_view /= sums
+                d_view = d_view.reshape(q.shape)
+                d_weight = d_view @ near.transpose(0, 2, 1)
+                d_weight *= weight
+                d_mask[first:last, :last] += d_weight.sum(axis=0)
+                d_q = (d_weight @ near).reshape(own.shape)
+                d_asks += own.T @ d_q
+                d_near = weight.transpose(0, 2, 1) @ d_view
+                d_near += d_weight.transpose(0, 2, 1) @ q
+                d_state += d_q @ asks.T
+                d_near[:, first:] += d_state.reshape(q.shape)
+                d_rows[some, :last] += d_near
+            place = np.argsort(a, axis=None)
+            ordered = a.ravel()[place]
+            begins = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+            used = ordered[begins]
+            d_used = np.add.reduceat(d_rows.reshape(-1, size + 1).take(place, axis=0), begins, axis=0)[:, :size]
+            d_asks = d_asks[:size, :size] * scale
             grads = {
-                "query": flat @ d_q.reshape(-1, size),
-                "key": flat @ d_k.reshape(-1, size),
-                "value": flat @ d_v.reshape(-1, size),
-                "distance": np.bincount(np.maximum(back, 0).ravel(), np.where(back >= 0, d_s.sum(axis=0), 0).ravel(), minlength=WINDOW),
-                "output": state[c].T @ p,
-                "offset": p.sum(axis=0),
+                "query": d_asks @ m.key,
+                "key": d_asks.T @ m.query,
+                "value": d_value[:size, :size],
+                "distance": np.bincount(back, np.tril(d_mask).ravel(), minlength=WINDOW),
+                "output": d_output[:size],
+                "offset": d_output[size],
             }
             step = np.float32(rate / (1 + turn))
             for n, g in grads.items():
                 seen[n] = 0.99 * seen[n] + 0.01 * g**2
                 getattr(m, n)[...] -= step * 0.3 * g / np.sqrt(seen[n] + 1e-12)
-            seen["embedding"][used] += d_rows**2
-            m.embedding[used] -= step * 5 * d_rows / np.sqrt(seen["embedding"][used])
+            past = seen["embedding"][used] + d_used**2
+            seen["embedding"][used] = past
+            table[used, :size] -= step * 5 * d_used / np.sqrt(past)
+    m.embedding[...] = table[:, :size]

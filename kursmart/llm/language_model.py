@@ -32,21 +32,36 @@ def _sequences(encoder, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarr
     return out, np.append(first, len(out))
 
 
-def _id_slices(batches, tokenizer_path: str):
-    """The sequences of ids of Arrow batches (text), a slice of texts at a time."""
-    encoder = subword_encoder(tokenizer_path)
+def _encoded(texts: DataFrame, tokenizer_path: str, kind: np.dtype) -> DataFrame:
+    """(id, length, ids): the bytes of each text, and its sequence of ids as numbers of the given kind one after another."""
+
+    def encode(batches):
+        encoder = subword_encoder(tokenizer_path)
+        for batch in batches:
+            data, offsets = text_buffer(batch.column(1))
+            for a, b in row_slices(offsets):
+                ids, bounds = _sequences(encoder, lower_case(data[offsets[a] : offsets[b]]), offsets[a : b + 1] - offsets[a])
+                buffers = [None, pa.py_buffer((bounds * kind.itemsize).astype(np.int32)), pa.py_buffer(ids.astype(kind))]
+                columns = [batch.column(0)[a:b], pa.array(np.diff(offsets[a : b + 1])), pa.Array.from_buffers(pa.binary(), b - a, buffers)]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "length", "ids"])
+
+    return texts.select("id", "text").mapInArrow(encode, "id long, length long, ids binary")
+
+
+def _id_slices(batches, kind: np.dtype):
+    """The sequences of ids in Arrow batches (length, ids), a slice of texts at a time."""
     for batch in batches:
-        data, offsets = text_buffer(batch.column(0))
-        for a, b in row_slices(offsets):
-            yield _sequences(encoder, lower_case(data[offsets[a] : offsets[b]]), offsets[a : b + 1] - offsets[a])
+        data, offsets = text_buffer(batch.column(1))
+        for a, b in row_slices(np.append(0, np.cumsum(batch.column(0).to_numpy()))):
+            yield data[offsets[a] : offsets[b]].view(kind).astype(np.int64), (offsets[a : b + 1] - offsets[a]) // kind.itemsize
 
 
-def _occurrences(texts: DataFrame, tokenizer_path: str, keys_of, size: int) -> np.ndarray:
+def _occurrences(encoded: DataFrame, kind: np.dtype, keys_of, size: int) -> np.ndarray:
     """How often each key below ``size`` occurs in what ``keys_of`` makes of the ids of all texts."""
 
     def count(batches):
         total = np.zeros(size, np.int64)
-        for ids, bounds in _id_slices(batches, tokenizer_path):
+        for ids, bounds in _id_slices(batches, kind):
             found, n = np.unique(keys_of(ids, bounds), return_counts=True)
             total[found] += n
         found = np.flatnonzero(total)
@@ -54,18 +69,18 @@ def _occurrences(texts: DataFrame, tokenizer_path: str, keys_of, size: int) -> n
             keys = found[at : at + (1 << 18)]
             yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(total[keys])], ["key", "n"])
 
-    summed = texts.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).toArrow()
+    summed = encoded.select("length", "ids").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).toArrow()
     out = np.zeros(size, np.int64)
     out[summed["key"].to_numpy()] = summed["n"].to_numpy()
     return out
 
 
-def _moved(model: AttentionModel, seen: dict[str, np.ndarray], texts: DataFrame, tokenizer_path: str, turn: int) -> AttentionModel:
+def _moved(model: AttentionModel, seen: dict[str, np.ndarray], encoded: DataFrame, kind: np.dtype, turn: int) -> AttentionModel:
     """The model after every task has fitted it to its texts.
 
     A weight moves by the mean of its moves in the tasks, each counting as often as it was used there.
     """
-    shared = texts.sparkSession.sparkContext.broadcast((model, seen))
+    shared = encoded.sparkSession.sparkContext.broadcast((model, seen))
     size = model.embedding.shape[1]
     names = [f"w{i}" for i in range(size)]
 
@@ -74,7 +89,7 @@ def _moved(model: AttentionModel, seen: dict[str, np.ndarray], texts: DataFrame,
         before = start.weight_rows()
         own, steps = start.with_weight_rows(before), {k: v.copy() for k, v in steps.items()}
         uses = np.zeros(len(before), np.int64)
-        for ids, bounds in _id_slices(batches, tokenizer_path):
+        for ids, bounds in _id_slices(batches, kind):
             fit(own, steps, ids, bounds, range(turn, turn + 1))
             uses[: len(own.embedding)] += np.bincount(ids, minlength=len(own.embedding))
             uses[len(own.embedding) :] += len(ids)
@@ -83,7 +98,7 @@ def _moved(model: AttentionModel, seen: dict[str, np.ndarray], texts: DataFrame,
         yield pa.RecordBatch.from_arrays([pa.array(row), pa.array(uses[row]), *map(pa.array, change.T.copy())], ["row", "n", *names])
 
     schema = ", ".join(["row long", "n long", *(f"{n} double" for n in names)])
-    summed = texts.select("text").mapInArrow(moves, schema).groupBy("row").agg(*(F.sum(n).alias(n) for n in ["n", *names])).toArrow()
+    summed = encoded.select("length", "ids").mapInArrow(moves, schema).groupBy("row").agg(*(F.sum(n).alias(n) for n in ["n", *names])).toArrow()
     rows = model.weight_rows().astype(np.float64)
     rows[summed["row"].to_numpy()] += np.stack([summed[n].to_numpy() for n in names], axis=1) / summed["n"].to_numpy()[:, None]
     shared.unpersist()
@@ -96,15 +111,18 @@ def learn_model(rows: DataFrame, tokenizer_path: str, sample: int = 4000, span_c
     Classes and shares of ids come from counts over all texts. The weights start from one span of
     ``span_chars`` characters from each of at most ``sample`` rows: those with the smallest hashed
     ids, each from a place that depends on its id. Then every text is used whole in one of
-    ``rounds`` rounds, between which the tasks share what they learned. How rows are spread over
+    ``rounds`` rounds, between which the tasks share what they learned. The ids of all texts are
+    found once and stored in the checkpoint folder, about as large as the texts. How rows are spread over
     tasks therefore has a small influence on the weights.
     """
     texts = rows.filter("text is not null")
     encoder = subword_encoder(tokenizer_path)
     vocabulary = encoder.tokenizer.get_vocab_size()
-    counts = _occurrences(texts, tokenizer_path, lambda ids, bounds: ids, vocabulary)
+    kind = np.min_scalar_type(vocabulary - 1)
+    encoded = materialize(_encoded(texts, tokenizer_path, kind))
+    counts = _occurrences(encoded, kind, lambda ids, bounds: ids, vocabulary)
     column = frequent_columns(counts)
-    near = _occurrences(texts, tokenizer_path, lambda ids, bounds: neighbour_keys(ids, bounds, column), vocabulary * NEIGHBOUR_CELLS)
+    near = _occurrences(encoded, kind, lambda ids, bounds: neighbour_keys(ids, bounds, column), vocabulary * NEIGHBOUR_CELLS)
     model, seen = begin(vocabulary, group_ids(counts, near))
     del near
     chosen = texts.select("id").orderBy(F.xxhash64("id"), "id").limit(sample)
@@ -117,8 +135,8 @@ def learn_model(rows: DataFrame, tokenizer_path: str, sample: int = 4000, span_c
     data, offsets = text_buffer(pa.array([r.span for r in spans], pa.string()))
     fit(model, seen, *_sequences(encoder, lower_case(data), offsets), range(3))
     for number in range(rounds):
-        part = texts.filter(F.pmod(F.xxhash64("id", F.lit("round")), F.lit(rounds)) == number)
-        model = _moved(model, seen, part, tokenizer_path, 3 + number)
+        part = encoded.filter(F.pmod(F.xxhash64("id", F.lit("round")), F.lit(rounds)) == number)
+        model = _moved(model, seen, part, kind, 3 + number)
     return model
 
 

@@ -218,6 +218,39 @@ def test_model_learns_from_texts_outside_its_first_sample(spark):
     assert len(frequent) == 100 and len({model.label[t] for t in frequent}) == 100
 
 
+def test_scores_equal_a_direct_calculation_for_any_size_of_weights():
+    from kursmart.llm.attention import begin
+
+    rng = np.random.default_rng(5)
+    label = np.arange(50) % 20
+    share = np.log(1 / np.bincount(label)[label]).astype(np.float32)
+    ids = rng.integers(0, 50, 60)
+    for factor in (1, 200):  # exponentials of the larger scores do not fit single precision
+        m, _ = begin(50, (label, share))
+        m.output *= factor
+        e = m.embedding[ids].astype(float)
+        want = 0
+        for i in range(59):
+            weight = np.exp((e[i] @ m.query) @ (e[: i + 1] @ m.key).T / np.sqrt(e.shape[1]))
+            logits = (e[i] + weight @ (e[: i + 1] @ m.value) / weight.sum()) @ m.output
+            want += logits[label[ids[i + 1]]] - np.logaddexp.reduce(logits) + share[ids[i + 1]]
+        assert np.isclose(m.score(ids, np.array([0, 60]), m.tables())[0], want, rtol=1e-4)
+
+
+def test_learning_finds_the_ids_of_each_text_once(spark):
+    from kursmart.llm.language_model import learn_model
+
+    reads = spark.sparkContext.accumulator(0)
+
+    def text(i):
+        reads.add(1)
+        return f"some words and {i} " * 5
+
+    rows = spark.range(30).select("id", F.udf(text, "string").asNondeterministic()("id").alias("text"))
+    learn_model(rows, queries.word_tokenizer_path())
+    assert reads.value <= 3 * 30  # for the ids, and to choose and cut the first sample
+
+
 def test_quality_measures(spark, docs, nothing):
     def measure(text):
         w, seen, covered = words(text), defaultdict(list), set()
