@@ -15,6 +15,7 @@ import numpy as np
 WINDOW, CONTEXT = 64, 16  # a window's positions, and how many of them repeat the window before
 SINGLE = 128  # so many of the most frequent ids are classes of their own
 NEIGHBOUR_CELLS = 2 * (SINGLE + 1)  # of each id
+LN_2 = np.float32(np.log(2))
 
 
 def windows(ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -116,7 +117,8 @@ class AttentionModel:
         """What positions need to attend and to predict, each with a last column or row for constants.
 
         A row per id ends with 1: it adds up the attention weights, and takes the offsets of the
-        output. One layer needs the product of query and key only, not the two of them.
+        output. One layer needs the product of query and key only, not the two of them. The output is
+        in units of ln 2, since numpy raises 2 to a power in half the time that it needs for e.
         """
         rows = np.pad(self.embedding, ((0, 0), (0, 1)), constant_values=1)
         return rows, *self._weights()
@@ -125,7 +127,7 @@ class AttentionModel:
         back = np.arange(WINDOW)[:, None] - np.arange(WINDOW)
         mask = np.where(back >= 0, self.distance[np.maximum(back, 0)], np.float32(-1e9)).astype(np.float32)
         asks = self.query @ self.key.T * np.float32(self.embedding.shape[1] ** -0.5)
-        return np.pad(asks, (0, 1)), mask, np.pad(self.value, (0, 1)), np.concatenate([self.output, self.offset[None]])
+        return np.pad(asks, (0, 1)), mask, np.pad(self.value, (0, 1)), np.concatenate([self.output, self.offset[None]]) / LN_2
 
     def score(self, ids: np.ndarray, bounds: np.ndarray, tables: tuple[np.ndarray, ...], batch: int = 256) -> np.ndarray:
         """Natural log probability of each sequence after its first id."""
@@ -144,7 +146,7 @@ class AttentionModel:
                 found = np.log(np.maximum(hit, 1e-30) / sums)
                 small = np.flatnonzero(hit < 1e-30)  # single precision may have rounded these to 0
                 if len(small):
-                    logits = state[small].astype(np.float64) @ weights[-1]
+                    logits = state[small].astype(np.float64) @ weights[-1] * np.log(2)
                     found[small] = logits[np.arange(len(small)), self.label[goal[small]]] - np.logaddexp.reduce(logits, axis=1)
                 found += self.share[goal]
                 value[some] += np.where(c[some, first:last], found.reshape(-1, last - first), 0).sum(axis=1)
@@ -152,7 +154,7 @@ class AttentionModel:
         return total
 
 
-def _parts(counted: np.ndarray, size: int = 8) -> Iterator[tuple[np.ndarray | slice, int, int]]:
+def _parts(counted: np.ndarray, size: int = 16) -> Iterator[tuple[np.ndarray | slice, int, int]]:
     """Windows and the range of their positions to predict from, few enough at a time for a processor's cache.
 
     The first positions count only where no window came before.
@@ -164,20 +166,20 @@ def _parts(counted: np.ndarray, size: int = 8) -> Iterator[tuple[np.ndarray | sl
         yield slice(at, at + size), CONTEXT, WINDOW
 
 
-def _exponentials(scores: Callable[[], np.ndarray], axis: int) -> tuple[np.ndarray, np.ndarray]:
-    """Exponentials of scores and their sums along an axis, both but for a factor that leaves their ratio.
+def _exponentials(scores: Callable[[], np.ndarray], axis: int, power: np.ufunc) -> tuple[np.ndarray, np.ndarray]:
+    """Powers (of e or 2) of scores and their sums along an axis, both but for a factor that leaves their ratio.
 
     The factor is 1 unless a sum leaves the range of single precision; only then scores are made again.
     """
     x = scores()
     with np.errstate(over="ignore"):
-        np.exp(x, out=x)
+        power(x, out=x)
     ones = np.ones(x.shape[axis], np.float32)
     total = ones @ x if axis == 0 else x @ ones
     if not (total.min() > 1e-30 and total.max() < 1e30):
         x = scores()
         x -= x.max(axis=axis, keepdims=True)
-        np.exp(x, out=x)
+        power(x, out=x)
         total = x.sum(axis=axis)
     return x, total
 
@@ -192,13 +194,14 @@ def _predict(rows: np.ndarray, first: int, asks: np.ndarray, mask: np.ndarray, v
     own = rows[:, first:].reshape(-1, rows.shape[2])
     q = (own @ asks).reshape(len(rows), -1, rows.shape[2])
     near = mask[first : rows.shape[1], : rows.shape[1]]
-    weight, sums = _exponentials(lambda: np.add(s := q @ rows.transpose(0, 2, 1), near, out=s), 2)
+    keys = np.ascontiguousarray(rows.transpose(0, 2, 1))
+    weight, sums = _exponentials(lambda: np.add(s := q @ keys, near, out=s), 2, np.exp)
     sums = sums.reshape(-1, 1)
     view = (weight @ rows).reshape(own.shape)
     view /= sums
     state = view @ value
     state += own
-    return own, q, weight, sums, view, state, *_exponentials(lambda: output.T @ state.T, 0)
+    return own, q, weight, sums, view, state, *_exponentials(lambda: output.T @ state.T, 0, np.exp2)
 
 
 NAMES = ["embedding", "query", "key", "value", "distance", "output", "offset"]
@@ -244,7 +247,8 @@ def fit(m: AttentionModel, seen: dict[str, np.ndarray], ids: np.ndarray, bounds:
             chosen = order[at : at + batch]
             a, c, b = x[chosen], counted[chosen], goal[chosen]
             rows, weights = table.take(a, axis=0), m._weights()
-            asks, mask, value, output = weights
+            asks, _, value, output = weights
+            output = output * LN_2
             d_rows, d_asks, d_mask, d_value, d_output = (np.zeros_like(w) for w in (rows, *weights))
             share = c / np.float32(max(c.sum(), 1))  # of each prediction in the mean over the batch
             for some, first, last in _parts(c):

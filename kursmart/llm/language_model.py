@@ -32,17 +32,27 @@ def _sequences(encoder, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarr
     return out, np.append(first, len(out))
 
 
-def _encoded(texts: DataFrame, tokenizer_path: str, kind: np.dtype) -> DataFrame:
-    """(id, length, ids): the bytes of each text, and its sequence of ids as numbers of the given kind one after another."""
+def _id_kind(encoder) -> np.dtype:
+    """The smallest kind of number that holds every id."""
+    return np.min_scalar_type(encoder.tokenizer.get_vocab_size() - 1)
+
+
+def _stored(ids: np.ndarray, bounds: np.ndarray, kind: np.dtype) -> pa.Array:
+    """Each sequence of ids as one binary value."""
+    buffers = [None, pa.py_buffer((bounds * kind.itemsize).astype(np.int32)), pa.py_buffer(ids.astype(kind))]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
+def _encoded(texts: DataFrame, tokenizer_path: str) -> DataFrame:
+    """(id, length, ids): the bytes of each text, and its sequence of ids."""
 
     def encode(batches):
         encoder = subword_encoder(tokenizer_path)
         for batch in batches:
             data, offsets = text_buffer(batch.column(1))
             for a, b in row_slices(offsets):
-                ids, bounds = _sequences(encoder, lower_case(data[offsets[a] : offsets[b]]), offsets[a : b + 1] - offsets[a])
-                buffers = [None, pa.py_buffer((bounds * kind.itemsize).astype(np.int32)), pa.py_buffer(ids.astype(kind))]
-                columns = [batch.column(0)[a:b], pa.array(np.diff(offsets[a : b + 1])), pa.Array.from_buffers(pa.binary(), b - a, buffers)]
+                found = _sequences(encoder, lower_case(data[offsets[a] : offsets[b]]), offsets[a : b + 1] - offsets[a])
+                columns = [batch.column(0)[a:b], pa.array(np.diff(offsets[a : b + 1])), _stored(*found, _id_kind(encoder))]
                 yield pa.RecordBatch.from_arrays(columns, ["id", "length", "ids"])
 
     return texts.select("id", "text").mapInArrow(encode, "id long, length long, ids binary")
@@ -116,10 +126,13 @@ def learn_model(rows: DataFrame, tokenizer_path: str, sample: int = 4000, span_c
     tasks therefore has a small influence on the weights.
     """
     texts = rows.filter("text is not null")
+    return _learned(texts, materialize(_encoded(texts, tokenizer_path)), tokenizer_path, sample, span_chars, rounds)
+
+
+def _learned(texts: DataFrame, encoded: DataFrame, tokenizer_path: str, sample: int = 4000, span_chars: int = 1500, rounds: int = 4) -> AttentionModel:
+    """``learn_model`` for texts whose ids (id, length, ids) are stored already."""
     encoder = subword_encoder(tokenizer_path)
-    vocabulary = encoder.tokenizer.get_vocab_size()
-    kind = np.min_scalar_type(vocabulary - 1)
-    encoded = materialize(_encoded(texts, tokenizer_path, kind))
+    vocabulary, kind = encoder.tokenizer.get_vocab_size(), _id_kind(encoder)
     counts = _occurrences(encoded, kind, lambda ids, bounds: ids, vocabulary)
     column = frequent_columns(counts)
     near = _occurrences(encoded, kind, lambda ids, bounds: neighbour_keys(ids, bounds, column), vocabulary * NEIGHBOUR_CELLS)
@@ -148,6 +161,13 @@ def word_counts(rows: DataFrame, kept_words: int = 400_000) -> DataFrame:
 
     def count(batches):
         words, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        waiting, size = [], 0
+
+        def merge():
+            nonlocal words, counts, waiting, size
+            words, at = np.unique(np.concatenate([words, *(w for w, _ in waiting)]), return_inverse=True)
+            counts = np.bincount(at, np.concatenate([counts, *(n for _, n in waiting)]), minlength=len(words)).astype(np.int64)
+            waiting, size = [], 0
 
         def out():
             return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["word", "n"])
@@ -157,11 +177,14 @@ def word_counts(rows: DataFrame, kept_words: int = 400_000) -> DataFrame:
             for a, b in row_slices(offsets, 1 << 20):
                 part = offsets[a : b + 1]
                 found, n = np.unique(word_hashes(lower_case(data[part[0] : part[-1]]), part - part[0])[0], return_counts=True)
-                words, at = np.unique(np.concatenate([words, found]), return_inverse=True)
-                counts = np.bincount(at, np.concatenate([counts, n]), minlength=len(words)).astype(np.int64)
+                waiting.append((found, n))
+                size += len(found)
+                if size > kept_words:
+                    merge()
                 if len(words) > kept_words:
                     yield out()
                     words, counts = words[:0], counts[:0]
+        merge()
         yield out()
 
     return rows.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
@@ -214,15 +237,15 @@ def score_documents(
     frequent = counts.filter(F.col("n") >= least).toPandas()
     keys = frequent["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(keys)
-    shared = context.broadcast((learn_model(training, tokenizer_path), keys[order], log_share(frequent["n"].to_numpy(np.float64)[order])))
+    shares = context.broadcast((keys[order], log_share(frequent["n"].to_numpy(np.float64)[order])))
     end_score = float(log_share(ends))
 
-    def score(batches):
-        model, frequent_keys, shares = shared.value
-        tables = model.tables()
+    def read(batches):
+        frequent_keys, log_shares = shares.value
         encoder = subword_encoder(tokenizer_path)
         for batch in batches:
             data, offsets = text_buffer(batch.column(1))
+            missing = batch.column(1).is_null().to_numpy(zero_copy_only=False)
             for a, b in row_slices(offsets):
                 part = offsets[a : b + 1] - offsets[a]
                 text = lower_case(data[offsets[a] : offsets[b]])
@@ -231,27 +254,39 @@ def score_documents(
                 if len(frequent_keys):
                     at = np.minimum(np.searchsorted(frequent_keys, hashes), len(frequent_keys) - 1)
                     hit = frequent_keys[at] == hashes
-                    base = np.bincount(owner[hit], shares[at[hit]], minlength=b - a)
+                    base = np.bincount(owner[hit], log_shares[at[hit]], minlength=b - a)
                 else:
                     hit, base = np.zeros(len(hashes), dtype=bool), np.zeros(b - a)
                 known = np.bincount(owner[hit], minlength=b - a)
                 rare = np.bincount(owner[~hit], minlength=b - a)
                 lists = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(rare)]).astype(np.int32), hashes[~hit].view(np.int64))
-                value = model.score(*_sequences(encoder, text, part), tables) / np.log(10)
-                columns = [batch.column(0)[a:b], np.diff(first), known, base, lists, value]
-                names = ["id", "words", "known", "base", "rare", "score"]
+                ids = _stored(*_sequences(encoder, text, part), _id_kind(encoder))
+                columns = [batch.column(0)[a:b], np.diff(first), known, base, lists, pa.array(np.diff(part), mask=missing[a:b]), ids]
+                names = ["id", "words", "known", "base", "rare", "length", "ids"]
                 yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names)
 
-    schema = "id long, words long, known long, base double, rare array<long>, score double"
-    scored = materialize(rows.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()))
+    schema = "id long, words long, known long, base double, rare array<long>, length long, ids binary"
+    texts = materialize(rows.mapInArrow(read, schema).withColumn("row", F.monotonically_increasing_id()))
+    learned = _learned(training.filter("text is not null"), texts.filter(is_training).filter("length is not null"), tokenizer_path)
+    model = context.broadcast(learned)
+
+    def score(batches):
+        tables = model.value.tables()
+        kind = _id_kind(subword_encoder(tokenizer_path))
+        for batch in batches:
+            values = [model.value.score(*part, tables) / np.log(10) for part in _id_slices([batch], kind)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[2:], pa.array(np.concatenate([np.zeros(0), *values]))], [*batch.schema.names[2:], "score"])
+
+    kept = texts.select(F.coalesce("length", F.lit(0)), "ids", "row", "id", "words", "known", "base", F.size("rare").alias("others"))
+    scored = materialize(kept.mapInArrow(score, "row long, id long, words long, known long, base double, others int, score double"))
     joined = (
-        scored.select("row", F.explode("rare").alias("word"))
+        texts.select("row", F.explode("rare").alias("word"))
         .join(counts.filter(F.col("n") < least), "word")
         .groupBy("row")
         .agg(F.count("*").alias("found"), F.sum(F.log10((F.col("n") + smoothing) / divisor)).alias("found_base"))
     )
     found = F.coalesce("found", F.lit(0))
-    unknown = (F.size("rare") - found) * float(log_share(0)) if divisor else F.lit(0.0)
+    unknown = (F.col("others") - found) * float(log_share(0)) if divisor else F.lit(0.0)
     return scored.join(joined, "row", "left").select(
         F.col("id").alias(id_col),
         (F.col("words") + 1).alias("n_tokens"),

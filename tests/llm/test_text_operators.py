@@ -251,6 +251,18 @@ def test_learning_finds_the_ids_of_each_text_once(spark):
     assert reads.value <= 3 * 30  # for the ids, and to choose and cut the first sample
 
 
+def test_scoring_uses_the_ids_that_learning_used(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def text(i):
+        reads.add(1)
+        return f"some words and {i} " * 5
+
+    rows = spark.range(30).select(F.col("id").alias("doc_id"), F.udf(text, "string").asNondeterministic()("id").alias("text"))
+    assert score_documents(rows, queries.word_tokenizer_path(), "true").count() == 30
+    assert reads.value <= 4 * 30  # for the words, for the ids, and to choose and cut the first sample
+
+
 def test_quality_measures(spark, docs, nothing):
     def measure(text):
         w, seen, covered = words(text), defaultdict(list), set()
