@@ -65,6 +65,30 @@ def test_a_session_batch_gives_only_its_own_mart_rows(spark, tmp_path):
     assert [(r.client_id, r.units) for r in upserts.read_mart(spark, str(tmp_path / "out")).collect()] == [(10, 2)]
 
 
+def test_sessions_that_land_with_their_deals_are_published_once(spark, tmp_path):
+    """Made-up rows: one session and its deal land before the same run."""
+    raw, at = DealerData(spark, scale_folder("sf0.001")).raw, dt.datetime(2020, 3, 1)
+    static = {"traffic_mediums": raw.traffic_mediums, "deals_legacy": raw.deals_legacy.limit(0), "car_models": raw.car_models, "rates": raw.currency_rates}
+    row = {f.name: None for f in schemas.WEB_SESSIONS} | {"session_id": 1, "client_id": 1, "loaded_at": at}
+    spark.createDataFrame([tuple(row.values())], schemas.WEB_SESSIONS).coalesce(1).write.parquet(str(tmp_path / "sessions"))
+    spark.createDataFrame([(7, 1, at, 2, None)], schemas.DEALS).coalesce(1).write.parquet(str(tmp_path / "deals"))
+    upserts.mart_incremental_update(
+        spark, str(tmp_path / "sessions"), schemas.WEB_SESSIONS, str(tmp_path / "deals"), schemas.DEALS, static, str(tmp_path / "out"), str(tmp_path / "checkpoint")
+    )
+    assert [(r.session_id, r.units) for r in spark.read.parquet(str(tmp_path / "out/mart_changes")).collect()] == [(1, 2)]
+
+
+def test_mart_rows_are_refreshed_in_one_reading_of_each_table(spark):
+    """Made-up rows: deal 7 was held under session 1 before, deal 8 comes twice, and one deal each lacks its id or its session."""
+    raw, at = DealerData(spark, scale_folder("sf0.001")).raw, dt.datetime(2020, 3, 1)
+    sessions = spark.range(1, 4).selectExpr("id AS session_id", "id AS client_id", "date'2020-03-01' AS session_date", "'cpc' AS medium", "1L AS model_id", "now() AS loaded_at")
+    deals = spark.createDataFrame([(7, 2, at, 2, None), (None, 3, at, 5, None), (9, None, at, 5, None)], schemas.DEALS)
+    legacy = spark.createDataFrame([(7, 1, "01.03.2020", "2", None), (8, 3, "01.03.2020", "1", None), (8, 3, "01.03.2020", "1", None)], raw.deals_legacy.schema)
+    rows = upserts.refresh_mart_rows(sessions, deals, legacy, raw.car_models, raw.currency_rates)
+    assert {r.session_id: r.units for r in rows.collect()} == {1: 0, 2: 2, 3: 1}
+    assert rows._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 5
+
+
 def test_columns_are_profiled_without_unpivoting_the_table(spark):
     rows = spark.createDataFrame([(1, " "), (1, None), (2, "a")], "id long, name string")
     profile = quality.null_profile(rows, "made_up")
