@@ -19,7 +19,8 @@ NOT_SET = "(not set)"
 
 
 def _nearest_known(timed: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    """Adds ``_<column>``: the visitor's nearest earlier value that is set, this row's included, else the nearest later one."""
+    """The rows of every visitor's days with a gap, with ``_<column>``: the visitor's nearest earlier value that is set,
+    this row's included, else the nearest later one."""
     known = {c: F.when(F.col(c) != NOT_SET, F.col(c)) for c in columns}
     in_day, days = Window.partitionBy("client_id", "_day"), Window.partitionBy("client_id")
     so_far = in_day.orderBy("session_start", "session_id").rowsBetween(Window.unboundedPreceding, 0)
@@ -27,17 +28,21 @@ def _nearest_known(timed: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     earlier = days.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     later = days.orderBy(F.desc("_day")).rowsBetween(Window.unboundedPreceding, -1)
 
+    # one exchange by visitor and day serves both uses below
+    timed = timed.filter(F.col("_day").isNotNull()).repartition("client_id", "_day")
     dated = {c: F.when(v.isNotNull(), F.struct("session_start", "session_id", v.alias("value"))) for c, v in known.items()}
     ends = [end(v).alias(f"{name}_{c}") for c, v in dated.items() for name, end in (("first", F.min), ("last", F.max))]
-    carried = timed.groupBy("client_id", "_day").agg(*ends).select(
-        "client_id", "_day",
+    gaps = F.max(F.array_contains(F.array(*columns), NOT_SET)).alias("_gaps")
+    carried = timed.groupBy("client_id", "_day").agg(*ends, gaps).select(
+        "client_id", "_day", "_gaps",
         *[F.last(f"last_{c}.value", ignorenulls=True).over(earlier).alias(f"_before_{c}") for c in columns],
         *[F.last(f"first_{c}.value", ignorenulls=True).over(later).alias(f"_after_{c}") for c in columns],
     )
-    rows = timed.withColumns({f"_up_{c}": F.last(v, ignorenulls=True).over(so_far) for c, v in known.items()})
+    rows = timed.join(carried.filter("_gaps").drop("_gaps"), ["client_id", "_day"])
+    rows = rows.withColumns({f"_up_{c}": F.last(v, ignorenulls=True).over(so_far) for c, v in known.items()})
     rows = rows.withColumns({f"_down_{c}": F.last(v, ignorenulls=True).over(from_here) for c, v in known.items()})
     steps = ("_up", "_before", "_down", "_after")
-    return rows.join(carried, ["client_id", "_day"]).withColumns({f"_{c}": F.coalesce(*[F.col(f"{s}_{c}") for s in steps]) for c in columns})
+    return rows.withColumns({f"_{c}": F.coalesce(*[F.col(f"{s}_{c}") for s in steps]) for c in columns})
 
 
 def repair_gaps(clean: DataFrame, columns: tuple[str, ...] = ("device", "city")) -> DataFrame:
@@ -57,7 +62,7 @@ def repair_gaps(clean: DataFrame, columns: tuple[str, ...] = ("device", "city"))
     gap &= F.col("session_start").isNotNull()
     timed = rows.filter(F.col("session_start").isNotNull()).select("client_id", "session_id", "session_start", *columns)
     searched = timed.join(rows.filter(gap).select("client_id").distinct(), "client_id", "left_semi")
-    near = _nearest_known(materialize(searched.withColumn("_day", F.to_date("session_start"))), columns).filter(gap)
+    near = _nearest_known(searched.withColumn("_day", F.to_date("session_start")), columns).filter(gap)
     values = {f"_{c}": F.when(F.col(c) == NOT_SET, F.col(f"_{c}")) for c in columns}
     found = near.select(F.col("session_id").alias("_session"), *[v.alias(name) for name, v in values.items()])
     open_rows = rows.filter(gap).join(found, F.col("session_id").eqNullSafe(F.col("_session")), "left").drop("_session")

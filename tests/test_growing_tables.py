@@ -122,6 +122,30 @@ def test_only_visitors_with_gaps_are_searched(spark, monkeypatch):
     assert searched[0].count() == 10 and "landing_path" not in searched[0].columns
 
 
+def test_sessions_move_once_by_visitor_and_day(spark):
+    """Made-up sessions: both the values of each day and the order within it come from one exchange."""
+    timed = spark.range(1000).selectExpr(
+        "id % 7 AS client_id", "id AS session_id", "timestamp_ntz'2020-01-01' + make_interval(0, 0, 0, int(id % 11)) AS session_start",
+        "if(id % 5 = 0, '(not set)', 'device ' || id) AS device", "'city' AS city",
+    ).selectExpr("*", "to_date(session_start) AS _day")
+    near = visitors._nearest_known(timed, ("device", "city"))
+    assert all(r._device.startswith("device ") for r in near.collect())
+    assert "ReusedExchange" in near._jdf.queryExecution().executedPlan().toString()
+
+
+def test_sessions_without_visitor_or_label_stay_as_they_are(spark):
+    """Made-up sessions: one has no visitor, one no device at all, one no start time, and one visitor knows no device."""
+    day = dt.datetime(2020, 1, 1)
+    rows = [
+        (1, None, day, "(not set)"), (2, None, day, "phone"), (3, 5, day, None), (4, 5, day, "(not set)"), (5, 5, day + dt.timedelta(days=2), "phone"),
+        (6, 5, None, "(not set)"), (7, 6, day, "(not set)"),
+    ]
+    clean = spark.createDataFrame(rows, "session_id long, client_id long, session_start timestamp_ntz, device string").selectExpr("*", "date'2020-01-01' AS session_date", "'city' AS city")
+    repaired = lambda df: {r.session_id: (r.device, r.filled_columns) for r in visitors.repair_gaps(df).collect()}
+    assert repaired(clean) == {i: (device, []) for i, _, _, device in rows} | {4: ("phone", ["device"])}
+    assert repaired(clean.limit(0)) == {}
+
+
 def test_expired_rows_are_matched_by_session(spark, monkeypatch):
     data = DealerData(spark, scale_folder("sf0.001"))
     published, publish = [], jobs._publish_together
